@@ -11,13 +11,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taskgrid.operators import cards, metrics
+from taskgrid.operators import cards, changes, metrics, repair, submissions
 from taskgrid.operators.filters import WorklistFilter, due_on, due_within, equals_filter, follow_up_on, overdue, search
 from taskgrid.operators.filters import lookup_tasks as _lookup
 from taskgrid.operators.ordering import order_worklist as _order_worklist
 from taskgrid.operators.ordering import top_k
-from taskgrid.plans import views
+from taskgrid.plans import history, views
+from taskgrid.session import work_dir
+from taskgrid.sources import records, snapshots
+from taskgrid.sources.snapshots import max_value
 from taskgrid.sources.tables import check_task_constraints, read_table
 
 # The reporting day and clock the tables describe.
@@ -238,3 +242,133 @@ def worklist(spark, tables_dir, spec: WorklistFilter = DEFAULT_SPEC, as_of=DEFAU
 
 def task_board(spark, tables_dir, spec: WorklistFilter = DEFAULT_SPEC, as_of=DEFAULT_AS_OF):
     return views.task_board(_tasks(spark, tables_dir), spec, as_of)
+
+
+# --- submissions ------------------------------------------------------------
+
+def _next_id(tasks: DataFrame, next_id: int | None) -> int:
+    """The given next id, or one more than the largest task id."""
+    if next_id is not None:
+        return int(next_id)
+    top = max_value(tasks, "id")
+    return 1 if top is None else int(top) + 1
+
+
+def validate_submissions(spark, tables_dir, out_dir=None):
+    """Reject reason of every raw submission; rejected ones are also written to a quarantine."""
+    subs = read_table(spark, tables_dir, "task_submissions")
+    out_dir = out_dir or work_dir(spark, "validate_submissions")
+    submissions.rejected(subs).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return submissions.validate_submissions(subs)
+
+
+def normalize_submissions(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return submissions.normalize_submissions(read_table(spark, tables_dir, "task_submissions"), as_of)
+
+
+def insert_tasks(spark, tables_dir, next_id=None):
+    """Fresh task ids for accepted submissions, in submission order."""
+    tasks = _tasks(spark, tables_dir)
+    subs = read_table(spark, tables_dir, "task_submissions")
+    return submissions.assign_ids(subs, _next_id(tasks, next_id))
+
+
+def add_tasks(spark, tables_dir, as_of=DEFAULT_AS_OF, next_id=None, now=DEFAULT_NOW, out_dir=None):
+    """Validate, normalise and append submissions; writes the next snapshot and its quarantine.
+
+    The snapshot's commit record stores the next unused id.
+    """
+    tasks = _tasks(spark, tables_dir)
+    subs = read_table(spark, tables_dir, "task_submissions")
+    first = _next_id(tasks, next_id)
+    out_dir = out_dir or work_dir(spark, "add_tasks")
+    submissions.rejected(subs).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    new_rows = submissions.new_task_rows(subs, as_of, first, now)
+    nxt = max(first, (max_value(new_rows, "id") or first - 1) + 1)
+    return snapshots.write_snapshot(tasks.unionByName(new_rows), f"{out_dir}/snapshot", next_id=nxt)
+
+
+# --- edits and the click log ------------------------------------------------
+
+def repair_tasks(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return repair.repair_tasks(_tasks(spark, tables_dir), as_of)
+
+
+def _changes(spark, tables_dir):
+    return read_table(spark, tables_dir, "task_changes")
+
+
+def update_tasks(spark, tables_dir):
+    """Latest edit-form update of each task applied to the table."""
+    return changes.update_tasks(_tasks(spark, tables_dir), changes.ops(_changes(spark, tables_dir), "update"))
+
+
+def complete_tasks(spark, tables_dir):
+    return changes.complete_tasks(_tasks(spark, tables_dir), changes.ops(_changes(spark, tables_dir), "complete"))
+
+
+def delete_tasks(spark, tables_dir):
+    return changes.delete_tasks(_tasks(spark, tables_dir), changes.ops(_changes(spark, tables_dir), "delete"))
+
+
+def apply_task_changes(spark, tables_dir, out_dir=None):
+    """Replay the click log; the result is written as the next snapshot with its highest seq."""
+    tasks, log = _tasks(spark, tables_dir), _changes(spark, tables_dir)
+    out_dir = out_dir or work_dir(spark, "apply_task_changes")
+    result = changes.apply_changes(tasks, log)
+    return snapshots.write_snapshot(result, f"{out_dir}/snapshot", max_seq=max_value(log, "seq"))
+
+
+def change_log_audit(spark, tables_dir, out_dir=None):
+    """Per distinct change: copies and effect; ineffective ones go to a review folder."""
+    audit = changes.change_audit(_tasks(spark, tables_dir), _changes(spark, tables_dir))
+    out_dir = out_dir or work_dir(spark, "change_log_audit")
+    audit.write.mode("overwrite").parquet(f"{out_dir}/audit")
+    stored = spark.read.parquet(f"{out_dir}/audit")
+    stored.where(~F.col("effective")).write.mode("overwrite").parquet(f"{out_dir}/review")
+    return stored
+
+
+def snapshot_at_time(spark, tables_dir, t=dt.datetime(2025, 3, 8, tzinfo=dt.timezone.utc)):
+    """The table as it stood at time t."""
+    return changes.snapshot_at(_tasks(spark, tables_dir), _changes(spark, tables_dir), t)
+
+
+def dashboard_history(spark, tables_dir):
+    """Dashboard counters at the end of each day of the click log."""
+    return history.dashboard_history(_tasks(spark, tables_dir), _changes(spark, tables_dir))
+
+
+# --- the JSON export ----------------------------------------------------------
+
+def ingest_task_records(spark, tables_dir, out_dir=None):
+    """Type the raw export, quarantine invalid rows, keep one version per id; written as a table."""
+    raw = read_table(spark, tables_dir, "task_records")
+    out_dir = out_dir or work_dir(spark, "ingest_task_records")
+    records.record_rejects(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return snapshots.write_snapshot(records.ingest_records(raw), f"{out_dir}/snapshot")
+
+
+def task_record_rejects(spark, tables_dir):
+    return records.record_rejects(read_table(spark, tables_dir, "task_records"))
+
+
+def snapshot_diff(spark, tables_dir):
+    """Ids added, removed or changed in the typed export relative to the task table."""
+    typed = records.ingest_records(read_table(spark, tables_dir, "task_records"))
+    return repair.snapshot_diff(_tasks(spark, tables_dir), typed)
+
+
+def upsert_task_records(spark, tables_dir, out_dir=None):
+    """Merge the typed export into the task table; written as a new snapshot version."""
+    typed = records.ingest_records(read_table(spark, tables_dir, "task_records"))
+    merged = repair.upsert(_tasks(spark, tables_dir), typed)
+    out_dir = out_dir or work_dir(spark, "upsert_task_records")
+    merged.write.mode("overwrite").parquet(f"{out_dir}/v0000000001")
+    return spark.read.parquet(f"{out_dir}/v0000000001")
+
+
+def write_task_snapshot(spark, tables_dir, target=None):
+    """Write the task table as a snapshot unless the target already holds one; read it back."""
+    target = target or work_dir(spark, "write_task_snapshot")
+    return snapshots.write_task_snapshot(_tasks(spark, tables_dir), target)
