@@ -18,7 +18,7 @@ from taskgrid.operators.filters import WorklistFilter, due_on, due_within, equal
 from taskgrid.operators.filters import lookup_tasks as _lookup
 from taskgrid.operators.ordering import order_worklist as _order_worklist
 from taskgrid.operators.ordering import top_k
-from taskgrid.plans import history, views
+from taskgrid.plans import history, pages, views, worklists
 from taskgrid.session import work_dir
 from taskgrid.sources import records, snapshots
 from taskgrid.sources.snapshots import max_value
@@ -372,3 +372,47 @@ def write_task_snapshot(spark, tables_dir, target=None):
     """Write the task table as a snapshot unless the target already holds one; read it back."""
     target = target or work_dir(spark, "write_task_snapshot")
     return snapshots.write_task_snapshot(_tasks(spark, tables_dir), target)
+
+
+# --- saved worklist requests --------------------------------------------------
+
+def batch_worklists(spark, tables_dir, out_dir=None):
+    """Every saved request's matches in worklist order; invalid requests are reported to a folder."""
+    tasks, reqs = _tasks(spark, tables_dir), read_table(spark, tables_dir, "worklist_requests")
+    out_dir = out_dir or work_dir(spark, "batch_worklists")
+    worklists.invalid_requests(reqs).write.mode("overwrite").parquet(f"{out_dir}/invalid_requests")
+    return worklists.batch_worklists(tasks, reqs)
+
+
+def worklist_request_counts(spark, tables_dir):
+    """Active / Completed tab counts for every saved request."""
+    return worklists.worklist_request_counts(_tasks(spark, tables_dir), read_table(spark, tables_dir, "worklist_requests"))
+
+
+# --- pages ----------------------------------------------------------------------
+
+def dashboard_page(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir=None):
+    """The Dashboard page: all four panels published from one snapshot; returns the counters."""
+    page = pages.dashboard_page(_tasks(spark, tables_dir), as_of)
+    paths = page.publish(out_dir or work_dir(spark, "dashboard_page"))
+    return spark.read.parquet(paths["dashboard_counters"])
+
+
+def follow_up_page(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir=None):
+    """The Follow-up page: its three lists are published; returns each tab's count."""
+    tasks = _tasks(spark, tables_dir)
+    pages.follow_up_page(tasks, as_of).publish(out_dir or work_dir(spark, "follow_up_page"))
+    return pages.follow_up_tab_counts(tasks, as_of)
+
+
+def reports_export(spark, tables_dir, as_of=DEFAULT_AS_OF, status="All", priority="All", department="All",
+                   out_dir=None):
+    """The Reports page: three headed CSV file sets named by report and day."""
+    out_dir = out_dir or work_dir(spark, "reports_export")
+    return pages.export_reports(_tasks(spark, tables_dir), out_dir, as_of, status, priority, department)
+
+
+def nightly_refresh(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir=None):
+    """Replay the log, write the next snapshot, publish every view; (name, rows) per output."""
+    out_dir = out_dir or work_dir(spark, "nightly_refresh")
+    return pages.nightly_refresh(spark, _tasks(spark, tables_dir), _changes(spark, tables_dir), out_dir, as_of)
