@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskgrid.operators import cards, changes, metrics, repair, submissions
+from taskgrid.operators import cards, changes, learn, metrics, repair, submissions
 from taskgrid.operators.filters import WorklistFilter, due_on, due_within, equals_filter, follow_up_on, overdue, search
 from taskgrid.operators.filters import lookup_tasks as _lookup
 from taskgrid.operators.ordering import order_worklist as _order_worklist
@@ -416,3 +416,15 @@ def nightly_refresh(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir=None):
     """Replay the log, write the next snapshot, publish every view; (name, rows) per output."""
     out_dir = out_dir or work_dir(spark, "nightly_refresh")
     return pages.nightly_refresh(spark, _tasks(spark, tables_dir), _changes(spark, tables_dir), out_dir, as_of)
+
+
+# --- learned helpers ----------------------------------------------------------------
+
+def suggest_department(spark, tables_dir):
+    """A department for every task whose department is missing or off-list."""
+    return learn.suggest_department(_tasks(spark, tables_dir))
+
+
+def predict_overdue_risk(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Risk of going overdue for every open task not yet due."""
+    return learn.predict_overdue_risk(_tasks(spark, tables_dir), _changes(spark, tables_dir), as_of)
