@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from taskgrid.functions.scoring import as_date
 from taskgrid.functions.status import open_sql
+from taskgrid.operators.parallel import spread
 from taskgrid.vocab import DEPARTMENTS, OP_COMPLETE
 
 TEXT_FEATURES = 1 << 18
@@ -60,8 +61,12 @@ class DepartmentModel:
 
 def fit_department_model(training: DataFrame) -> DepartmentModel:
     """Fit on rows with a valid department (title and description are the only inputs)."""
-    indexer = StringIndexer(inputCol="department", outputCol="_label", stringOrderType="alphabetAsc").fit(training)
-    model = department_pipeline().fit(indexer.transform(_department_text(training)))
+    training = spread(training.select("title", "description", "department")).persist()
+    try:
+        indexer = StringIndexer(inputCol="department", outputCol="_label", stringOrderType="alphabetAsc").fit(training)
+        model = department_pipeline().fit(indexer.transform(_department_text(training)))
+    finally:
+        training.unpersist()
     return DepartmentModel(list(indexer.labels), model)
 
 
@@ -129,7 +134,12 @@ def risk_pipeline() -> Pipeline:
 
 
 def fit_risk_model(features: DataFrame) -> PipelineModel:
-    return risk_pipeline().fit(features.where(F.col("label").isNotNull()))
+    """Fit on rows with a known outcome; the training rows are cached for the iterations."""
+    training = spread(features.where(F.col("label").isNotNull())).persist()
+    try:
+        return risk_pipeline().fit(training)
+    finally:
+        training.unpersist()
 
 
 def score_risk(model: PipelineModel, features: DataFrame) -> DataFrame:

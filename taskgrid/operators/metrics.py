@@ -14,6 +14,7 @@ from taskgrid.functions.scoring import as_date, days_late
 from taskgrid.functions.status import is_completed, not_completed, open_listed, open_or_null, open_sql
 from taskgrid.functions.text import is_blank, utc_timestamp_text
 from taskgrid.operators.ordering import with_position
+from taskgrid.operators.parallel import spread
 from taskgrid.vocab import (
     APPROVAL_DEPARTMENT,
     DATE_FIELDS,
@@ -193,7 +194,7 @@ def data_quality_profile(tasks: DataFrame) -> DataFrame:
             aggs.append(_count(col.isNotNull() & ~col.isin(*VOCABULARIES[c])).cast("long").alias(f"{c}__off"))
         else:
             aggs.append(F.lit(None).cast("long").alias(f"{c}__off"))
-    wide = tasks.agg(*aggs)
+    wide = spread(tasks).agg(*aggs)
     rows = ", ".join(f"'{c}', `{c}__null`, `{c}__blank`, `{c}__off`" for c in TASK_COLUMNS)
     return wide.selectExpr(
         f"stack({len(TASK_COLUMNS)}, {rows}) AS (column_name, null_count, blank_count, off_list_count)"

@@ -1,0 +1,19 @@
+"""Parallelism guard for CPU-heavy per-row work.
+
+A small input read from one file split arrives as one partition, and every
+per-row expression on it then runs in one task. ``spread`` redistributes such
+an input over the cluster's cores before expensive work (regular
+expressions, text stripping, model training). On large inputs, which already
+have at least that many partitions, it changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

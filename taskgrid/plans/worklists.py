@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from taskgrid.functions.status import is_completed, not_completed, open_sql
 from taskgrid.operators.filters import SEARCHED_COLUMNS, pattern_valid
 from taskgrid.operators.ordering import with_position, worklist_order
+from taskgrid.operators.parallel import spread
 
 # Requests broadcast to every task partition at once; more are run in chunks.
 MAX_BROADCAST_REQUESTS = 50_000
@@ -110,7 +111,7 @@ def request_matches(tasks: DataFrame, requests: DataFrame) -> DataFrame:
     reqs, patterns = _with_patterns(requests)
     literal = patterns is not None
     needed = ["id", "title", "description", "assigned_to", "priority", "department", "status", "due_date"]
-    t = tasks.select(*needed)
+    t = spread(tasks.select(*needed))
     if literal:
         flags = []
         for p in patterns:
