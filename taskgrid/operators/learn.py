@@ -22,7 +22,8 @@ from taskgrid.functions.status import open_sql
 from taskgrid.operators.parallel import spread
 from taskgrid.vocab import DEPARTMENTS, OP_COMPLETE
 
-TEXT_FEATURES = 1 << 18
+# Hashed vocabulary size: the model holds (departments x TEXT_FEATURES) weights, whatever the data size.
+TEXT_FEATURES = 1 << 16
 
 
 def _department_text(df: DataFrame) -> DataFrame:

@@ -85,11 +85,13 @@ def latest_per_id(typed: DataFrame) -> DataFrame:
 
     A partial aggregation (max_by over a struct of the whole row), so repeated
     rows and a hot id are reduced on the map side. Rows of one id that tie on
-    updated_at are broken by their text, which makes the pick repeatable.
+    updated_at are broken by the other columns in table order (null lowest),
+    which makes the pick repeatable.
     """
+    others = [c for c in TASK_COLUMNS[1:] if c != "updated_at"]
     rank = F.struct(
         F.coalesce(F.unix_micros("updated_at"), F.lit(-(2**63))).alias("t"),
-        F.to_json(F.struct(*[F.col(c) for c in TASK_COLUMNS[1:]])).alias("row"),
+        F.struct(*[F.col(c) for c in others]).alias("row"),
     )
     best = typed.groupBy("id").agg(F.max_by(F.struct(*[F.col(c) for c in TASK_COLUMNS[1:]]), rank).alias("_r"))
     return best.select("id", *[F.col(f"_r.{c}").alias(c) for c in TASK_COLUMNS[1:]])

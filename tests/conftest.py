@@ -17,7 +17,7 @@ def spark():
         "local[8]",
         app_name="taskgrid-tests",
         shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints")},
+        extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"), "spark.driver.memory": "8g"},
     )
     yield session
     session.stop()
