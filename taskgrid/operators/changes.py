@@ -53,9 +53,11 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 
 def with_effect(tasks: DataFrame, changes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """The changes (one row per seq) with ``exists_before`` and ``effective``.
+    """The changes with ``exists_before`` and ``effective``.
 
-    ``tasks`` is the starting table (only its ids are read).
+    ``tasks`` is the starting table (only its ids are read). Delivered copies
+    of a change (equal seq) may be present: the scan looks only at strictly
+    smaller seq values, so copies get the same flags as the original.
     """
     ev = changes.withColumn("_blk", F.floor(F.col("seq") / F.lit(block)).cast("long"))
     is_setter = F.col("op").isin(OP_INSERT, OP_DELETE)
@@ -151,8 +153,12 @@ def resolve_state(tasks: DataFrame, summary: DataFrame, keep: tuple[str, ...] =
 
 
 def apply_changes(tasks: DataFrame, changes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """The table after replaying ``changes`` onto ``tasks`` in seq order."""
-    effects = with_effect(tasks, distinct_changes(changes), block)
+    """The table after replaying ``changes`` onto ``tasks`` in seq order.
+
+    Copies of a change need no removal first: every summary keeps the latest
+    change by seq, which copies do not alter.
+    """
+    effects = with_effect(tasks, changes, block)
     return resolve_state(tasks, change_summary(effects))
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from taskgrid.operators.changes import (
     DEFAULT_BLOCK,
     change_summary,
-    distinct_changes,
     resolve_state,
     utc_date,
     with_effect,
@@ -36,7 +35,7 @@ def log_day_span(changes: DataFrame) -> tuple[dt.date, dt.date]:
 def daily_versions(tasks: DataFrame, changes: DataFrame, first_day, last_day, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Each task state with the days [day_from, day_to] on which it held at day end."""
     first_day, last_day = F.lit(first_day), F.lit(last_day)
-    effects = with_effect(tasks, distinct_changes(changes), block).withColumn("day", utc_date("changed_at"))
+    effects = with_effect(tasks, changes, block).withColumn("day", utc_date("changed_at"))
     effects = effects.where(F.col("day") <= last_day)
     daily = change_summary(effects, keys=("id", "day"))
     upto = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
