@@ -378,7 +378,8 @@ def write_task_snapshot(spark, tables_dir, target=None):
 
 def batch_worklists(spark, tables_dir, out_dir=None):
     """Every saved request's matches in worklist order; invalid requests are reported to a folder."""
-    tasks, reqs = _tasks(spark, tables_dir), read_table(spark, tables_dir, "worklist_requests")
+    tasks = _tasks(spark, tables_dir)
+    reqs = worklists.prepare_requests(read_table(spark, tables_dir, "worklist_requests"))
     out_dir = out_dir or work_dir(spark, "batch_worklists")
     worklists.invalid_requests(reqs).write.mode("overwrite").parquet(f"{out_dir}/invalid_requests")
     return worklists.batch_worklists(tasks, reqs)

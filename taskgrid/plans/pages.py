@@ -11,14 +11,18 @@ import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taskgrid.functions.status import open_listed
 from taskgrid.operators import metrics
+from taskgrid.operators.cards import card_columns
+from taskgrid.operators.filters import equals_filter, follow_up_on, overdue
 from taskgrid.operators.changes import apply_changes
 from taskgrid.plans import views
 from taskgrid.sources import snapshots
 from taskgrid.sources.export import export_report, read_report, report_stem
-from taskgrid.vocab import TASK_COLUMNS, TASK_SCHEMA
+from taskgrid.vocab import APPROVAL_DEPARTMENT, TASK_COLUMNS, TASK_SCHEMA
 
 
 @dataclasses.dataclass
@@ -73,12 +77,21 @@ REPORTS = ("office_tasks", "completed_tasks", "pending_tasks")
 
 
 def report_frames(tasks: DataFrame, status=None, priority=None, department=None) -> dict[str, DataFrame]:
-    """The three reports of the Reports page (13 columns plus position)."""
-    return {
-        "office_tasks": views.filtered_report(tasks, status, priority, department),
-        "completed_tasks": views.completed_report(tasks),
-        "pending_tasks": views.pending_report(tasks),
-    }
+    """The three reports of the Reports page (13 columns plus position), numbered in one pass."""
+    office = F.lit(True)
+    for column, value in (("status", status), ("priority", priority), ("department", department)):
+        cond = equals_filter(column, value)
+        if cond is not None:
+            office = office & cond
+    lists = views.numbered_lists(
+        tasks,
+        {
+            "office_tasks": office,
+            "completed_tasks": F.col("status") == "Completed",
+            "pending_tasks": F.col("status") == "Pending",
+        },
+    )
+    return {name: df.select(*TASK_COLUMNS, "position") for name, df in lists.items()}
 
 
 def export_reports(tasks: DataFrame, out_dir: str, as_of: dt.date, status=None, priority=None,
@@ -115,14 +128,22 @@ def nightly_refresh(spark: SparkSession, tasks: DataFrame, changes: DataFrame, o
     views_dir = f"{out_dir.rstrip('/')}/views/{as_of.isoformat()}"
     outputs = {}
     outputs.update(dashboard_page(snap, as_of).panels)
-    outputs.update(
+    lists = views.numbered_lists(
+        snap,
         {
-            "follow_up_queue": views.follow_up_queue(snap, as_of),
-            "overdue_queue": views.overdue_queue(snap, as_of),
-            "approval_queue": views.approval_queue(snap, as_of),
-        }
+            "follow_up_queue": follow_up_on(as_of),
+            "overdue_queue": overdue(as_of),
+            "approval_queue": (F.col("department") == APPROVAL_DEPARTMENT) & open_listed(),
+            "office_tasks": F.lit(True),
+            "completed_tasks": F.col("status") == "Completed",
+            "pending_tasks": F.col("status") == "Pending",
+        },
     )
-    outputs.update(report_frames(snap))
+    outputs["follow_up_queue"] = lists["follow_up_queue"].select("position", *card_columns(as_of))
+    outputs["overdue_queue"] = lists["overdue_queue"].select(*views.overdue_queue_columns(as_of))
+    outputs["approval_queue"] = lists["approval_queue"].select("position", *card_columns(as_of))
+    for name in ("office_tasks", "completed_tasks", "pending_tasks"):
+        outputs[name] = lists[name].select(*TASK_COLUMNS, "position")
     Page(outputs).publish(views_dir)
     counted = [("snapshot", snapshots.read_meta(spark, snap_path)["rows"])]
     for name in outputs:

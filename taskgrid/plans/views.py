@@ -6,7 +6,7 @@ panels use a distributed top-k instead of a full sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskgrid.functions.scoring import days_late
@@ -64,18 +64,22 @@ def approval_queue(tasks: DataFrame, as_of) -> DataFrame:
     return _cards(rows, as_of)
 
 
-def overdue_queue(tasks: DataFrame, as_of) -> DataFrame:
-    """Every overdue task (list rule) with days late, highest priority first."""
-    numbered = _numbered(tasks.where(overdue(as_of)))
-    return numbered.select(
-        "position",
-        "id",
-        "title",
+def overdue_queue_columns(as_of) -> list:
+    """Columns of the overdue queue, computed from a numbered task row."""
+    return [
+        F.col("position"),
+        F.col("id"),
+        F.col("title"),
         days_late(as_of).alias("days_late"),
         or_placeholder("assigned_to").alias("assigned_to"),
         or_placeholder("department").alias("department"),
-        "due_date",
-    )
+        F.col("due_date"),
+    ]
+
+
+def overdue_queue(tasks: DataFrame, as_of) -> DataFrame:
+    """Every overdue task (list rule) with days late, highest priority first."""
+    return _numbered(tasks.where(overdue(as_of))).select(*overdue_queue_columns(as_of))
 
 
 def report_rows(tasks: DataFrame, status=None, priority=None, department=None) -> DataFrame:
@@ -118,6 +122,21 @@ def task_board(tasks: DataFrame, spec: WorklistFilter, as_of) -> DataFrame:
     return numbered.select(F.col("position"), *card_columns(as_of), board_tab().alias("tab"))
 
 
+def numbered_lists(tasks: DataFrame, members: dict[str, Column]) -> dict[str, DataFrame]:
+    """Several lists of one table, each numbered in worklist order, in one pass.
+
+    Every task is tagged with the lists it belongs to, the tagged rows are
+    numbered per list with one distributed numbering (one range shuffle and
+    one checkpoint for all lists), and each list is then a filter on the
+    result.
+    """
+    names = list(members)
+    tags = F.array(*[F.when(F.coalesce(members[n], F.lit(False)), F.lit(n)) for n in names])
+    tagged = tasks.withColumn("_list", F.explode(F.array_compact(tags)))
+    numbered = with_position(tagged, worklist_order(), by=["_list"])
+    return {n: numbered.where(F.col("_list") == F.lit(n)).drop("_list") for n in names}
+
+
 def board_tab_counts(board: DataFrame) -> DataFrame:
     """Row count of each tab of a task board."""
     return board.groupBy("tab").agg(F.count(F.lit(1)).cast("long").alias("tasks"))

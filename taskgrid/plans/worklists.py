@@ -11,6 +11,7 @@ task.
 
 from __future__ import annotations
 
+import dataclasses
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -53,34 +54,53 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_patterns(requests: DataFrame) -> tuple[DataFrame, list[str] | None]:
-    """Normalised requests with ``r_idx`` (pattern slot) and ``r_valid``.
+@dataclasses.dataclass
+class PreparedRequests:
+    """Saved requests ready to join: normalised filters, pattern slot and validity.
 
-    Returns the distinct patterns when there are few enough to compile each
-    once as a literal, else None (then validity comes from a vectorised check
-    of the distinct patterns and matching compiles per pair).
+    ``patterns`` lists the distinct search patterns when there are few enough
+    to compile each once as a literal (else None); ``total`` is the number of
+    requests.
+    """
+
+    requests: DataFrame
+    patterns: list[str] | None
+    total: int
+
+
+def prepare_requests(requests: DataFrame) -> PreparedRequests:
+    """Normalise the requests and look up their distinct patterns in one small job.
+
+    One grouped count per search pattern gives both the distinct patterns and
+    the number of requests; only with more than MAX_LITERAL_PATTERNS
+    patterns are the requests counted separately and validity checked with a
+    vectorised function over the distinct patterns.
     """
     spark = requests.sparkSession
     reqs = normalized_requests(requests)
-    distinct = reqs.select("r_search").where(F.col("r_search").isNotNull()).distinct()
-    found = distinct.limit(MAX_LITERAL_PATTERNS + 1).collect()
-    if len(found) <= MAX_LITERAL_PATTERNS:
-        patterns = sorted(r["r_search"] for r in found)
+    groups = reqs.groupBy("r_search").agg(F.count(F.lit(1)).alias("n")).limit(MAX_LITERAL_PATTERNS + 2).collect()
+    patterns = sorted(g["r_search"] for g in groups if g["r_search"] is not None)
+    if len(patterns) <= MAX_LITERAL_PATTERNS:
+        total = sum(g["n"] for g in groups)
         rows = [(p, i, pattern_valid(p)) for i, p in enumerate(patterns)]
-        schema = "r_search string, r_idx int, r_valid boolean"
         # One row per distinct pattern, at most MAX_LITERAL_PATTERNS.
-        table = F.broadcast(spark.createDataFrame(rows, schema))
-        out = reqs.join(table, "r_search", "left")
-        return out.withColumn("r_valid", F.coalesce("r_valid", F.lit(True))), patterns
+        table = F.broadcast(spark.createDataFrame(rows, "r_search string, r_idx int, r_valid boolean"))
+        out = reqs.join(table, "r_search", "left").withColumn("r_valid", F.coalesce("r_valid", F.lit(True)))
+        return PreparedRequests(out, patterns, total)
+    distinct = reqs.select("r_search").where(F.col("r_search").isNotNull()).distinct()
     checked = distinct.withColumn("r_valid", _valid_udf(F.col("r_search")))
     out = reqs.join(checked, "r_search", "left").withColumn("r_idx", F.lit(None).cast("int"))
-    return out.withColumn("r_valid", F.coalesce("r_valid", F.lit(True))), None
+    out = out.withColumn("r_valid", F.coalesce("r_valid", F.lit(True)))
+    return PreparedRequests(out, None, requests.count())
+
+
+def _prepared(requests) -> PreparedRequests:
+    return requests if isinstance(requests, PreparedRequests) else prepare_requests(requests)
 
 
-def request_validity(requests: DataFrame) -> DataFrame:
+def request_validity(requests) -> DataFrame:
     """(request_id, valid): false when the search is a non-empty invalid pattern."""
-    reqs, _ = _with_patterns(requests)
-    return reqs.select("request_id", F.col("r_valid").alias("valid"))
+    return _prepared(requests).requests.select("request_id", F.col("r_valid").alias("valid"))
 
 
 def _match_condition(literal: bool) -> Column:
@@ -106,22 +126,24 @@ def _predicate(literal: bool) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def request_matches(tasks: DataFrame, requests: DataFrame) -> DataFrame:
+def request_matches(tasks: DataFrame, requests) -> DataFrame:
     """One row per (request, matching task) with the task columns the lists need."""
-    reqs, patterns = _with_patterns(requests)
+    prepared = _prepared(requests)
+    reqs, patterns, total = prepared.requests, prepared.patterns, prepared.total
     literal = patterns is not None
     needed = ["id", "title", "description", "assigned_to", "priority", "department", "status", "due_date"]
     t = spread(tasks.select(*needed))
     if literal:
+        # Each text is lower-cased once per row, then every pattern runs on it.
+        lowered = t.select(*needed, *[F.lower(F.col(c)).alias(f"_low_{c}") for c in SEARCHED_COLUMNS])
         flags = []
         for p in patterns:
             hit = F.lit(False)
             if pattern_valid(p):
                 for c in SEARCHED_COLUMNS:
-                    hit = hit | F.coalesce(F.lower(F.col(c)).rlike("(?d)" + p), F.lit(False))
+                    hit = hit | F.coalesce(F.col(f"_low_{c}").rlike("(?d)" + p), F.lit(False))
             flags.append(hit)
-        t = t.withColumn("_m", F.array(*flags) if flags else F.array().cast("array<boolean>"))
-    total = requests.count()
+        t = lowered.select(*needed, (F.array(*flags) if flags else F.array().cast("array<boolean>")).alias("_m"))
     chunks = max(1, math.ceil(total / MAX_BROADCAST_REQUESTS))
     if chunks > 1:
         reqs = with_position(reqs, [F.col("request_id").asc()], name="_rn").withColumn(
@@ -146,15 +168,16 @@ def _valid_udf(col: Column) -> Column:
     return valid(col)
 
 
-def batch_worklists(tasks: DataFrame, requests: DataFrame) -> DataFrame:
+def batch_worklists(tasks: DataFrame, requests) -> DataFrame:
     """(request_id, position, id): every request's matches numbered in worklist order."""
     pairs = request_matches(tasks, requests)
     numbered = with_position(pairs, worklist_order(), by=["request_id"])
     return numbered.select("request_id", "position", "id")
 
 
-def worklist_request_counts(tasks: DataFrame, requests: DataFrame) -> DataFrame:
+def worklist_request_counts(tasks: DataFrame, requests) -> DataFrame:
     """Per request: valid flag and Active / Completed tab counts (null when invalid)."""
+    requests = _prepared(requests)
     pairs = request_matches(tasks, requests)
     counts = pairs.groupBy("request_id").agg(
         F.count_if(not_completed()).alias("_active"), F.count_if(is_completed()).alias("_done")
@@ -170,6 +193,6 @@ def worklist_request_counts(tasks: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def invalid_requests(requests: DataFrame) -> DataFrame:
+def invalid_requests(requests) -> DataFrame:
     """Requests whose search is not a valid pattern, for reporting."""
-    return requests.join(request_validity(requests).where(~F.col("valid")), "request_id", "left_semi")
+    return _prepared(requests).requests.where(~F.col("r_valid")).select("request_id", "as_of", "r_search")
