@@ -57,6 +57,34 @@ def read_tasks(spark: SparkSession, source: str, fmt: str = "parquet", validate:
     return df
 
 
+def read_tasks_jdbc(spark: SparkSession, url: str, table: str, num_partitions: int,
+                    lower_bound: int | None = None, upper_bound: int | None = None,
+                    properties: dict | None = None) -> DataFrame:
+    """The task table from a database over JDBC, read in parallel ranges of id.
+
+    Each of ``num_partitions`` tasks reads one id range, so no single
+    connection streams the whole table. Without bounds, the id range is
+    looked up first with one small query. Columns are cast to the declared
+    schema.
+    """
+    options = dict(properties or {})
+    if lower_bound is None or upper_bound is None:
+        bounds = (
+            spark.read.format("jdbc")
+            .options(url=url, query=f"SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}", **options)
+            .load()
+            .first()
+        )
+        lower_bound, upper_bound = int(bounds[0] or 0), int(bounds[1] or 0)
+    df = (
+        spark.read.format("jdbc")
+        .options(url=url, dbtable=table, partitionColumn="id", lowerBound=str(lower_bound),
+                 upperBound=str(upper_bound + 1), numPartitions=str(num_partitions), **options)
+        .load()
+    )
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TASK_SCHEMA])
+
+
 def task_constraint_violations(df: DataFrame) -> DataFrame:
     """Rows of (id, problem) for every null or repeated id and null title.
 
