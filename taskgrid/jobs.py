@@ -246,7 +246,7 @@ def task_board(spark, tables_dir, spec: WorklistFilter = DEFAULT_SPEC, as_of=DEF
 
 # --- submissions ------------------------------------------------------------
 
-def _next_id(tasks: DataFrame, next_id: int | None) -> int:
+def next_task_id(tasks: DataFrame, next_id: int | None) -> int:
     """The given next id, or one more than the largest task id."""
     if next_id is not None:
         return int(next_id)
@@ -270,7 +270,7 @@ def insert_tasks(spark, tables_dir, next_id=None):
     """Fresh task ids for accepted submissions, in submission order."""
     tasks = _tasks(spark, tables_dir)
     subs = read_table(spark, tables_dir, "task_submissions")
-    return submissions.assign_ids(subs, _next_id(tasks, next_id))
+    return submissions.assign_ids(subs, next_task_id(tasks, next_id))
 
 
 def add_tasks(spark, tables_dir, as_of=DEFAULT_AS_OF, next_id=None, now=DEFAULT_NOW, out_dir=None):
@@ -280,7 +280,7 @@ def add_tasks(spark, tables_dir, as_of=DEFAULT_AS_OF, next_id=None, now=DEFAULT_
     """
     tasks = _tasks(spark, tables_dir)
     subs = read_table(spark, tables_dir, "task_submissions")
-    first = _next_id(tasks, next_id)
+    first = next_task_id(tasks, next_id)
     out_dir = out_dir or work_dir(spark, "add_tasks")
     submissions.rejected(subs).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     new_rows = submissions.new_task_rows(subs, as_of, first, now)
@@ -429,3 +429,15 @@ def suggest_department(spark, tables_dir):
 def predict_overdue_risk(spark, tables_dir, as_of=DEFAULT_AS_OF):
     """Risk of going overdue for every open task not yet due."""
     return learn.predict_overdue_risk(_tasks(spark, tables_dir), _changes(spark, tables_dir), as_of)
+
+
+# --- further reports ------------------------------------------------------------------
+
+def stale_tasks(spark, tables_dir, as_of=DEFAULT_AS_OF, days=14):
+    """Open tasks untouched for more than `days` days, in worklist order."""
+    return views.stale_tasks(_tasks(spark, tables_dir), as_of, days)
+
+
+def follow_up_backlog(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Missed follow-ups on open tasks, per department."""
+    return views.follow_up_backlog(_tasks(spark, tables_dir), as_of)

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskgrid.functions.scoring import days_late
-from taskgrid.functions.status import board_tab, open_listed
+from taskgrid.functions.scoring import as_date, days_late
+from taskgrid.functions.status import board_tab, open_listed, open_or_null, open_sql
 from taskgrid.functions.text import or_placeholder
 from taskgrid.operators.cards import CARD_COLUMNS, card_columns
+from taskgrid.operators.changes import utc_date
 from taskgrid.operators.filters import WorklistFilter, due_on, equals_filter, follow_up_on, overdue
 from taskgrid.operators.ordering import top_k, with_position, worklist_order
 from taskgrid.vocab import APPROVAL_DEPARTMENT, TASK_COLUMNS
@@ -145,6 +146,9 @@ def board_tab_counts(board: DataFrame) -> DataFrame:
 __all__ = [
     "CARD_COLUMNS",
     "approval_queue",
+    "follow_up_backlog",
+    "numbered_lists",
+    "stale_tasks",
     "board_tab_counts",
     "completed_report",
     "filtered_report",
@@ -158,3 +162,32 @@ __all__ = [
     "top_overdue",
     "worklist",
 ]
+
+
+def stale_tasks(tasks: DataFrame, as_of, days: int = 14) -> DataFrame:
+    """Open tasks (dashboard rule) not updated for more than ``days`` days, in worklist order.
+
+    ``idle_days`` counts whole UTC days since the last update; tasks without
+    an update time count as stale.
+    """
+    day = as_date(as_of)
+    idle = F.datediff(day, utc_date("updated_at"))
+    rows = tasks.where(open_or_null() & (idle.isNull() | (idle > F.lit(days))))
+    return _numbered(rows).select(
+        "position", "id", "title", or_placeholder("assigned_to").alias("assigned_to"), "status",
+        idle.cast("long").alias("idle_days"),
+    )
+
+
+def follow_up_backlog(tasks: DataFrame, as_of) -> DataFrame:
+    """Missed follow-ups per department: open tasks (list rule) whose follow-up date has passed.
+
+    The app only lists today's follow-ups, so these drop out of sight. One row
+    per stored department value (null is its own group) with at least one.
+    """
+    day = as_date(as_of)
+    missed = tasks.where((F.col("follow_up_date") < day) & open_sql())
+    return missed.groupBy("department").agg(
+        F.count(F.lit(1)).cast("long").alias("missed_follow_ups"),
+        F.min("follow_up_date").alias("oldest_follow_up"),
+    )

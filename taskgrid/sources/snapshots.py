@@ -11,8 +11,6 @@ overwrites the version it was computed from.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,16 +52,17 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str, next_id: int | None = None, max_seq: int | None = None,
-                   note: str | None = None) -> DataFrame:
+                   note: str | None = None, count: bool = True) -> DataFrame:
     """Write ``df`` as a committed snapshot at ``path`` and return it read back.
 
     Rewriting the same path (a rerun after a failure) replaces the data
-    before the commit record, so a half-written folder is never read.
+    before the commit record, so a half-written folder is never read. With
+    ``count`` the commit record also stores the row count.
     """
     spark = df.sparkSession
     df.select(*TASK_COLUMNS).write.mode("overwrite").parquet(f"{path}/data")
     data = read_snapshot(spark, path)
-    rows = data.count()
+    rows = data.count() if count else None
     meta = spark.createDataFrame([(rows, next_id, max_seq, note)], META_SCHEMA)
     meta.coalesce(1).write.mode("overwrite").json(f"{path}/meta")
     return data
@@ -82,11 +81,11 @@ def write_task_snapshot(df: DataFrame, path: str, next_id: int | None = None) ->
     return read_snapshot(spark, path)
 
 
-def latest_version(spark: SparkSession, root: str, below: int | None = None, limit: int = 1_000_000) -> int | None:
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
     """Highest committed version number under ``root`` (below ``below`` if given).
 
-    Versions are looked up by reading commit records of the candidate
-    folders from the newest down.
+    Only folders holding a commit record count; the listing has one entry
+    per version.
     """
     try:
         listing = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/v*/meta/*.json").select("path")
@@ -102,10 +101,6 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None, lim
     return candidates[0] if candidates else None
 
 
-def meta_json(meta: dict) -> str:
-    return json.dumps(meta, default=str, sort_keys=True)
-
-
 def max_value(df: DataFrame, column: str) -> int | None:
     """The largest value of a column (one aggregation), or None for an empty table."""
     return df.agg(F.max(column).alias("m")).first()["m"]

@@ -76,32 +76,36 @@ class ChangeStore:
 
 
 def apply_batch(store: ChangeStore, batch: DataFrame, batch_id: int, as_of: dt.date | None = None) -> None:
-    """Apply one micro-batch of changes and write the next table version."""
+    """Apply one micro-batch of changes and write the next table version.
+
+    Tasks whose new changes all follow the highest seq applied so far start
+    from their previous row and replay only the new changes; tasks with a
+    late or repeated change start from the base row and replay their whole
+    history. The two id sets are disjoint, so one replay handles both.
+    """
     spark = store.spark
     batch.select(*CHANGE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{store.log()}/batch={batch_id}")
     received = spark.read.schema(CHANGE_SCHEMA).parquet(f"{store.log()}/batch={batch_id}")
     prev_path, prev_max = store.previous(batch_id)
     prev = snapshots.read_snapshot(spark, prev_path)
-    base = snapshots.read_snapshot(spark, store.base)
-    batch_max = snapshots.max_value(received, "seq")
+    is_late = F.lit(False) if prev_max is None else F.col("seq") <= F.lit(prev_max)
+    stats = received.agg(F.max("seq").alias("top"), F.count_if(is_late).alias("late")).first()
     touched = received.select("id").distinct()
-    if prev_max is None:
-        late = received.limit(0).select("id")
+    if stats["late"]:
+        late = received.where(is_late).select("id").distinct()
+        in_order = touched.join(late, "id", "left_anti")
+        base = snapshots.read_snapshot(spark, store.base)
+        start = prev.join(in_order, "id", "left_semi").unionByName(base.join(late, "id", "left_semi"))
+        todo = received.join(in_order, "id", "left_semi").unionByName(
+            _history(store, batch_id).join(late, "id", "left_semi")
+        )
     else:
-        late = received.where(F.col("seq") <= F.lit(prev_max)).select("id").distinct()
-    in_order = touched.join(late, "id", "left_anti")
-    # In-order tasks: replay the new changes onto their previous rows.
-    advanced = apply_changes(
-        prev.join(in_order, "id", "left_semi"), received.join(in_order, "id", "left_semi")
-    )
-    # Tasks with late or repeated changes: replay their whole history from the base.
-    history = _history(store, batch_id)
-    recomputed = apply_changes(base.join(late, "id", "left_semi"), history.join(late, "id", "left_semi"))
-    untouched = prev.join(touched, "id", "left_anti")
-    version = untouched.unionByName(advanced).unionByName(recomputed).select(*TASK_COLUMNS)
-    seen = [v for v in (prev_max, batch_max) if v is not None]
-    max_seq = max(seen) if seen else None
-    out = snapshots.write_snapshot(version, store.version(batch_id), max_seq=max_seq)
+        start, todo = prev.join(touched, "id", "left_semi"), received
+    changed = apply_changes(start, todo)
+    version = prev.join(touched, "id", "left_anti").unionByName(changed).select(*TASK_COLUMNS)
+    seen = [v for v in (prev_max, stats["top"]) if v is not None]
+    out = snapshots.write_snapshot(version, store.version(batch_id), max_seq=max(seen) if seen else None,
+                                   count=False)
     if as_of is not None:
         dashboard_counters(out, as_of).write.mode("overwrite").parquet(f"{store.root}/dashboard/v{batch_id:010d}")
         active_by_department(out).write.mode("overwrite").parquet(f"{store.root}/departments/v{batch_id:010d}")
@@ -110,7 +114,7 @@ def apply_batch(store: ChangeStore, batch: DataFrame, batch_id: int, as_of: dt.d
 def _history(store: ChangeStore, batch_id: int) -> DataFrame:
     """Every change received in batches up to ``batch_id``."""
     log = store.spark.read.parquet(store.log())
-    return log.where(F.col("batch") <= batch_id).drop("batch")
+    return log.where(F.col("batch") <= batch_id).select(*CHANGE_SCHEMA.fieldNames())
 
 
 def change_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
