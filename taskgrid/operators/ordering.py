@@ -11,8 +11,10 @@ tiny table of per-partition counts turns local numbers into global ones.
 
 The range partitioner samples its bounds at random, so two evaluations of the
 same range shuffle may cut the data differently. The numbered rows are
-therefore checkpointed once (to the shared checkpoint folder) and both the
-counts and the final rows are read from that single copy.
+therefore one checkpointed dataset (written to the shared checkpoint folder
+on the first action): the counts and the final rows both come from that one
+RDD, whose partitioning is fixed once, and later reads or retries use the
+written copy.
 """
 
 from __future__ import annotations
@@ -54,7 +56,7 @@ def with_position(
     Cost: one range shuffle (the one a global sort needs), one checkpoint
     write of the sorted rows, and an aggregate of one row per (partition,
     group) that is joined back. A hot group is spread over several range
-    partitions, so no task holds a whole group. Runs a job when called.
+    partitions, so no task holds a whole group. Nothing runs until an action.
     """
     by = list(by)
     n = _num_partitions(df, num_partitions)
@@ -65,7 +67,7 @@ def with_position(
         .sortWithinPartitions(*keys)
         .withColumn("_pos_part", F.spark_partition_id())
         .withColumn("_pos_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .checkpoint(eager=False)
     )
     stats = ranged.groupBy("_pos_part", *by).agg(
         F.count(F.lit(1)).alias("_pos_n"), F.min("_pos_row").alias("_pos_first")
