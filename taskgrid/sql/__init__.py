@@ -1,4 +1,4 @@
-"""Reference SQL, one file per job, stating in plain SQL what the job returns.
+"""Expected-result SQL, one file per job, stating in plain SQL what the job returns.
 
 Each file runs on DuckDB (or any engine with the same dialect) over views
 named after the tables; the tests compare every job with its file.
@@ -10,10 +10,10 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Jobs that have a reference SQL file."""
+    """Jobs that have an expected-result SQL file."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
-    """The reference SQL of a job."""
+    """The expected-result SQL of a job."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

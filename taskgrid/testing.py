@@ -1,4 +1,4 @@
-"""Helpers to compare a job's result with its reference SQL on DuckDB."""
+"""Helpers to compare a job's result with its expected-result SQL on DuckDB."""
 
 from __future__ import annotations
 

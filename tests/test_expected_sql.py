@@ -1,4 +1,4 @@
-"""Every job with a reference SQL file returns exactly the rows of that SQL on DuckDB."""
+"""Every job with an expected-result SQL file returns exactly the rows of that SQL on DuckDB."""
 
 import pytest
 
