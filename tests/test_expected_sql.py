@@ -6,7 +6,7 @@ from taskgrid import jobs, sql, testing
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     result = getattr(jobs, name)(spark, sf001)
     assert testing.compare(result, sql.load(name), sf001) is None
 
@@ -15,6 +15,6 @@ def test_job_matches_reference_sql(spark, sf001, name):
     "name", ["dashboard_counters", "overdue_queue", "task_cards", "clean_text", "data_quality_profile",
              "apply_task_changes", "change_log_audit", "ingest_task_records", "validate_submissions"]
 )
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     result = getattr(jobs, name)(spark, odd_dir)
     assert testing.compare(result, sql.load(name), odd_dir) is None
