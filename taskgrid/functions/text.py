@@ -16,8 +16,8 @@ from taskgrid.vocab import PLACEHOLDER
 # U+205F and U+3000 (the set Python's str.strip removes).
 WHITESPACE_CLASS = r"[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
-# Java regex: a whitespace run anchored at the very start or the very end.
-_EDGE_WHITESPACE = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
+# Java regex: a whitespace run at the very start of the text.
+_LEADING_WHITESPACE = rf"\A{WHITESPACE_CLASS}+"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,8 +25,14 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_text(c: Column | str) -> Column:
-    """Remove surrounding Unicode whitespace; inner text is kept; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove surrounding Unicode whitespace; inner text is kept; null stays null.
+
+    Both ends are stripped with a pattern anchored at the start (the text is
+    reversed in between), so the cost is the length of the whitespace runs
+    rather than a scan of every position for a trailing match.
+    """
+    head = F.regexp_replace(_col(c), _LEADING_WHITESPACE, "")
+    return F.reverse(F.regexp_replace(F.reverse(head), _LEADING_WHITESPACE, ""))
 
 
 def is_blank(c: Column | str) -> Column:
