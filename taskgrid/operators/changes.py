@@ -32,9 +32,6 @@ from taskgrid.vocab import COMPLETED, EDITABLE_FIELDS, OP_COMPLETE, OP_DELETE, O
 # Seq values per scan block; bounds the rows one window task sees per id.
 DEFAULT_BLOCK = 1 << 20
 
-KNOWN_OPS = (OP_INSERT, OP_UPDATE, OP_COMPLETE, OP_DELETE)
-
-
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
