@@ -54,12 +54,20 @@ def dashboard_page(tasks: DataFrame, as_of: dt.date, k: int = 5) -> Page:
 
 
 def follow_up_page(tasks: DataFrame, as_of: dt.date) -> Page:
-    """Today's follow-ups, every overdue task and open approvals."""
+    """Today's follow-ups, every overdue task and open approvals, numbered in one pass."""
+    lists = views.numbered_lists(
+        tasks,
+        {
+            "follow_up_today": follow_up_on(as_of),
+            "overdue": overdue(as_of),
+            "approvals": (F.col("department") == APPROVAL_DEPARTMENT) & open_listed(),
+        },
+    )
     return Page(
         {
-            "follow_up_today": views.follow_up_queue(tasks, as_of),
-            "overdue": views.overdue_queue(tasks, as_of),
-            "approvals": views.approval_queue(tasks, as_of),
+            "follow_up_today": lists["follow_up_today"].select("position", *card_columns(as_of)),
+            "overdue": lists["overdue"].select(*views.overdue_queue_columns(as_of)),
+            "approvals": lists["approvals"].select("position", *card_columns(as_of)),
         }
     )
 
