@@ -36,7 +36,7 @@ def version_path(root: str, version: int) -> str:
 def read_meta(spark: SparkSession, path: str) -> dict | None:
     """The commit record of a snapshot folder, or None when it is not committed."""
     try:
-        rows = spark.read.schema(META_SCHEMA).json(f"{path}/meta").collect()
+        rows = spark.read.schema(META_SCHEMA).json(f"{path}/meta/*.json").collect()
     except AnalysisException:
         return None
     return rows[0].asDict() if rows else None

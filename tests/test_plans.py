@@ -44,3 +44,14 @@ def test_no_python_udfs_in_the_task_jobs(spark, sf001):
     for name in ("dashboard_counters", "overdue_queue", "search_tasks", "clean_text", "task_cards"):
         plan = _formatted(getattr(jobs, name)(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_replay_scan_windows_are_keyed_by_id_and_seq_block(spark, sf001):
+    from taskgrid.operators.changes import apply_changes
+
+    plan = _formatted(apply_changes(read_table(spark, sf001, "tasks"), read_table(spark, sf001, "task_changes")))
+    windows = [line for line in plan.splitlines() if "windowspecdefinition(id" in line]
+    assert windows, "the replay has a window over the log"
+    assert any("_blk" in line for line in windows)
+    tree = plan.split("\n\n")[0]
+    assert "CartesianProduct" not in tree and "BroadcastNestedLoopJoin" not in tree
