@@ -91,9 +91,9 @@ def with_position(
     )
 
 
-def order_worklist(tasks: DataFrame, name: str = "position") -> DataFrame:
-    """Every task with its 1-based position in worklist order."""
-    return with_position(tasks, worklist_order(), name=name)
+def order_worklist(tasks: DataFrame, name: str = "position", columns=("id", "priority", "due_date")) -> DataFrame:
+    """Tasks (projected to ``columns``) with their 1-based position in worklist order."""
+    return with_position(tasks.select(*columns), worklist_order(), name=name)
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column] | None = None, name: str = "position") -> DataFrame:

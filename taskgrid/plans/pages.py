@@ -56,7 +56,7 @@ def dashboard_page(tasks: DataFrame, as_of: dt.date, k: int = 5) -> Page:
 def follow_up_page(tasks: DataFrame, as_of: dt.date) -> Page:
     """Today's follow-ups, every overdue task and open approvals, numbered in one pass."""
     lists = views.numbered_lists(
-        tasks,
+        tasks.select(*views.CARD_INPUT, "follow_up_date"),
         {
             "follow_up_today": follow_up_on(as_of),
             "overdue": overdue(as_of),

@@ -19,7 +19,15 @@ from taskgrid.operators.ordering import top_k, with_position, worklist_order
 from taskgrid.vocab import APPROVAL_DEPARTMENT, TASK_COLUMNS
 
 
-def _numbered(df: DataFrame) -> DataFrame:
+# Task columns a card or a queue row is computed from. Lists are projected to
+# these before numbering, because the numbered rows are checkpointed and
+# columns cannot be pruned after that.
+CARD_INPUT = ("id", "title", "assigned_to", "department", "due_date", "priority", "status")
+
+
+def _numbered(df: DataFrame, columns=None) -> DataFrame:
+    if columns is not None:
+        df = df.select(*columns)
     return with_position(df, worklist_order())
 
 
@@ -45,7 +53,7 @@ def top_due_today(tasks: DataFrame, as_of, k: int = 5) -> DataFrame:
 
 
 def _cards(df: DataFrame, as_of) -> DataFrame:
-    numbered = _numbered(df)
+    numbered = _numbered(df, CARD_INPUT)
     return numbered.select(F.col("position"), *card_columns(as_of))
 
 
@@ -80,7 +88,7 @@ def overdue_queue_columns(as_of) -> list:
 
 def overdue_queue(tasks: DataFrame, as_of) -> DataFrame:
     """Every overdue task (list rule) with days late, highest priority first."""
-    return _numbered(tasks.where(overdue(as_of))).select(*overdue_queue_columns(as_of))
+    return _numbered(tasks.where(overdue(as_of)), CARD_INPUT).select(*overdue_queue_columns(as_of))
 
 
 def report_rows(tasks: DataFrame, status=None, priority=None, department=None) -> DataFrame:
@@ -119,7 +127,7 @@ def worklist(tasks: DataFrame, spec: WorklistFilter, as_of) -> DataFrame:
 
 def task_board(tasks: DataFrame, spec: WorklistFilter, as_of) -> DataFrame:
     """The filtered worklist as cards, each labelled for the Active or Completed tab."""
-    numbered = _numbered(spec.apply(tasks, as_of))
+    numbered = _numbered(spec.apply(tasks, as_of), CARD_INPUT)
     return numbered.select(F.col("position"), *card_columns(as_of), board_tab().alias("tab"))
 
 
@@ -172,10 +180,10 @@ def stale_tasks(tasks: DataFrame, as_of, days: int = 14) -> DataFrame:
     """
     day = as_date(as_of)
     idle = F.datediff(day, utc_date("updated_at"))
-    rows = tasks.where(open_or_null() & (idle.isNull() | (idle > F.lit(days))))
-    return _numbered(rows).select(
+    rows = tasks.where(open_or_null() & (idle.isNull() | (idle > F.lit(days)))).withColumn("idle_days", idle)
+    return _numbered(rows, CARD_INPUT + ("idle_days",)).select(
         "position", "id", "title", or_placeholder("assigned_to").alias("assigned_to"), "status",
-        idle.cast("long").alias("idle_days"),
+        F.col("idle_days").cast("long").alias("idle_days"),
     )
 
 

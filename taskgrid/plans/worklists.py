@@ -170,7 +170,7 @@ def _valid_udf(col: Column) -> Column:
 
 def batch_worklists(tasks: DataFrame, requests) -> DataFrame:
     """(request_id, position, id): every request's matches numbered in worklist order."""
-    pairs = request_matches(tasks, requests)
+    pairs = request_matches(tasks, requests).select("request_id", "id", "priority", "due_date")
     numbered = with_position(pairs, worklist_order(), by=["request_id"])
     return numbered.select("request_id", "position", "id")
 

@@ -57,8 +57,9 @@ def test_filters(tasks):
 def test_days_late_and_overdue_flag(tasks):
     late = views.overdue_queue(tasks, AS_OF).orderBy("position").collect()
     assert [r["days_late"] for r in late] == [5, 5, 15, 10]
-    flagged = [r["id"] for r in order_worklist(cards.overdue_flags(tasks, AS_OF).join(tasks, "id")).orderBy(
-        "position").collect() if r["overdue"]]
+    flags = cards.overdue_flags(tasks, AS_OF).join(tasks, "id")
+    ordered = order_worklist(flags, columns=("id", "priority", "due_date", "overdue")).orderBy("position").collect()
+    flagged = [r["id"] for r in ordered if r["overdue"]]
     assert flagged == [1, 11, 7, 12, 8]
 
 
