@@ -91,8 +91,8 @@ def with_effect(tasks: DataFrame, changes: DataFrame, block: int = DEFAULT_BLOCK
     return scanned.withColumn("effective", F.coalesce(effective, F.lit(False))).drop("_blk", "_carry")
 
 
-def _fields_struct(extra: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in EDITABLE_FIELDS + tuple(extra)])
+def _fields_struct(extra: list[str], fields=EDITABLE_FIELDS) -> Column:
+    return F.struct(*[F.col(c) for c in tuple(fields) + tuple(extra)])
 
 
 def _latest(cond: Column, value: Column) -> Column:
@@ -100,28 +100,34 @@ def _latest(cond: Column, value: Column) -> Column:
     return F.max_by(F.when(cond, value), F.when(cond, F.col("seq")))
 
 
-def change_summary(effects: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
-    """Per key: the latest effective insert/delete, insert, update and complete."""
+def change_summary(effects: DataFrame, keys: tuple[str, ...] = ("id",), fields=EDITABLE_FIELDS) -> DataFrame:
+    """Per key: the latest effective insert/delete, insert, update and complete.
+
+    ``fields`` limits the editable fields carried (a caller that needs only a
+    few, such as the counters, keeps the shuffled rows small).
+    """
     eff = effects.where(F.col("effective"))
     op = F.col("op")
     return eff.groupBy(*keys).agg(
         _latest(op.isin(OP_INSERT, OP_DELETE), F.struct((op == OP_INSERT).alias("present"), F.col("seq"))).alias(
             "_setter"
         ),
-        _latest(op == OP_INSERT, _fields_struct(["changed_at", "seq"])).alias("_ins"),
-        _latest(op == OP_UPDATE, _fields_struct(["seq"])).alias("_upd"),
+        _latest(op == OP_INSERT, _fields_struct(["changed_at", "seq"], fields)).alias("_ins"),
+        _latest(op == OP_UPDATE, _fields_struct(["seq"], fields)).alias("_upd"),
         F.max(F.when(op == OP_COMPLETE, F.col("seq"))).alias("_cmp_seq"),
         F.max_by(F.col("changed_at"), F.col("seq")).alias("_last_at"),
     )
 
 
-def resolve_state(tasks: DataFrame, summary: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def resolve_state(tasks: DataFrame, summary: DataFrame, keep: tuple[str, ...] = (), fields=EDITABLE_FIELDS) -> DataFrame:
     """The table after the summarised changes: 13 columns, existing tasks only.
 
     ``keep`` names extra summary columns to carry through (for example the day
     of a per-day summary, which then yields one state per task and day).
+    ``fields`` must match the summary's; only those editable fields are output.
     """
-    t = tasks.select(*[F.col(c).alias(f"_t_{c}") for c in TASK_COLUMNS])
+    columns = ("id",) + tuple(fields) + TASK_COLUMNS[-2:]
+    t = tasks.select(*[F.col(c).alias(f"_t_{c}") for c in columns])
     joined = t.join(summary, F.col("_t_id") == F.col("id"), "full_outer")
     task_id = F.coalesce(F.col("id"), F.col("_t_id"))
     present = F.coalesce(F.col("_setter.present"), F.col("_t_id").isNotNull())
@@ -142,7 +148,7 @@ def resolve_state(tasks: DataFrame, summary: DataFrame, keep: tuple[str, ...] =
     updated = F.coalesce(F.col("_last_at"), F.col("_t_updated_at"))
     return joined.where(present).select(
         task_id.alias("id"),
-        *[field(c) for c in EDITABLE_FIELDS],
+        *[field(c) for c in fields],
         created.alias("created_at"),
         updated.alias("updated_at"),
         *[F.col(c) for c in keep],

@@ -26,6 +26,10 @@ from taskgrid.operators.metrics import DASHBOARD_COUNTERS
 from taskgrid.vocab import CLOSED_STATUSES, COMPLETED
 
 
+# The task fields the dashboard counters read.
+COUNTED_FIELDS = ("priority", "due_date", "follow_up_date", "status")
+
+
 def log_day_span(changes: DataFrame) -> tuple[dt.date, dt.date]:
     """First and last UTC day of the click log (one small aggregation)."""
     row = changes.agg(F.min(utc_date("changed_at")).alias("a"), F.max(utc_date("changed_at")).alias("b")).first()
@@ -37,7 +41,7 @@ def daily_versions(tasks: DataFrame, changes: DataFrame, first_day, last_day, bl
     first_day, last_day = F.lit(first_day), F.lit(last_day)
     effects = with_effect(tasks, changes, block).withColumn("day", utc_date("changed_at"))
     effects = effects.where(F.col("day") <= last_day)
-    daily = change_summary(effects, keys=("id", "day"))
+    daily = change_summary(effects, keys=("id", "day"), fields=COUNTED_FIELDS)
     upto = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = daily.select(
         "id",
@@ -51,13 +55,14 @@ def daily_versions(tasks: DataFrame, changes: DataFrame, first_day, last_day, bl
     )
     # Tasks that only appear in the log need a row on the task side too, so
     # states come from a join of all tasks with their per-day summaries.
-    changed = resolve_state(tasks, cumulative, keep=("day", "_next_day")).where(F.col("day").isNotNull())
+    changed = resolve_state(tasks, cumulative, keep=("day", "_next_day"), fields=COUNTED_FIELDS)
+    changed = changed.where(F.col("day").isNotNull())
     start = F.greatest(F.col("day"), first_day)
     end = F.coalesce(F.date_sub(F.col("_next_day"), 1), last_day)
     changed = changed.select("*", start.alias("day_from"), F.least(end, last_day).alias("day_to"))
     first_change = daily.groupBy("id").agg(F.min("day").alias("_first"))
     untouched = tasks.join(first_change, "id", "left").select(
-        *tasks.columns,
+        *changed.drop("day", "_next_day", "day_from", "day_to").columns,
         first_day.alias("day_from"),
         F.coalesce(F.date_sub(F.col("_first"), 1), last_day).alias("day_to"),
     )
