@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taskgrid.operators import cards, changes, learn, metrics, repair, submissions
 from taskgrid.operators.filters import WorklistFilter, due_on, due_within, equals_filter, follow_up_on, overdue, search
@@ -21,8 +22,10 @@ from taskgrid.operators.ordering import top_k
 from taskgrid.plans import history, pages, views, worklists
 from taskgrid.session import work_dir
 from taskgrid.sources import records, snapshots
+from taskgrid.sources.export import export_report, read_report
 from taskgrid.sources.snapshots import max_value
 from taskgrid.sources.tables import check_task_constraints, read_table
+from taskgrid.vocab import TASK_SCHEMA
 
 # The reporting day and clock the tables describe.
 DEFAULT_AS_OF = dt.date(2025, 3, 17)
@@ -219,16 +222,29 @@ def approval_queue(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return views.approval_queue(_tasks(spark, tables_dir), as_of)
 
 
-def filtered_report(spark, tables_dir, status="All", priority="All", department="All"):
-    return views.filtered_report(_tasks(spark, tables_dir), status, priority, department)
+def _exported(spark, report, name, as_of, out_dir):
+    """Write a report as its headed file set and return the rows read back from it."""
+    out_dir = out_dir or work_dir(spark, name)
+    path = export_report(report, out_dir, name, as_of)
+    schema = T.StructType(TASK_SCHEMA.fields + [T.StructField("position", T.LongType(), True)])
+    return read_report(spark, path, schema)
 
 
-def completed_report(spark, tables_dir):
-    return views.completed_report(_tasks(spark, tables_dir))
+def filtered_report(spark, tables_dir, status="All", priority="All", department="All", as_of=DEFAULT_AS_OF,
+                    out_dir=None):
+    """Tasks filtered by status, priority and department; written as office_tasks_<day>."""
+    report = views.filtered_report(_tasks(spark, tables_dir), status, priority, department)
+    return _exported(spark, report, "office_tasks", as_of, out_dir)
 
 
-def pending_report(spark, tables_dir):
-    return views.pending_report(_tasks(spark, tables_dir))
+def completed_report(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir=None):
+    """Completed tasks in worklist order; written as completed_tasks_<day>."""
+    return _exported(spark, views.completed_report(_tasks(spark, tables_dir)), "completed_tasks", as_of, out_dir)
+
+
+def pending_report(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir=None):
+    """Pending tasks in worklist order; written as pending_tasks_<day>."""
+    return _exported(spark, views.pending_report(_tasks(spark, tables_dir)), "pending_tasks", as_of, out_dir)
 
 
 def report_preview(spark, tables_dir):
@@ -240,8 +256,12 @@ def worklist(spark, tables_dir, spec: WorklistFilter = DEFAULT_SPEC, as_of=DEFAU
     return views.worklist(_tasks(spark, tables_dir), spec, as_of)
 
 
-def task_board(spark, tables_dir, spec: WorklistFilter = DEFAULT_SPEC, as_of=DEFAULT_AS_OF):
-    return views.task_board(_tasks(spark, tables_dir), spec, as_of)
+def task_board(spark, tables_dir, spec: WorklistFilter = DEFAULT_SPEC, as_of=DEFAULT_AS_OF, out_dir=None):
+    """The Task List page as cards; the row count of each tab is written beside it."""
+    board = views.task_board(_tasks(spark, tables_dir), spec, as_of)
+    out_dir = out_dir or work_dir(spark, "task_board")
+    views.board_tab_counts(board).write.mode("overwrite").parquet(f"{out_dir}/tab_counts")
+    return board
 
 
 # --- submissions ------------------------------------------------------------
@@ -266,11 +286,22 @@ def normalize_submissions(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return submissions.normalize_submissions(read_table(spark, tables_dir, "task_submissions"), as_of)
 
 
-def insert_tasks(spark, tables_dir, next_id=None):
-    """Fresh task ids for accepted submissions, in submission order."""
+def insert_tasks(spark, tables_dir, next_id=None, out_dir=None):
+    """Fresh task ids for accepted submissions, in submission order.
+
+    The assignments are written with a commit record holding the next unused id.
+    """
     tasks = _tasks(spark, tables_dir)
     subs = read_table(spark, tables_dir, "task_submissions")
-    return submissions.assign_ids(subs, next_task_id(tasks, next_id))
+    first = next_task_id(tasks, next_id)
+    out_dir = out_dir or work_dir(spark, "insert_tasks")
+    submissions.assign_ids(subs, first).write.mode("overwrite").parquet(f"{out_dir}/ids")
+    ids = spark.read.parquet(f"{out_dir}/ids")
+    top = max_value(ids, "id")
+    nxt = first if top is None else int(top) + 1
+    spark.createDataFrame([(None, nxt, None, "insert_tasks")], snapshots.META_SCHEMA).coalesce(1).write.mode(
+        "overwrite").json(f"{out_dir}/meta")
+    return ids
 
 
 def add_tasks(spark, tables_dir, as_of=DEFAULT_AS_OF, next_id=None, now=DEFAULT_NOW, out_dir=None):
