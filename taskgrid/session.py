@@ -48,15 +48,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     is created and registered, since there the local disk is the shared disk.
     On a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="taskgrid-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
