@@ -104,3 +104,26 @@ def test_bulk_mutations(spark, sf001):
     done = ch.complete_tasks(tasks, ch.ops(log, "complete"))
     assert done.count() == tasks.count()
     assert done.join(ch.ops(log, "complete"), "id", "left_semi").where(F.col("status") != "Completed").isEmpty()
+
+
+def test_hot_task_with_a_third_of_the_log(spark):
+    # Invented log: task 1 receives a third of all changes, toggled between
+    # deleted and present many times, with replayed copies and shuffled arrival.
+    import random
+
+    rng = random.Random(7)
+    tasks = spark.createDataFrame([_task(1, "hot"), _task(2, "cold")], TASK_SCHEMA)
+    rows, seq = [], 0
+    for i in range(3000):
+        seq += 1
+        if i % 3 == 0:
+            op = rng.choice(["insert", "delete", "update", "complete"])
+            rows.append(_change(seq, op, 1, f"hot {seq}", rng.choice(["Pending", None])))
+        else:
+            tid = rng.randint(2, 400)
+            rows.append(_change(seq, rng.choice(["insert", "update", "complete", "delete"]), tid, f"t{seq}"))
+        if rng.random() < 0.05:
+            rows.append(rows[-1])
+    rng.shuffle(rows)
+    changes = spark.createDataFrame(rows, CHANGE_SCHEMA)
+    _check(spark, tasks, changes, block=64)
