@@ -472,3 +472,8 @@ def stale_tasks(spark, tables_dir, as_of=DEFAULT_AS_OF, days=14):
 def follow_up_backlog(spark, tables_dir, as_of=DEFAULT_AS_OF):
     """Missed follow-ups on open tasks, per department."""
     return views.follow_up_backlog(_tasks(spark, tables_dir), as_of)
+
+
+def department_cycle_time(spark, tables_dir):
+    """Per department: completed task lives and the days from creation to completion."""
+    return history.department_cycle_time(_tasks(spark, tables_dir), _changes(spark, tables_dir))

@@ -50,23 +50,31 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 
 def with_effect(tasks: DataFrame, changes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """The changes with ``exists_before`` and ``effective``.
-
-    ``tasks`` is the starting table (only its ids are read). Delivered copies
-    of a change (equal seq) may be present: the scan looks only at strictly
-    smaller seq values, so copies get the same flags as the original.
+    """The changes with ``setter_before``, ``exists_before`` and ``effective``.
+
+    ``setter_before`` is the latest earlier insert or delete of the same task
+    as a struct (present, seq, at, department), null when there is none;
+    ``exists_before`` follows from it, or from the starting table ``tasks``
+    (only its ids are read) when it is null. Delivered copies of a change
+    (equal seq) may be present: the scan looks only at strictly smaller seq
+    values, so copies get the same flags as the original.
     """
     ev = changes.withColumn("_blk", F.floor(F.col("seq") / F.lit(block)).cast("long"))
     is_setter = F.col("op").isin(OP_INSERT, OP_DELETE)
-    # Last insert/delete inside each (id, block): True for insert, False for delete.
-    block_state = (
-        ev.where(is_setter)
-        .groupBy("id", "_blk")
-        .agg(F.max_by(F.col("op") == F.lit(OP_INSERT), F.col("seq")).alias("_state"))
+    setter = F.when(
+        is_setter,
+        F.struct(
+            (F.col("op") == F.lit(OP_INSERT)).alias("present"),
+            F.col("seq").alias("seq"),
+            F.col("changed_at").alias("at"),
+            F.col("department").alias("department"),
+        ),
     )
+    # Last insert/delete inside each (id, block).
+    block_state = ev.where(is_setter).groupBy("id", "_blk").agg(F.max_by(setter, F.col("seq")).alias("_state"))
     pairs = ev.select("id", "_blk").distinct()
     # State carried into each block from the blocks before it (per id, one row per block).
-    marks = pairs.select("id", "_blk", F.lit(0).alias("_kind"), F.lit(None).cast("boolean").alias("_state"))
+    marks = pairs.select("id", "_blk", F.lit(0).alias("_kind"), F.lit(None).cast(block_state.schema["_state"].dataType).alias("_state"))
     marks = marks.unionByName(block_state.select("id", "_blk", F.lit(1).alias("_kind"), "_state"))
     earlier = Window.partitionBy("id").orderBy("_blk", "_kind").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
@@ -75,20 +83,22 @@ def with_effect(tasks: DataFrame, changes: DataFrame, block: int = DEFAULT_BLOCK
         .select("id", "_blk", "_carry")
     )
     initial = tasks.select("id").distinct().withColumn("_initial", F.lit(True))
-    carry = carry.join(initial, "id", "left").select(
-        "id", "_blk", F.coalesce("_carry", "_initial", F.lit(False)).alias("_carry")
-    )
+    carry = carry.join(initial, "id", "left")
     before = Window.partitionBy("id", "_blk").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    setter_state = F.when(F.col("op") == OP_INSERT, F.lit(True)).when(F.col("op") == OP_DELETE, F.lit(False))
     scanned = ev.join(carry, ["id", "_blk"]).withColumn(
-        "exists_before", F.coalesce(F.last(setter_state, ignorenulls=True).over(before), F.col("_carry"))
+        "setter_before", F.coalesce(F.last(setter, ignorenulls=True).over(before), F.col("_carry"))
     )
+    exists = F.coalesce(F.col("setter_before.present"), F.col("_initial"), F.lit(False))
     effective = (
         F.when(F.col("op") == OP_INSERT, ~F.col("exists_before"))
         .when(F.col("op").isin(OP_UPDATE, OP_COMPLETE, OP_DELETE), F.col("exists_before"))
         .otherwise(F.lit(False))
     )
-    return scanned.withColumn("effective", F.coalesce(effective, F.lit(False))).drop("_blk", "_carry")
+    return (
+        scanned.withColumn("exists_before", exists)
+        .withColumn("effective", F.coalesce(effective, F.lit(False)))
+        .drop("_blk", "_carry", "_initial")
+    )
 
 
 def _fields_struct(extra: list[str], fields=EDITABLE_FIELDS) -> Column:

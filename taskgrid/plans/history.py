@@ -114,3 +114,58 @@ def dashboard_history(tasks: DataFrame, changes: DataFrame, first_day=None, last
     # The calendar has one row per reported day.
     out = days.join(F.broadcast(counters), "day", "left")
     return out.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in DASHBOARD_COUNTERS])
+
+
+def completion_cycles(tasks: DataFrame, changes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """One row per task life that was completed: (id, department, started_at, completed_at, days).
+
+    A life starts at the effective insert that created the task, or at
+    ``created_at`` for a task already in the starting table; it is completed
+    by the first effective complete click after that start. The department
+    is the one the task had when it was created. Completions are reduced per
+    (task, life) by a partial aggregation, so a hot task costs one row per
+    life.
+    """
+    done = with_effect(tasks, changes, block).where(F.col("effective") & (F.col("op") == "complete"))
+    logged = (
+        done.where(F.col("setter_before").isNotNull())
+        .groupBy("id", F.col("setter_before.seq").alias("_start_seq"))
+        .agg(
+            F.min_by("changed_at", "seq").alias("completed_at"),
+            F.any_value("setter_before").alias("_start"),
+        )
+        .select(
+            "id",
+            F.col("_start.department").alias("department"),
+            F.col("_start.at").alias("started_at"),
+            "completed_at",
+        )
+    )
+    first_done = (
+        done.where(F.col("setter_before").isNull())
+        .groupBy("id")
+        .agg(F.min_by("changed_at", "seq").alias("completed_at"))
+    )
+    initial = first_done.join(tasks.select("id", "department", F.col("created_at").alias("started_at")), "id").select(
+        "id", "department", "started_at", "completed_at"
+    )
+    lives = logged.unionByName(initial)
+    micros = F.unix_micros("completed_at") - F.unix_micros("started_at")
+    return lives.withColumn("days", micros.cast("double") / F.lit(86_400_000_000.0))
+
+
+def department_cycle_time(tasks: DataFrame, changes: DataFrame, accuracy: int = 10000,
+                          block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per creation department: completed task lives, approximate median and 90th percentile days.
+
+    Lives with an unknown start time are counted but have no duration. The
+    quantiles come from a mergeable sketch with rank error under
+    1/accuracy of the group size.
+    """
+    lives = completion_cycles(tasks, changes, block)
+    q = F.percentile_approx("days", [0.5, 0.9], accuracy)
+    return lives.groupBy("department").agg(
+        F.count(F.lit(1)).cast("long").alias("completed"), q.alias("_q")
+    ).select(
+        "department", "completed", F.col("_q")[0].alias("median_days"), F.col("_q")[1].alias("p90_days")
+    )
