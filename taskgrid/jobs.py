@@ -477,3 +477,8 @@ def follow_up_backlog(spark, tables_dir, as_of=DEFAULT_AS_OF):
 def department_cycle_time(spark, tables_dir):
     """Per department: completed task lives and the days from creation to completion."""
     return history.department_cycle_time(_tasks(spark, tables_dir), _changes(spark, tables_dir))
+
+
+def assignee_history(spark, tables_dir):
+    """Per day of the click log and assignee: open, completed and overdue tasks at day end."""
+    return history.assignee_history(_tasks(spark, tables_dir), _changes(spark, tables_dir))

@@ -22,6 +22,7 @@ from taskgrid.operators.changes import (
     utc_date,
     with_effect,
 )
+from taskgrid.functions.text import is_blank
 from taskgrid.operators.metrics import DASHBOARD_COUNTERS
 from taskgrid.vocab import CLOSED_STATUSES, COMPLETED
 
@@ -36,12 +37,13 @@ def log_day_span(changes: DataFrame) -> tuple[dt.date, dt.date]:
     return row["a"], row["b"]
 
 
-def daily_versions(tasks: DataFrame, changes: DataFrame, first_day, last_day, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Each task state with the days [day_from, day_to] on which it held at day end."""
+def daily_versions(tasks: DataFrame, changes: DataFrame, first_day, last_day, block: int = DEFAULT_BLOCK,
+                   fields=COUNTED_FIELDS) -> DataFrame:
+    """Each task state (``fields`` only) with the days [day_from, day_to] on which it held at day end."""
     first_day, last_day = F.lit(first_day), F.lit(last_day)
     effects = with_effect(tasks, changes, block).withColumn("day", utc_date("changed_at"))
     effects = effects.where(F.col("day") <= last_day)
-    daily = change_summary(effects, keys=("id", "day"), fields=COUNTED_FIELDS)
+    daily = change_summary(effects, keys=("id", "day"), fields=fields)
     upto = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = daily.select(
         "id",
@@ -55,7 +57,7 @@ def daily_versions(tasks: DataFrame, changes: DataFrame, first_day, last_day, bl
     )
     # Tasks that only appear in the log need a row on the task side too, so
     # states come from a join of all tasks with their per-day summaries.
-    changed = resolve_state(tasks, cumulative, keep=("day", "_next_day"), fields=COUNTED_FIELDS)
+    changed = resolve_state(tasks, cumulative, keep=("day", "_next_day"), fields=fields)
     changed = changed.where(F.col("day").isNotNull())
     start = F.greatest(F.col("day"), first_day)
     end = F.coalesce(F.date_sub(F.col("_next_day"), 1), last_day)
@@ -169,3 +171,46 @@ def department_cycle_time(tasks: DataFrame, changes: DataFrame, accuracy: int =
     ).select(
         "department", "completed", F.col("_q")[0].alias("median_days"), F.col("_q")[1].alias("p90_days")
     )
+
+
+# The task fields the per-assignee history reads.
+ASSIGNEE_FIELDS = ("assigned_to", "due_date", "status")
+
+
+def assignee_history(tasks: DataFrame, changes: DataFrame, first_day=None, last_day=None,
+                     block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per day of the log and non-blank assignee: open, completed and overdue tasks at day end.
+
+    Open follows the dashboard rule (status null or not Completed/Cancelled);
+    overdue is open with a due date before that day. An assignee appears on a
+    day when any task is assigned to them at that day's end. Versions are
+    collapsed into (assignee, status class, due date, span) profiles before
+    the expansion over days.
+    """
+    if first_day is None or last_day is None:
+        a, b = log_day_span(changes)
+        first_day, last_day = first_day or a, last_day or b
+    versions = daily_versions(tasks, changes, first_day, last_day, block, fields=ASSIGNEE_FIELDS)
+    status = F.col("status")
+    profile = versions.where(~is_blank("assigned_to")).select(
+        "assigned_to",
+        F.when(status == COMPLETED, F.lit("done"))
+        .when(status.isNull() | ~status.isin(*CLOSED_STATUSES), F.lit("open"))
+        .otherwise(F.lit("closed"))
+        .alias("cls"),
+        "due_date",
+        "day_from",
+        "day_to",
+    )
+    collapsed = profile.groupBy(*profile.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_day = collapsed.withColumn("day", F.explode(F.sequence("day_from", "day_to")))
+    n, is_open = F.col("n"), F.col("cls") == "open"
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), n)), F.lit(0)).cast("long")
+
+    return per_day.groupBy("day", "assigned_to").agg(
+        total(is_open).alias("open_tasks"),
+        total(F.col("cls") == "done").alias("completed"),
+        total(is_open & (F.col("due_date") < F.col("day"))).alias("overdue"),
+    )
