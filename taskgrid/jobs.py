@@ -101,34 +101,42 @@ def read_tasks(spark, tables_dir):
 
 
 def filter_status(spark, tables_dir, v="Pending"):
+    """Tasks whose status equals v exactly (off for None, '' or 'All')."""
     return _filtered(spark, tables_dir, equals_filter("status", v))
 
 
 def filter_priority(spark, tables_dir, v="Urgent"):
+    """Tasks whose priority equals v exactly (off for None, '' or 'All')."""
     return _filtered(spark, tables_dir, equals_filter("priority", v))
 
 
 def filter_department(spark, tables_dir, v="VAT / Tax"):
+    """Tasks whose department equals v exactly (off for None, '' or 'All')."""
     return _filtered(spark, tables_dir, equals_filter("department", v))
 
 
 def filter_assignee(spark, tables_dir, v="Front Office"):
+    """Tasks whose assignee equals v exactly (off for None, '' or 'All'); no trimming or case folding."""
     return _filtered(spark, tables_dir, equals_filter("assigned_to", v))
 
 
 def filter_due_on(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Tasks due on as_of, whatever their status."""
     return _filtered(spark, tables_dir, due_on(as_of))
 
 
 def follow_up_today(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Tasks whose follow-up date is as_of, whatever their status."""
     return _filtered(spark, tables_dir, follow_up_on(as_of))
 
 
 def overdue_tasks(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Open tasks (status not null, not Completed/Cancelled) due before as_of."""
     return _filtered(spark, tables_dir, overdue(as_of))
 
 
 def due_this_week(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Open tasks (list rule) due from as_of through as_of + 7."""
     return _filtered(spark, tables_dir, due_within(as_of, 7))
 
 
@@ -156,42 +164,52 @@ def lookup_tasks(spark, tables_dir):
 # --- counters ---------------------------------------------------------------
 
 def dashboard_counters(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """The eight dashboard counters for as_of, in one row."""
     return metrics.dashboard_counters(_tasks(spark, tables_dir), as_of)
 
 
 def dashboard_by_department(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """The eight dashboard counters per stored department value."""
     return metrics.dashboard_by_department(_tasks(spark, tables_dir), as_of)
 
 
 def active_by_department(spark, tables_dir):
+    """Listed-open tasks per non-null department, largest first, numbered."""
     return metrics.active_by_department(_tasks(spark, tables_dir))
 
 
 def assignee_list(spark, tables_dir):
+    """Distinct non-blank assignees as stored, numbered in code-point order."""
     return metrics.assignee_list(_tasks(spark, tables_dir))
 
 
 def assignee_workload(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Open, overdue, due-this-week and completed counts per non-blank assignee."""
     return metrics.assignee_workload(_tasks(spark, tables_dir), as_of)
 
 
 def due_date_calendar(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Dashboard-active tasks due on each of the eight days from as_of."""
     return metrics.due_date_calendar(_tasks(spark, tables_dir), as_of)
 
 
 def view_counts(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Row counts of every list the app shows for as_of, in one row."""
     return metrics.view_counts(_tasks(spark, tables_dir), as_of)
 
 
 def approx_assignee_count(spark, tables_dir):
+    """Estimated distinct non-blank assignees per department (HyperLogLog++)."""
     return metrics.approx_assignee_count(_tasks(spark, tables_dir))
 
 
 def approx_days_late_quantiles(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Overdue count and approximate median / 90th percentile days late per department."""
     return metrics.approx_days_late_quantiles(_tasks(spark, tables_dir), as_of)
 
 
 def data_quality_profile(spark, tables_dir):
+    """Nulls, blank text and off-vocabulary values per task column, from one scan."""
     return metrics.data_quality_profile(_tasks(spark, tables_dir))
 
 
@@ -203,22 +221,27 @@ def report_column_widths(spark, tables_dir):
 # --- lists and reports ------------------------------------------------------
 
 def top_overdue(spark, tables_dir, as_of=DEFAULT_AS_OF, k=5):
+    """First k overdue tasks (list rule) in worklist order, with days late."""
     return views.top_overdue(_tasks(spark, tables_dir), as_of, k)
 
 
 def top_due_today(spark, tables_dir, as_of=DEFAULT_AS_OF, k=5):
+    """First k tasks due on as_of, any status, in worklist order."""
     return views.top_due_today(_tasks(spark, tables_dir), as_of, k)
 
 
 def follow_up_queue(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Cards of tasks whose follow-up date is as_of, in worklist order."""
     return views.follow_up_queue(_tasks(spark, tables_dir), as_of)
 
 
 def overdue_queue(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Every overdue task (list rule) with days late, in worklist order."""
     return views.overdue_queue(_tasks(spark, tables_dir), as_of)
 
 
 def approval_queue(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Cards of listed-open Management Approval tasks, in worklist order."""
     return views.approval_queue(_tasks(spark, tables_dir), as_of)
 
 
@@ -253,6 +276,7 @@ def report_preview(spark, tables_dir):
 
 
 def worklist(spark, tables_dir, spec: WorklistFilter = DEFAULT_SPEC, as_of=DEFAULT_AS_OF):
+    """The Task List result of one filter spec, numbered in worklist order."""
     return views.worklist(_tasks(spark, tables_dir), spec, as_of)
 
 
@@ -283,6 +307,7 @@ def validate_submissions(spark, tables_dir, out_dir=None):
 
 
 def normalize_submissions(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Submissions with text stripped and the form's defaults filled."""
     return submissions.normalize_submissions(read_table(spark, tables_dir, "task_submissions"), as_of)
 
 
@@ -322,6 +347,7 @@ def add_tasks(spark, tables_dir, as_of=DEFAULT_AS_OF, next_id=None, now=DEFAULT_
 # --- edits and the click log ------------------------------------------------
 
 def repair_tasks(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Every task repaired as the edit form does, with a repaired flag."""
     return repair.repair_tasks(_tasks(spark, tables_dir), as_of)
 
 
@@ -335,10 +361,12 @@ def update_tasks(spark, tables_dir):
 
 
 def complete_tasks(spark, tables_dir):
+    """The table after every complete click of the log (latest click stamps updated_at)."""
     return changes.complete_tasks(_tasks(spark, tables_dir), changes.ops(_changes(spark, tables_dir), "complete"))
 
 
 def delete_tasks(spark, tables_dir):
+    """The table without the tasks named by a delete click."""
     return changes.delete_tasks(_tasks(spark, tables_dir), changes.ops(_changes(spark, tables_dir), "delete"))
 
 
@@ -381,6 +409,7 @@ def ingest_task_records(spark, tables_dir, out_dir=None):
 
 
 def task_record_rejects(spark, tables_dir):
+    """The export rows that cannot be typed, counted per (id, reason)."""
     return records.record_rejects(read_table(spark, tables_dir, "task_records"))
 
 
@@ -418,7 +447,8 @@ def batch_worklists(spark, tables_dir, out_dir=None):
 
 def worklist_request_counts(spark, tables_dir):
     """Active / Completed tab counts for every saved request."""
-    return worklists.worklist_request_counts(_tasks(spark, tables_dir), read_table(spark, tables_dir, "worklist_requests"))
+    requests = read_table(spark, tables_dir, "worklist_requests")
+    return worklists.worklist_request_counts(_tasks(spark, tables_dir), requests)
 
 
 # --- pages ----------------------------------------------------------------------
