@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from taskgrid.operators import cards, changes, learn, metrics, repair, submissions
 from taskgrid.operators.filters import WorklistFilter, due_on, due_within, equals_filter, follow_up_on, overdue, search
@@ -22,10 +21,9 @@ from taskgrid.operators.ordering import top_k
 from taskgrid.plans import history, pages, views, worklists
 from taskgrid.session import work_dir
 from taskgrid.sources import records, snapshots
-from taskgrid.sources.export import export_report, read_report
+from taskgrid.sources.export import export_report
 from taskgrid.sources.snapshots import max_value
 from taskgrid.sources.tables import check_task_constraints, read_table
-from taskgrid.vocab import TASK_SCHEMA
 
 # The reporting day and clock the tables describe.
 DEFAULT_AS_OF = dt.date(2025, 3, 17)
@@ -246,11 +244,10 @@ def approval_queue(spark, tables_dir, as_of=DEFAULT_AS_OF):
 
 
 def _exported(spark, report, name, as_of, out_dir):
-    """Write a report as its headed file set and return the rows read back from it."""
+    """Write a report as its headed file set (13 columns in worklist order); return the numbered rows."""
     out_dir = out_dir or work_dir(spark, name)
-    path = export_report(report, out_dir, name, as_of)
-    schema = T.StructType(TASK_SCHEMA.fields + [T.StructField("position", T.LongType(), True)])
-    return read_report(spark, path, schema)
+    export_report(report, out_dir, name, as_of)
+    return report
 
 
 def filtered_report(spark, tables_dir, status="All", priority="All", department="All", as_of=DEFAULT_AS_OF,

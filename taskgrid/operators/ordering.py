@@ -72,6 +72,8 @@ def with_position(
     stats = ranged.groupBy("_pos_part", *by).agg(
         F.count(F.lit(1)).alias("_pos_n"), F.min("_pos_row").alias("_pos_first")
     )
+    # Running totals over the counts: per group at most one row per partition
+    # (without groups, exactly one row per partition), so this window is small.
     before = Window.partitionBy(*by).orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_pos_offset", F.coalesce(F.sum("_pos_n").over(before), F.lit(0))).drop("_pos_n")
     if not by:
@@ -104,4 +106,5 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column] | None = None, name: st
     """
     order = list(order) if order is not None else worklist_order()
     best = df.orderBy(*order).limit(int(k))
+    # The numbering window sees only the k rows kept by the top-k.
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from taskgrid.functions.status import open_listed
 from taskgrid.operators import metrics
@@ -111,11 +110,10 @@ def export_reports(tasks: DataFrame, out_dir: str, as_of: dt.date, status=None,
     """
     spark = tasks.sparkSession
     rows = []
-    schema = T.StructType(TASK_SCHEMA.fields + [T.StructField("position", T.LongType(), True)])
     for name, df in report_frames(tasks, status, priority, department).items():
-        path = export_report(df.select(*TASK_COLUMNS, "position"), out_dir, name, as_of)
-        back = read_report(spark, path, schema)
-        metrics.column_widths(back.drop("position")).write.mode("overwrite").parquet(f"{path}_widths")
+        path = export_report(df, out_dir, name, as_of)
+        back = read_report(spark, path, TASK_SCHEMA)
+        metrics.column_widths(back).write.mode("overwrite").parquet(f"{path}_widths")
         rows.append((name, report_stem(name, as_of), back.count()))
     return spark.createDataFrame(rows, "report string, file_stem string, rows long")
 

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from taskgrid.vocab import TASK_COLUMNS
+
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
@@ -36,14 +38,16 @@ def report_stem(name: str, as_of: dt.date) -> str:
 
 
 def export_report(report: DataFrame, out_dir: str, name: str, as_of: dt.date, order_by: str | None = "position",
-                  fmt: str = "csv") -> str:
+                  fmt: str = "csv", columns=TASK_COLUMNS) -> str:
     """Write a report as a headed file set named by report and day; returns its path.
 
-    Rows are written in ``order_by`` order: Spark range-partitions and sorts,
-    so part files concatenated in name order give the report order.
+    The files hold ``columns`` (the 13 task columns by default) with rows in
+    ``order_by`` order: Spark range-partitions and sorts, so part files read
+    in name order give the report order.
     """
     path = f"{out_dir.rstrip('/')}/{report_stem(name, as_of)}"
     df = report.orderBy(order_by) if order_by else report
+    df = df.select(*columns)
     writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)

@@ -40,11 +40,9 @@ def test_csv_export_round_trip_keeps_nulls_blanks_and_padding(spark):
     out = tempfile.mkdtemp(prefix="export-")
     path = export_report(df, out, "office_tasks", AS_OF)
     assert os.path.basename(path) == "office_tasks_2024-01-15"
-    schema = TASK_SCHEMA.fields + [df.schema["position"]]
-    from pyspark.sql.types import StructType
-
-    back = read_report(spark, path, StructType(schema))
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    back = read_report(spark, path, TASK_SCHEMA)
+    assert back.columns == df.drop("position").columns
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.drop("position").collect()))
 
 
 def test_write_task_snapshot_creates_only_when_absent(spark, sf0001):
