@@ -207,6 +207,36 @@ def update_tasks(tasks: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+class DuplicatePatchError(ValueError):
+    """A patch table names the same task more than once."""
+
+
+def apply_patches(tasks: DataFrame, patches: DataFrame, now) -> DataFrame:
+    """Overwrite, per id, the editable columns a patch table supplies, and stamp updated_at.
+
+    Only the editable columns present in ``patches`` change; a null in them
+    clears the value; no trimming or checks. Unknown ids do nothing. Patch
+    ids must be unique (a repeated id would make the result depend on which
+    patch wins), which is checked with one aggregation first.
+    """
+    supplied = [c for c in EDITABLE_FIELDS if c in patches.columns]
+    repeated = patches.groupBy("id").count().where(F.col("count") > 1).limit(1).collect()
+    if repeated:
+        raise DuplicatePatchError(f"patch table names task {repeated[0]['id']} more than once")
+    p = patches.select("id", *[F.col(c).alias(f"_p_{c}") for c in supplied], F.lit(True).alias("_hit"))
+    joined = tasks.join(p, "id", "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    stamp = F.lit(now).cast("timestamp")
+    return joined.select(
+        *[
+            F.when(hit, F.col(f"_p_{c}")).otherwise(F.col(c)).alias(c) if c in supplied
+            else F.when(hit, stamp).otherwise(F.col(c)).alias(c) if c == "updated_at"
+            else F.col(c)
+            for c in TASK_COLUMNS
+        ]
+    )
+
+
 def complete_tasks(tasks: DataFrame, completions: DataFrame) -> DataFrame:
     """Named tasks become Completed (whatever the old status), stamped with the latest click."""
     latest = completions.groupBy("id").agg(F.max("changed_at").alias("_done_at"))

@@ -24,6 +24,14 @@ def read_task_records(spark: SparkSession, path: str, fmt: str = "json") -> Data
     return spark.read.schema(RECORD_SCHEMA).format(fmt).load(path)
 
 
+def parse_task_records(df: DataFrame, column: str) -> DataFrame:
+    """Export records held as JSON text in ``column`` (for example from a message
+    stream), parsed with the declared all-text schema; unparsable text gives a
+    row of nulls, which then fails the title check."""
+    parsed = F.from_json(F.col(column), RECORD_SCHEMA, {"mode": "PERMISSIVE"})
+    return df.select(parsed.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in TASK_COLUMNS])
+
+
 def parse_date(c: str) -> Column:
     """The date, or null when the text is not a real YYYY-MM-DD date."""
     text = F.col(c)

@@ -89,3 +89,30 @@ def test_insert_ids_continue_the_sequence(spark, sf001):
     ids = jobs.insert_tasks(spark, sf001).orderBy("submission_id").collect()
     top = read_table(spark, sf001, "tasks").agg(F.max("id")).first()[0]
     assert [r["id"] for r in ids] == list(range(top + 1, top + 1 + len(ids)))
+
+
+def test_patches_overwrite_only_supplied_columns(spark):
+    import pytest
+    from edge_rows import NOW, edge_tasks
+
+    from taskgrid.operators.changes import DuplicatePatchError, apply_patches
+
+    tasks = edge_tasks(spark)
+    # Invented patches: one sets a status, one clears an assignee, one names an unknown task.
+    patches = spark.createDataFrame([(1, "Completed", "Ana"), (4, "Pending", None), (99, "Pending", "x")],
+                                    "id long, status string, assigned_to string")
+    out = {r["id"]: r for r in apply_patches(tasks, patches, NOW).collect()}
+    assert len(out) == 12
+    assert out[1]["status"] == "Completed" and out[1]["title"] == "Pay invoice" and out[1]["updated_at"] == NOW
+    assert out[4]["assigned_to"] is None and out[4]["priority"] == "Low"
+    assert out[2]["updated_at"] != NOW
+    with pytest.raises(DuplicatePatchError):
+        apply_patches(tasks, patches.unionByName(patches.limit(1)), NOW)
+
+
+def test_records_in_a_json_text_column(spark, sf001):
+    raw = read_table(spark, sf001, "task_records")
+    as_text = raw.select(F.to_json(F.struct(*raw.columns)).alias("payload"))
+    parsed = records.parse_task_records(as_text, "payload")
+    assert sorted(map(tuple, records.ingest_records(parsed).collect())) == sorted(
+        map(tuple, records.ingest_records(raw).collect()))
