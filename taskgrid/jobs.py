@@ -509,3 +509,8 @@ def department_cycle_time(spark, tables_dir):
 def assignee_history(spark, tables_dir):
     """Per day of the click log and assignee: open, completed and overdue tasks at day end."""
     return history.assignee_history(_tasks(spark, tables_dir), _changes(spark, tables_dir))
+
+
+def priority_escalations(spark, tables_dir):
+    """Edits in the click log that raised a task's priority, with their day."""
+    return history.priority_escalations(_tasks(spark, tables_dir), _changes(spark, tables_dir))

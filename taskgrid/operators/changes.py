@@ -9,7 +9,7 @@ an insert, absent for the others) does nothing.
 Whether a task exists just before a change depends only on the latest earlier
 insert or delete of that task (an insert always leaves it present, a delete
 always absent), or on the starting table when there is none. That as-of value
-is found with a blocked scan: the log is cut into (id, seq block) groups,
+is found with a blocked scan (``last_before``): the log is cut into (id, seq block) groups,
 each block reports its last insert/delete, a small per-id scan over blocks
 carries the state across blocks, and a window inside each block finishes the
 job. A task with a third of all changes is thus spread over many blocks and
@@ -49,6 +49,39 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def last_before(events: DataFrame, value: Column, block: int = DEFAULT_BLOCK, key: str = "id",
+                defaults: DataFrame | None = None) -> DataFrame:
+    """``events`` with ``_before``: the last non-null ``value`` of the same key at a strictly smaller seq.
+
+    A blocked scan: events are cut into (key, seq block) groups; each block
+    reports its last value, a small per-key scan over blocks carries values
+    across blocks, and a window inside each block finishes the job, so no task
+    holds all events of a hot key. ``defaults`` (one row per key) is joined to
+    the per-block table, never to the events themselves.
+    """
+    ev = events.withColumn("_blk", F.floor(F.col("seq") / F.lit(block)).cast("long")).withColumn("_val", value)
+    block_last = ev.where(F.col("_val").isNotNull()).groupBy(key, "_blk").agg(
+        F.max_by("_val", F.col("seq")).alias("_state")
+    )
+    pairs = ev.select(key, "_blk").distinct()
+    state_type = block_last.schema["_state"].dataType
+    marks = pairs.select(key, "_blk", F.lit(0).alias("_kind"), F.lit(None).cast(state_type).alias("_state"))
+    marks = marks.unionByName(block_last.select(key, "_blk", F.lit(1).alias("_kind"), "_state"))
+    earlier = Window.partitionBy(key).orderBy("_blk", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        marks.withColumn("_carry", F.last("_state", ignorenulls=True).over(earlier))
+        .where(F.col("_kind") == 0)
+        .select(key, "_blk", "_carry")
+    )
+    if defaults is not None:
+        carry = carry.join(defaults, key, "left")
+    before = Window.partitionBy(key, "_blk").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    scanned = ev.join(carry, [key, "_blk"]).withColumn(
+        "_before", F.coalesce(F.last("_val", ignorenulls=True).over(before), F.col("_carry"))
+    )
+    return scanned.drop("_blk", "_val", "_carry")
+
+
 def with_effect(tasks: DataFrame, changes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """The changes with ``setter_before``, ``exists_before`` and ``effective``.
 
@@ -59,10 +92,8 @@ def with_effect(tasks: DataFrame, changes: DataFrame, block: int = DEFAULT_BLOCK
     (equal seq) may be present: the scan looks only at strictly smaller seq
     values, so copies get the same flags as the original.
     """
-    ev = changes.withColumn("_blk", F.floor(F.col("seq") / F.lit(block)).cast("long"))
-    is_setter = F.col("op").isin(OP_INSERT, OP_DELETE)
     setter = F.when(
-        is_setter,
+        F.col("op").isin(OP_INSERT, OP_DELETE),
         F.struct(
             (F.col("op") == F.lit(OP_INSERT)).alias("present"),
             F.col("seq").alias("seq"),
@@ -70,24 +101,8 @@ def with_effect(tasks: DataFrame, changes: DataFrame, block: int = DEFAULT_BLOCK
             F.col("department").alias("department"),
         ),
     )
-    # Last insert/delete inside each (id, block).
-    block_state = ev.where(is_setter).groupBy("id", "_blk").agg(F.max_by(setter, F.col("seq")).alias("_state"))
-    pairs = ev.select("id", "_blk").distinct()
-    # State carried into each block from the blocks before it (per id, one row per block).
-    marks = pairs.select("id", "_blk", F.lit(0).alias("_kind"), F.lit(None).cast(block_state.schema["_state"].dataType).alias("_state"))
-    marks = marks.unionByName(block_state.select("id", "_blk", F.lit(1).alias("_kind"), "_state"))
-    earlier = Window.partitionBy("id").orderBy("_blk", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        marks.withColumn("_carry", F.last("_state", ignorenulls=True).over(earlier))
-        .where(F.col("_kind") == 0)
-        .select("id", "_blk", "_carry")
-    )
     initial = tasks.select("id").distinct().withColumn("_initial", F.lit(True))
-    carry = carry.join(initial, "id", "left")
-    before = Window.partitionBy("id", "_blk").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    scanned = ev.join(carry, ["id", "_blk"]).withColumn(
-        "setter_before", F.coalesce(F.last(setter, ignorenulls=True).over(before), F.col("_carry"))
-    )
+    scanned = last_before(changes, setter, block, defaults=initial).withColumnRenamed("_before", "setter_before")
     exists = F.coalesce(F.col("setter_before.present"), F.col("_initial"), F.lit(False))
     effective = (
         F.when(F.col("op") == OP_INSERT, ~F.col("exists_before"))
@@ -97,7 +112,7 @@ def with_effect(tasks: DataFrame, changes: DataFrame, block: int = DEFAULT_BLOCK
     return (
         scanned.withColumn("exists_before", exists)
         .withColumn("effective", F.coalesce(effective, F.lit(False)))
-        .drop("_blk", "_carry", "_initial")
+        .drop("_initial")
     )
 
 

@@ -15,9 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taskgrid.functions.scoring import priority_rank
 from taskgrid.operators.changes import (
     DEFAULT_BLOCK,
     change_summary,
+    last_before,
     resolve_state,
     utc_date,
     with_effect,
@@ -214,3 +216,33 @@ def assignee_history(tasks: DataFrame, changes: DataFrame, first_day=None, last_
         total(F.col("cls") == "done").alias("completed"),
         total(is_open & (F.col("due_date") < F.col("day"))).alias("overdue"),
     )
+
+
+def priority_escalations(tasks: DataFrame, changes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Effective edits that raised a task's priority (a smaller worklist rank), with their day.
+
+    The priority before an edit is that of the latest earlier effective
+    insert or edit of the task, or the starting table's when there is none;
+    it is found with the same blocked as-of scan as the replay. Off-list and
+    null priorities rank last, so setting any listed priority on them counts.
+    """
+    edits = (
+        with_effect(tasks, changes, block)
+        .where(F.col("effective") & F.col("op").isin("insert", "update"))
+        .select("seq", "id", "op", "changed_at", "priority", "assigned_to")
+        .distinct()
+    )
+    initial = tasks.select("id", F.struct(F.col("priority").alias("priority")).alias("_initial"))
+    scanned = last_before(edits, F.struct(F.col("priority").alias("priority")), block, defaults=initial)
+    before = F.when(F.col("_before").isNotNull(), F.col("_before.priority")).otherwise(F.col("_initial.priority"))
+    out = scanned.select(
+        utc_date("changed_at").alias("day"),
+        "seq",
+        "id",
+        before.alias("from_priority"),
+        F.col("priority").alias("to_priority"),
+        "assigned_to",
+        "op",
+    )
+    raised = (F.col("op") == "update") & (priority_rank(F.col("to_priority")) < priority_rank(F.col("from_priority")))
+    return out.where(raised).drop("op")

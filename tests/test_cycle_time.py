@@ -52,3 +52,12 @@ def test_cycle_quantiles_are_members_near_their_rank(spark, sf001):
             assert v in known
             ranks = [i + 1 for i, x in enumerate(known) if x == v]
             assert min(abs(r - q * len(known)) for r in ranks) <= max(1, 0.01 * len(known)) + 1
+
+
+def test_priority_escalations_do_not_depend_on_block_size(spark, sf001):
+    from taskgrid.plans.history import priority_escalations
+
+    tasks, log = read_table(spark, sf001, "tasks"), read_table(spark, sf001, "task_changes")
+    big = sorted(map(tuple, priority_escalations(tasks, log).collect()))
+    small = sorted(map(tuple, priority_escalations(tasks, log, block=16).collect()))
+    assert big == small and len(big) > 0
