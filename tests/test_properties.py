@@ -116,3 +116,25 @@ def test_records_in_a_json_text_column(spark, sf001):
     parsed = records.parse_task_records(as_text, "payload")
     assert sorted(map(tuple, records.ingest_records(parsed).collect())) == sorted(
         map(tuple, records.ingest_records(raw).collect()))
+
+
+def test_last_before_matches_a_brute_force_scan(spark):
+    from taskgrid.operators.changes import last_before
+
+    # Invented events: keys with many rows, values on some rows, repeated seq copies.
+    rng = random.Random(99)
+    rows = []
+    for seq in range(1, 600):
+        key = rng.choice([1, 1, 1, 2, 3, 4])
+        value = rng.choice([None, None, rng.randint(0, 9)])
+        rows.append((seq, key, value))
+        if rng.random() < 0.05:
+            rows.append((seq, key, value))
+    df = spark.createDataFrame(rows, "seq long, id long, v int")
+    want = {}
+    for seq, key, _ in rows:
+        earlier = [(s, v) for s, k, v in rows if k == key and s < seq and v is not None]
+        want[(seq, key)] = max(earlier)[1] if earlier else None
+    for block in (1, 3, 1 << 20):
+        got = {(r["seq"], r["id"]): r["_before"] for r in last_before(df, F.col("v"), block).collect()}
+        assert got == want
