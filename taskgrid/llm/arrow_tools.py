@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -128,8 +128,8 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
 
 
-def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def joined_bytes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one byte array, each followed by a line feed, and the start of each text in it."""
-    values = [t.encode("utf-8", "surrogatepass") if t is not None else b"" for t in texts.to_pylist()]
+    values = [t.encode("utf-8", "surrogatepass") if t is not None else b"" for t in texts]
     starts = np.cumsum([0] + [len(v) + 1 for v in values], dtype=np.int64)
     return np.frombuffer(b"\n".join(values) + b"\n", np.uint8) if values else np.zeros(0, np.uint8), starts

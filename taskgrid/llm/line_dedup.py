@@ -62,7 +62,7 @@ def prefix_ranks(lines: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 def _ranked(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     hashes = [RollingHash(b) for b in BASES]
     for part in text_slices(batches, "_text"):
-        data, texts = joined_bytes(part.column("_text"))
+        data, texts = joined_bytes(part.column("_text").to_pylist())
         stops = np.flatnonzero(data == 10)
         starts = np.concatenate([[0], stops[:-1] + 1])
         doc = np.searchsorted(texts, starts, side="right") - 1

@@ -11,9 +11,10 @@ Each task packs its own part of the table, so nothing is shuffled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from taskgrid.llm.arrow_tools import ragged, text_slices
+from taskgrid.llm.arrow_tools import joined_bytes, ragged, text_slices, word_bounds
 
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, sequence_tokens long, loss_tokens long"
 
@@ -35,48 +36,104 @@ class Limits:
     loss_tokens: int = 4096
 
 
+SIGNS = "!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
+PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+|[" + re.escape(SIGNS).encode() + rb"]+")
+# Byte-level vocabularies write printable bytes as themselves and the others, in order, as the letters from code point 256.
+HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(HIDDEN_BYTES)}
+
+
 class WordTokenizer:
-    """Token ids of texts for tokenizers that never join text across white space.
+    """Token ids of texts for tokenizers that ignore case and never join text across white space, or letters with signs.
 
-    Words repeat, so each one is encoded once and remembered. The memory is
-    emptied when it holds ``most`` words.
+    Parts of words repeat, so each one is encoded once and remembered. The
+    memory is emptied when it holds ``most`` parts.
     """
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 250_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.model = self.tokenizer.model
         self._forget()
 
     def _forget(self) -> None:
         self.places: dict[bytes, int] = {}
-        self.ids, self.sizes, self.used = np.zeros(1 << 20, np.uint32), np.zeros(1 << 16, np.int64), 0
-        self.starts = np.zeros(1 << 16, np.int64)
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        for word, e in zip(words, encoded):
-            ids, k = e.ids, len(self.places)
-            if self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
-            if k == len(self.sizes):
-                self.sizes, self.starts = (np.concatenate([x, np.zeros(k, np.int64)]) for x in (self.sizes, self.starts))
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.places[word], self.starts[k], self.sizes[k] = k, self.used, len(ids)
-            self.used += len(ids)
+        self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
+        self.starts, self.sizes = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
+
+    def _learn(self, parts: list[bytes]) -> None:
+        for i in range(0, len(parts), 4096):
+            encoded = [self._ids(p) for p in parts[i : i + 4096]]
+            sizes, first = np.array([len(e) for e in encoded]), len(self.places)
+            last, used = first + len(encoded), self.used + int(sizes.sum())
+            while used > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+            while last > len(self.sizes):
+                self.sizes, self.starts = (np.concatenate([x, np.zeros_like(x)]) for x in (self.sizes, self.starts))
+            self.ids[self.used : used] = [x for e in encoded for x in e]
+            self.sizes[first:last], self.starts[first:last] = sizes, self.used + np.cumsum(sizes) - sizes
+            self.places.update(zip(parts[i : i + 4096], range(first, last)))
+            self.used = used
+
+    def _ids(self, part: bytes) -> list[int]:
+        """Plain parts go straight to the merges, in the byte alphabet that the tokenizer writes them in."""
+        if not PLAIN.fullmatch(part):
+            return self.tokenizer.encode(part.decode("utf-8", "replace"), add_special_tokens=False).ids
+        text = part.decode() if part.isascii() else part.decode().lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [t.id for t in self.model.tokenize(text)]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         if len(self.places) > self.most:
             self._forget()
-        words = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        fresh = {w for ws in words for w in ws if w not in self.places}
-        if fresh:
-            self._learn(sorted(fresh))
-        out = []
-        for ws in words:
-            places = np.fromiter(map(self.places.__getitem__, ws), np.int64, len(ws))
-            out.append(self.ids[ragged(self.starts[places], self.sizes[places])])
-        return out
+        data, at = joined_bytes(texts)
+        data, begins, ends = word_parts(data)
+        sizes = ends - begins
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        found = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(data[ragged(begins, sizes)])]).dictionary_encode()
+        parts = found.dictionary.to_pylist()
+        self._learn([p for p in parts if p not in self.places])
+        places = np.fromiter(map(self.places.__getitem__, parts), np.int64, len(parts))[found.indices.to_numpy()]
+        ids, counts = self.ids[ragged(self.starts[places], self.sizes[places])], np.concatenate([[0], np.cumsum(self.sizes[places])])
+        return np.split(ids, counts[np.searchsorted(begins, at[1:-1])]) if len(texts) > 1 else [ids]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordTokenizer(path)
+
+
+def _kinds() -> np.ndarray:
+    """Kind of each byte: 0 white space, 1 letters, 2 signs, 3 what may belong with its neighbours."""
+    kinds = np.full(256, 3, np.int8)
+    kinds[[9, 10, 11, 12, 13, 32]] = 0
+    kinds[[*range(65, 91), *range(97, 123)]] = 1
+    kinds[[ord(c) for c in SIGNS]] = 2
+    return kinds
+
+
+KINDS = _kinds()
+
+
+def word_parts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(data, starts, ends) of runs of letters and of signs; plain words in lower case.
+
+    A word with digits, apostrophes, ``<`` or letters beyond Latin-1 stays one
+    part as written, since the tokenizer may treat these together.
+    """
+    kinds = KINDS[data]
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7))
+    kinds[accented] = kinds[accented + 1] = 1
+    begins, ends = word_bounds(data)
+    odd = np.concatenate([[0], np.cumsum(kinds == 3)])
+    whole = odd[ends] > odd[begins]
+    lower = data + 32 * ((data >= 65) & (data <= 90)).astype(np.uint8)
+    kept = ragged(begins[whole], (ends - begins)[whole])
+    lower[kept] = data[kept]
+    cuts = np.flatnonzero((kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)) + 1
+    cuts = cuts[~whole[np.searchsorted(begins, cuts, side="right") - 1]]
+    return lower, np.sort(np.concatenate([begins, cuts])), np.sort(np.concatenate([ends, cuts]))
 
 
 @dataclass
@@ -190,7 +247,7 @@ def pack(examples: DataFrame, tokenizer_path: str, limits: Limits = Limits(), te
 
 
 def _packed(batches: Iterator[pa.RecordBatch], path: str, limits: Limits, kept: int, end_id: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordTokenizer(path)
+    tokenizer = word_tokenizer(path)
     packer = Packer(limits, TaskContext.get().partitionId() << 33)
 
     def batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -1,7 +1,7 @@
 """Removal of repeated passages: a de Bruijn graph of word windows.
 
 Every window of 20 words is an edge of the graph. A document's edges are cut
-into short paths that share a minimiser, the smallest hash among the ten-word
+into short paths that share a minimiser, the smallest hash among the six-word
 sequences inside a window, so equal windows always travel with the same key.
 Edges met again become paths with the coordinates of their first copy. A join
 by document compacts the paths that continue each other into long spans. The
@@ -24,7 +24,7 @@ from taskgrid.llm.arrow_tools import RollingHash, joined_bytes, mixed, ragged, r
 from taskgrid.llm.spans import document_key, without_spans
 from taskgrid.llm.tables import saved
 
-WINDOW, INNER = 20, 10
+WINDOW, INNER = 20, 6
 EDGE_BYTES = 6
 LETTERS, WORDS, EDGES = (RollingHash(b) for b in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 PATHS = "minimiser long, doc long, twin int, start int, length int, edges binary, source_doc long, source_twin int, source_start int"
@@ -55,7 +55,7 @@ def _paths(batches: Iterator[pa.RecordBatch], window: int, inner: int) -> Iterat
         doc, twin = part.column("doc").to_numpy(), part.column("twin").to_numpy()
         order = np.lexsort((twin, doc))
         part, doc, twin = part.take(pa.array(order)), doc[order], twin[order]
-        data, texts = joined_bytes(part.column("_text"))
+        data, texts = joined_bytes(part.column("_text").to_pylist())
         begins, ends = word_bounds(data)
         if len(begins) < window:
             continue
@@ -123,7 +123,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_paths(docs: DataFrame, doc_id: str, text: str, window: int = WINDOW) -> DataFrame:
     """(doc, twin, start, length, source…): ``length`` windows from word ``start`` that also start earlier, at the source."""
     keyed = docs.select(*document_key(doc_id, text), F.col(text).alias("_text"))
-    paths = keyed.mapInArrow(partial(_paths, window=window, inner=window // 2), PATHS)
+    paths = keyed.mapInArrow(partial(_paths, window=window, inner=min(INNER, window)), PATHS)
     return paths.repartition("minimiser").sortWithinPartitions("minimiser", "doc", "twin", "start").mapInArrow(_repeated, SPANS)
 
 
