@@ -30,6 +30,8 @@ LETTERS, WORDS, EDGES = (RollingHash(b) for b in (0x9E3779B97F4A7C15, 0xC2B2AE3D
 PATHS = "minimiser long, doc long, twin int, start int, length int, edges binary, source_doc long, source_twin int, source_start int"
 SPANS = "doc long, twin int, start int, length int, source_doc long, source_twin int, source_start int"
 
+DIGESTS = "doc long, twin int, start int, length int, digest binary"
+
 
 def _columns(schema: str, *columns) -> pa.RecordBatch:
     names = [f.split()[0] for f in schema.split(", ")]
@@ -142,6 +144,30 @@ def compacted(paths: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for doc, twin, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc", "twin", "text", "places"))):
+            words = text.encode("utf-8", "surrogatepass").split()
+            rows += [(doc, twin, p["start"], p["length"], hashlib.blake2b(b" ".join(words[p["start"] : p["start"] + p["length"]]), digest_size=16).digest()) for p in places]
+        yield _columns(DIGESTS, *(zip(*rows) if rows else [[]] * 5))
+
+
+def verified(spans: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The spans whose words are those at their source.
+
+    Each stretch of a document is read once, however many spans name it as
+    their source.
+    """
+    here, source = ["doc", "twin", "start", "length"], ["source_doc", "source_twin", "source_start", "length"]
+    wanted = spans.select(*here).union(spans.select(*source)).distinct()
+    places = wanted.groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "length")).alias("places"))
+    texts = docs.where(F.col(text).isNotNull()).select(*document_key(doc_id, text), F.col(text).alias("text")).join(places, ["doc", "twin"])
+    digests = saved(texts.mapInArrow(_digests, DIGESTS).distinct(), "span-digests")
+    at_source = digests.select(*[F.col(a).alias(b) for a, b in zip(here, source)], F.col("digest").alias("source_digest"))
+    return spans.join(digests, here).join(at_source, source).where("digest = source_digest").select(*here)
+
+
 def split_words(text: str) -> tuple[list[str], str]:
     """Words between ASCII white space."""
     return [w.decode("utf-8", "surrogatepass") for w in text.encode("utf-8", "surrogatepass").split()], " "
@@ -158,5 +184,6 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     keeps the same text. Columns named n_words or n_removed are replaced.
     """
     rest = docs.select(*[c for c in docs.columns if c not in ("n_words", "n_removed")])
-    spans = compacted(saved(repeated_paths(docs, doc_id, text, window), "repeated-paths"), window)
+    paths = saved(repeated_paths(docs, doc_id, text, window), "repeated-paths")
+    spans = verified(saved(compacted(paths, window), "repeated-spans"), docs, doc_id, text)
     return without_spans(rest, spans, split_words, doc_id, text).withColumnRenamed("n_units", "n_words")
