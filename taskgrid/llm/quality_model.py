@@ -158,7 +158,7 @@ def fit(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str =
     one, take the limits of all languages together. Without trusted documents
     nothing is rejected.
     """
-    ids = trusted.select(F.col(doc_id).alias("_id")).distinct()
+    ids = trusted.select(F.col(doc_id).alias("_id")).distinct().hint("merge")  # ids grow with the corpus, so they are never sent to all tasks
     model = train(docs.select(doc_id, text).join(ids, F.col(doc_id) == F.col("_id"), "left_semi"), text)
     sizes = with_bits(docs.select(doc_id, F.col(text).alias("text"), F.col(lang).alias("lang")), model).where("text_size >= 100")
     scores = saved(sizes.select(F.col(doc_id).alias("_id"), "lang", (F.col("text_bits") / F.col("text_size")).alias("bits")), "text-scores")
