@@ -338,7 +338,7 @@ def add_tasks(spark, tables_dir, as_of=DEFAULT_AS_OF, next_id=None, now=DEFAULT_
     submissions.rejected(subs).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     new_rows = submissions.new_task_rows(subs, as_of, first, now)
     nxt = max(first, (max_value(new_rows, "id") or first - 1) + 1)
-    return snapshots.write_snapshot(tasks.unionByName(new_rows), f"{out_dir}/snapshot", next_id=nxt)
+    return snapshots.write_snapshot(tasks.unionByName(new_rows), snapshots.next_version_path(spark, out_dir), next_id=nxt)
 
 
 # --- edits and the click log ------------------------------------------------
@@ -372,7 +372,7 @@ def apply_task_changes(spark, tables_dir, out_dir=None):
     tasks, log = _tasks(spark, tables_dir), _changes(spark, tables_dir)
     out_dir = out_dir or work_dir(spark, "apply_task_changes")
     result = changes.apply_changes(tasks, log)
-    return snapshots.write_snapshot(result, f"{out_dir}/snapshot", max_seq=max_value(log, "seq"))
+    return snapshots.write_snapshot(result, snapshots.next_version_path(spark, out_dir), max_seq=max_value(log, "seq"))
 
 
 def change_log_audit(spark, tables_dir, out_dir=None):
@@ -390,9 +390,9 @@ def snapshot_at_time(spark, tables_dir, t=dt.datetime(2025, 3, 8, tzinfo=dt.time
     return changes.snapshot_at(_tasks(spark, tables_dir), _changes(spark, tables_dir), t)
 
 
-def dashboard_history(spark, tables_dir):
-    """Dashboard counters at the end of each day of the click log."""
-    return history.dashboard_history(_tasks(spark, tables_dir), _changes(spark, tables_dir))
+def dashboard_history(spark, tables_dir, first_day=dt.date(2025, 3, 1), last_day=dt.date(2025, 3, 16)):
+    """Dashboard counters at the end of each day from first_day to last_day."""
+    return history.dashboard_history(_tasks(spark, tables_dir), _changes(spark, tables_dir), first_day, last_day)
 
 
 # --- the JSON export ----------------------------------------------------------
@@ -421,8 +421,7 @@ def upsert_task_records(spark, tables_dir, out_dir=None):
     typed = records.ingest_records(read_table(spark, tables_dir, "task_records"))
     merged = repair.upsert(_tasks(spark, tables_dir), typed)
     out_dir = out_dir or work_dir(spark, "upsert_task_records")
-    merged.write.mode("overwrite").parquet(f"{out_dir}/v0000000001")
-    return spark.read.parquet(f"{out_dir}/v0000000001")
+    return snapshots.write_snapshot(merged, snapshots.next_version_path(spark, out_dir), extra=("source",))
 
 
 def write_task_snapshot(spark, tables_dir, target=None):
@@ -436,7 +435,7 @@ def write_task_snapshot(spark, tables_dir, target=None):
 def batch_worklists(spark, tables_dir, out_dir=None):
     """Every saved request's matches in worklist order; invalid requests are reported to a folder."""
     tasks = _tasks(spark, tables_dir)
-    reqs = worklists.prepare_requests(read_table(spark, tables_dir, "worklist_requests"))
+    reqs = read_table(spark, tables_dir, "worklist_requests")
     out_dir = out_dir or work_dir(spark, "batch_worklists")
     worklists.invalid_requests(reqs).write.mode("overwrite").parquet(f"{out_dir}/invalid_requests")
     return worklists.batch_worklists(tasks, reqs)
@@ -492,8 +491,9 @@ def predict_overdue_risk(spark, tables_dir, as_of=DEFAULT_AS_OF):
 # --- further reports ------------------------------------------------------------------
 
 def stale_tasks(spark, tables_dir, as_of=DEFAULT_AS_OF, days=14):
-    """Open tasks untouched for more than `days` days, in worklist order."""
-    return views.stale_tasks(_tasks(spark, tables_dir), as_of, days)
+    """Open tasks of the table after the click log that were untouched for more than `days` days, in worklist order."""
+    current = changes.apply_changes(_tasks(spark, tables_dir), _changes(spark, tables_dir))
+    return views.stale_tasks(current, as_of, days)
 
 
 def follow_up_backlog(spark, tables_dir, as_of=DEFAULT_AS_OF):

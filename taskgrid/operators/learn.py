@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from taskgrid.functions.scoring import as_date
 from taskgrid.functions.status import open_sql
-from taskgrid.operators.parallel import spread
-from taskgrid.vocab import DEPARTMENTS, OP_COMPLETE
+from taskgrid.operators.changes import utc_date
+from taskgrid.plans.history import daily_versions
+from taskgrid.vocab import DEPARTMENTS
 
 # Hashed vocabulary size: the model holds (departments x TEXT_FEATURES) weights, whatever the data size.
 TEXT_FEATURES = 1 << 16
@@ -62,7 +63,7 @@ class DepartmentModel:
 
 def fit_department_model(training: DataFrame) -> DepartmentModel:
     """Fit on rows with a valid department (title and description are the only inputs)."""
-    training = spread(training.select("title", "description", "department")).persist()
+    training = training.select("title", "description", "department").persist()
     try:
         indexer = StringIndexer(inputCol="department", outputCol="_label", stringOrderType="alphabetAsc").fit(training)
         model = department_pipeline().fit(indexer.transform(_department_text(training)))
@@ -81,7 +82,8 @@ def suggest_department(tasks: DataFrame) -> DataFrame:
 # --- overdue risk -----------------------------------------------------------------
 
 CATEGORICAL = ("priority", "department")
-NUMERIC = ("lead_days", "has_follow_up", "text_length", "edits", "assignee_open")
+NUMERIC = ("lead_days", "has_follow_up", "text_length", "started")
+RISK_FIELDS = ("priority", "department", "start_date", "due_date", "follow_up_date", "description", "status")
 
 
 def _category(c: str):
@@ -91,27 +93,23 @@ def _category(c: str):
 
 
 def risk_features(tasks: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per task: features known while it is open, and the outcome when known.
+    """Open tasks on the eve of their due day, with what was known then and, once known, the outcome.
 
-    Outcome 1: finished after its due day, or still open past it; 0: finished
-    on time; null: open and not yet due (the rows to score). Finish time is
-    the latest complete click in the log, else updated_at of a Completed task.
+    Every state comes from the replayed click log. A task that was open at the
+    end of the day before its due day is one training row: its label is 1 if it
+    was still open, with the same due date, when the due day ended. Rows to
+    score are the tasks open on ``as_of`` that are due then or later.
     """
-    day = as_date(as_of)
-    edits = changes.groupBy("id").agg(
-        F.count(F.lit(1)).alias("edits"),
-        F.max(F.when(F.col("op") == OP_COMPLETE, F.col("changed_at"))).alias("_done_at"),
-    )
-    load = tasks.where(open_sql()).groupBy("assigned_to").agg(F.count(F.lit(1)).alias("assignee_open"))
-    t = tasks.where(F.col("due_date").isNotNull()).join(edits, "id", "left").join(load, "assigned_to", "left")
-    done_at = F.coalesce(F.col("_done_at"), F.when(F.col("status") == "Completed", F.col("updated_at")))
-    due_end = F.to_timestamp(F.date_add("due_date", 1))
-    finished = F.col("status") == "Completed"
-    outcome = (
-        F.when(finished & done_at.isNotNull(), (done_at >= due_end).cast("double"))
-        .when(open_sql() & (F.col("due_date") < day), F.lit(1.0))
-    )
-    return t.select(
+    last = as_date(as_of)
+    start = changes.agg(F.min(utc_date("changed_at")).alias("day")).first()["day"] or as_of
+    versions = daily_versions(tasks, changes, min(start, as_of), as_of, fields=RISK_FIELDS).where(open_sql() & F.col("due_date").isNotNull())
+    on = lambda day: day.between(F.col("day_from"), F.col("day_to"))
+    still_open = versions.where(on(F.col("due_date"))).select("id", "due_date", F.lit(1.0).alias("_late"))
+    past = versions.where(on(F.date_sub("due_date", 1)) & (F.col("due_date") < last)).join(still_open, ["id", "due_date"], "left")
+    known = past.withColumn("label", F.coalesce("_late", F.lit(0.0))).withColumn("to_score", F.lit(False))
+    ahead = versions.where(on(last) & (F.col("due_date") >= last))
+    rows = known.drop("_late").unionByName(ahead.withColumn("label", F.lit(None).cast("double")).withColumn("to_score", F.lit(True)))
+    return rows.select(
         "id",
         "due_date",
         _category("priority").alias("priority"),
@@ -119,10 +117,9 @@ def risk_features(tasks: DataFrame, changes: DataFrame, as_of: dt.date) -> DataF
         F.coalesce(F.datediff("due_date", "start_date"), F.lit(0)).cast("double").alias("lead_days"),
         F.col("follow_up_date").isNotNull().cast("double").alias("has_follow_up"),
         F.coalesce(F.length("description"), F.lit(0)).cast("double").alias("text_length"),
-        F.coalesce("edits", F.lit(0)).cast("double").alias("edits"),
-        F.coalesce("assignee_open", F.lit(0)).cast("double").alias("assignee_open"),
-        outcome.alias("label"),
-        (open_sql() & (F.col("due_date") >= day)).alias("to_score"),
+        (F.col("status") != "Not Started").cast("double").alias("started"),
+        "label",
+        "to_score",
     )
 
 
@@ -136,7 +133,7 @@ def risk_pipeline() -> Pipeline:
 
 def fit_risk_model(features: DataFrame) -> PipelineModel:
     """Fit on rows with a known outcome; the training rows are cached for the iterations."""
-    training = spread(features.where(F.col("label").isNotNull())).persist()
+    training = features.where(F.col("label").isNotNull()).persist()
     try:
         return risk_pipeline().fit(training)
     finally:

@@ -130,13 +130,16 @@ def completion_cycles(tasks: DataFrame, changes: DataFrame, block: int = DEFAULT
     (task, life) by a partial aggregation, so a hot task costs one row per
     life.
     """
-    done = with_effect(tasks, changes, block).where(F.col("effective") & (F.col("op") == "complete"))
+    effects = with_effect(tasks, changes, block).where("effective").select("id", "seq", "op", "changed_at", "department")
+    # An insert that found its task present started nothing, so only effective ones are looked up.
+    start = F.when(F.col("op") == "insert", F.struct("seq", F.col("changed_at").alias("at"), "department"))
+    done = last_before(effects, start, block).where(F.col("op") == "complete")
     logged = (
-        done.where(F.col("setter_before").isNotNull())
-        .groupBy("id", F.col("setter_before.seq").alias("_start_seq"))
+        done.where(F.col("_before").isNotNull())
+        .groupBy("id", F.col("_before.seq").alias("_start_seq"))
         .agg(
             F.min_by("changed_at", "seq").alias("completed_at"),
-            F.any_value("setter_before").alias("_start"),
+            F.any_value("_before").alias("_start"),
         )
         .select(
             "id",
@@ -146,7 +149,7 @@ def completion_cycles(tasks: DataFrame, changes: DataFrame, block: int = DEFAULT
         )
     )
     first_done = (
-        done.where(F.col("setter_before").isNull())
+        done.where(F.col("_before").isNull())
         .groupBy("id")
         .agg(F.min_by("changed_at", "seq").alias("completed_at"))
     )

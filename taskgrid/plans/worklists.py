@@ -1,32 +1,25 @@
 """Running many saved Task List requests against the task table in one pass.
 
-Each saved request is a filter spec with its own day. The distinct search
-patterns of all requests are few, so each is compiled once as a literal and
-evaluated once per task (an array of match flags); the requests themselves are
-broadcast (their number is checked) and joined to the tasks with the
-request's predicate. Positions are numbered per request with the distributed
-numbering, so a request that matches the whole table is not numbered by one
-task.
+Each saved request is a filter spec with its own day. Tasks and requests are
+joined on one of the values that a request fixes (assignee, department, status
+or priority), so a request meets only the tasks that can match it. Its other
+filters are then checked, the search pattern last. One plan serves any number
+of requests and patterns; Spark broadcasts the requests when they are small.
+Positions are numbered per request with the distributed numbering, so a request
+that matches the whole table is not numbered by one task.
 """
 
 from __future__ import annotations
 
-import dataclasses
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from taskgrid.functions.status import is_completed, not_completed, open_sql
-from taskgrid.operators.filters import SEARCHED_COLUMNS, pattern_valid
+from taskgrid.operators.filters import SEARCHED_COLUMNS
 from taskgrid.operators.ordering import with_position, worklist_order
-from taskgrid.operators.parallel import spread
 
-# Requests broadcast to every task partition at once; more are run in chunks.
-MAX_BROADCAST_REQUESTS = 50_000
-# Distinct patterns evaluated as precompiled literals; more use per-pair matching.
-MAX_LITERAL_PATTERNS = 512
+# Values a request can fix, the most telling first: the first one set is the join key.
+FIXED = ("assigned_to", "department", "status", "priority")
 
 
 def _choice(c: str) -> Column:
@@ -54,145 +47,58 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-@dataclasses.dataclass
-class PreparedRequests:
-    """Saved requests ready to join: normalised filters, pattern slot and validity.
-
-    ``patterns`` lists the distinct search patterns when there are few enough
-    to compile each once as a literal (else None); ``total`` is the number of
-    requests.
-    """
-
-    requests: DataFrame
-    patterns: list[str] | None
-    total: int
-
-
-def prepare_requests(requests: DataFrame) -> PreparedRequests:
-    """Normalise the requests and look up their distinct patterns in one small job.
-
-    One grouped count per search pattern gives both the distinct patterns and
-    the number of requests; only with more than MAX_LITERAL_PATTERNS
-    patterns are the requests counted separately and validity checked with a
-    vectorised function over the distinct patterns.
-    """
-    spark = requests.sparkSession
-    reqs = normalized_requests(requests)
-    groups = reqs.groupBy("r_search").agg(F.count(F.lit(1)).alias("n")).limit(MAX_LITERAL_PATTERNS + 2).collect()
-    patterns = sorted(g["r_search"] for g in groups if g["r_search"] is not None)
-    if len(patterns) <= MAX_LITERAL_PATTERNS:
-        total = sum(g["n"] for g in groups)
-        rows = [(p, i, pattern_valid(p)) for i, p in enumerate(patterns)]
-        # One row per distinct pattern, at most MAX_LITERAL_PATTERNS.
-        table = F.broadcast(spark.createDataFrame(rows, "r_search string, r_idx int, r_valid boolean"))
-        out = reqs.join(table, "r_search", "left").withColumn("r_valid", F.coalesce("r_valid", F.lit(True)))
-        return PreparedRequests(out, patterns, total)
-    distinct = reqs.select("r_search").where(F.col("r_search").isNotNull()).distinct()
-    checked = distinct.withColumn("r_valid", _valid_udf(F.col("r_search")))
-    out = reqs.join(checked, "r_search", "left").withColumn("r_idx", F.lit(None).cast("int"))
-    out = out.withColumn("r_valid", F.coalesce("r_valid", F.lit(True)))
-    return PreparedRequests(out, None, requests.count())
-
-
-def _prepared(requests) -> PreparedRequests:
-    return requests if isinstance(requests, PreparedRequests) else prepare_requests(requests)
-
-
-def request_validity(requests) -> DataFrame:
-    """(request_id, valid): false when the search is a non-empty invalid pattern."""
-    return _prepared(requests).requests.select("request_id", F.col("r_valid").alias("valid"))
-
-
-def _match_condition(literal: bool) -> Column:
-    """Whether the task matches the request's search."""
-    if literal:
-        return F.col("r_search").isNull() | F.coalesce(F.element_at(F.col("_m"), F.col("r_idx") + 1), F.lit(False))
-    hits = F.lit(False)
-    for c in SEARCHED_COLUMNS:
-        hits = hits | F.coalesce(F.lower(F.col(c)).rlike(F.concat(F.lit("(?d)"), F.col("r_search"))), F.lit(False))
-    return F.col("r_search").isNull() | F.when(F.col("r_valid"), hits).otherwise(F.lit(False))
+def prepare_requests(requests: DataFrame) -> DataFrame:
+    """The normalised requests with ``r_valid``: whether the engine that runs the search accepts its pattern."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.concat(F.lit("(?d)"), F.col("r_search")))
+    return normalized_requests(requests).withColumn("r_valid", F.col("r_search").isNull() | compiled.isNotNull())
+
 
+def _key(prefix: str, c: str) -> Column:
+    return F.when(F.col(prefix + c).isNotNull(), F.concat(F.lit(c + "="), F.col(prefix + c)))
 
-def _predicate(literal: bool) -> Column:
-    day = F.col("as_of")
-    due = F.col("due_date")
-    cond = F.col("r_valid")
-    for c in ("status", "priority", "department", "assigned_to"):
+
+def _predicate() -> Column:
+    """Whether a task meets every filter of a valid request."""
+    day, due, low = F.col("as_of"), F.col("due_date"), F.lit(False)
+    cond = F.lit(True)
+    for c in FIXED:
         cond = cond & (F.col(f"r_{c}").isNull() | (F.col(c) == F.col(f"r_{c}")))
     cond = cond & (~F.col("r_due_today") | (due == day))
     cond = cond & (~F.col("r_overdue") | ((due < day) & open_sql()))
     cond = cond & (~F.col("r_due_this_week") | (due.between(day, F.date_add(day, 7)) & open_sql()))
-    cond = cond & _match_condition(literal)
-    return F.coalesce(cond, F.lit(False))
+    for c in SEARCHED_COLUMNS:
+        low = low | F.coalesce(F.rlike(F.col(f"_low_{c}"), F.concat(F.lit("(?d)"), F.col("r_search"))), F.lit(False))
+    # The pattern runs only on what the other filters leave.
+    return F.when(F.coalesce(cond, F.lit(False)), F.col("r_search").isNull() | low).otherwise(F.lit(False))
 
 
-def request_matches(tasks: DataFrame, requests) -> DataFrame:
+def request_matches(tasks: DataFrame, prepared: DataFrame) -> DataFrame:
     """One row per (request, matching task) with the task columns the lists need."""
-    prepared = _prepared(requests)
-    reqs, patterns, total = prepared.requests, prepared.patterns, prepared.total
-    literal = patterns is not None
-    needed = ["id", "title", "description", "assigned_to", "priority", "department", "status", "due_date"]
-    t = spread(tasks.select(*needed))
-    if literal:
-        # Each text is lower-cased once per row, then every pattern runs on it.
-        lowered = t.select(*needed, *[F.lower(F.col(c)).alias(f"_low_{c}") for c in SEARCHED_COLUMNS])
-        flags = []
-        for p in patterns:
-            hit = F.lit(False)
-            if pattern_valid(p):
-                for c in SEARCHED_COLUMNS:
-                    hit = hit | F.coalesce(F.col(f"_low_{c}").rlike("(?d)" + p), F.lit(False))
-            flags.append(hit)
-        t = lowered.select(*needed, (F.array(*flags) if flags else F.array().cast("array<boolean>")).alias("_m"))
-    chunks = max(1, math.ceil(total / MAX_BROADCAST_REQUESTS))
-    if chunks > 1:
-        reqs = with_position(reqs, [F.col("request_id").asc()], name="_rn").withColumn(
-            "_chunk", F.floor((F.col("_rn") - 1) / MAX_BROADCAST_REQUESTS)
-        )
-    out = None
-    for k in range(chunks):
-        part = reqs if chunks == 1 else reqs.where(F.col("_chunk") == k).drop("_rn", "_chunk")
-        # At most MAX_BROADCAST_REQUESTS requests per broadcast (counted above).
-        pairs = t.join(F.broadcast(part), _predicate(literal), "inner")
-        out = pairs if out is None else out.unionByName(pairs)
-    return out.select("request_id", *[c for c in needed if c not in ("title", "description")])
-
-
-def _valid_udf(col: Column) -> Column:
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf(T.BooleanType())
-    def valid(patterns):
-        return patterns.map(pattern_valid)
-
-    return valid(col)
-
-
-def batch_worklists(tasks: DataFrame, requests) -> DataFrame:
+    kept = ["id", "assigned_to", "priority", "department", "status", "due_date"]
+    keys = F.array_compact(F.array(F.lit("any"), *[_key("", c) for c in FIXED]))
+    lowered = tasks.select(*kept, *[F.lower(F.col(c)).alias(f"_low_{c}") for c in SEARCHED_COLUMNS], F.explode(keys).alias("_key"))
+    asked = prepared.where("r_valid").withColumn("_key", F.coalesce(*[_key("r_", c) for c in FIXED], F.lit("any")))
+    return lowered.join(asked, "_key").where(_predicate()).select("request_id", *kept)
+
+
+def batch_worklists(tasks: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, position, id): every request's matches numbered in worklist order."""
-    pairs = request_matches(tasks, requests).select("request_id", "id", "priority", "due_date")
+    pairs = request_matches(tasks, prepare_requests(requests)).select("request_id", "id", "priority", "due_date")
     numbered = with_position(pairs, worklist_order(), by=["request_id"])
     return numbered.select("request_id", "position", "id")
 
 
-def worklist_request_counts(tasks: DataFrame, requests) -> DataFrame:
+def worklist_request_counts(tasks: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request: valid flag and Active / Completed tab counts (null when invalid)."""
-    requests = _prepared(requests)
-    pairs = request_matches(tasks, requests)
-    counts = pairs.groupBy("request_id").agg(
+    prepared = prepare_requests(requests)
+    counts = request_matches(tasks, prepared).groupBy("request_id").agg(
         F.count_if(not_completed()).alias("_active"), F.count_if(is_completed()).alias("_done")
     )
-    validity = request_validity(requests)
-    joined = validity.join(counts, "request_id", "left")
-    valid = F.col("valid")
-    return joined.select(
-        "request_id",
-        valid.alias("valid"),
-        F.when(valid, F.coalesce("_active", F.lit(0))).cast("long").alias("active_tasks"),
-        F.when(valid, F.coalesce("_done", F.lit(0))).cast("long").alias("completed_tasks"),
-    )
+    joined = prepared.select("request_id", F.col("r_valid").alias("valid")).join(counts, "request_id", "left")
+    count = lambda c: F.when(F.col("valid"), F.coalesce(c, F.lit(0))).cast("long")
+    return joined.select("request_id", "valid", count("_active").alias("active_tasks"), count("_done").alias("completed_tasks"))
 
 
-def invalid_requests(requests) -> DataFrame:
+def invalid_requests(requests: DataFrame) -> DataFrame:
     """Requests whose search is not a valid pattern, for reporting."""
-    return _prepared(requests).requests.where(~F.col("r_valid")).select("request_id", "as_of", "r_search")
+    return prepare_requests(requests).where(~F.col("r_valid")).select("request_id", "as_of", "r_search")

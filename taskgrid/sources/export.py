@@ -1,7 +1,8 @@
 """Report export as headed CSV file sets, and reading them back.
 
 The options keep every value intact on a round trip: null is written as
-``\\N`` and stays distinct from '' and padding, all fields are quoted so
+``\\N`` and stays distinct from '' and padding (a text that reads ``\\N`` gets one
+more backslash, which reading removes), all fields are quoted so
 separators, quotes and line breaks inside text survive, leading and trailing
 whitespace is kept, and timestamps carry microseconds and a UTC offset.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taskgrid.vocab import TASK_COLUMNS
@@ -37,6 +39,11 @@ def report_stem(name: str, as_of: dt.date) -> str:
     return f"{name}_{as_of.isoformat()}"
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    return df.select(*[change(F.col(f.name)).alias(f.name) if f.dataType == T.StringType() else f.name for f in df.schema])
+
+
 def export_report(report: DataFrame, out_dir: str, name: str, as_of: dt.date, order_by: str | None = "position",
                   fmt: str = "csv", columns=TASK_COLUMNS) -> str:
     """Write a report as a headed file set named by report and day; returns its path.
@@ -48,16 +55,17 @@ def export_report(report: DataFrame, out_dir: str, name: str, as_of: dt.date, or
     path = f"{out_dir.rstrip('/')}/{report_stem(name, as_of)}"
     df = report.orderBy(order_by) if order_by else report
     df = df.select(*columns)
-    writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        marked = lambda c: F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c)
+        _texts(df, marked).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     else:
-        writer.format(fmt).save(path)
+        df.write.mode("overwrite").format(fmt).save(path)
     return path
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
     """Read an exported report back with its declared schema."""
     if fmt == "csv":
-        return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+        plain = lambda c: F.when(c.rlike(r"\A\\{2,}N\z"), F.substr(c, F.lit(2))).otherwise(c)
+        return _texts(spark.read.schema(schema).options(**READ_OPTIONS).csv(path), plain)
     return spark.read.schema(schema).format(fmt).load(path)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from taskgrid.vocab import DATE_FIELDS, RECORD_SCHEMA, TASK_COLUMNS, TIMESTAMP_FIELDS
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?[+-][0-9]{2}:[0-9]{2}$"
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?[+-][0-9]{2}:[0-9]{2}\z"
 
 
 def read_task_records(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
@@ -39,9 +39,9 @@ def parse_date(c: str) -> Column:
 
 
 def parse_timestamp(c: str) -> Column:
-    """The UTC instant, or null when the text is not ISO 8601 with an offset."""
+    """The UTC instant to the microsecond, or null when the text is not ISO 8601 with an offset."""
     text = F.col(c)
-    return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp"))
+    return F.when(text.rlike(TIMESTAMP_TEXT), F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1").try_cast("timestamp"))
 
 
 def reject_reason() -> Column:

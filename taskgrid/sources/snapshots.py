@@ -29,6 +29,11 @@ META_SCHEMA = T.StructType(
 )
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written at its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v{int(version):010d}"
 
@@ -37,7 +42,9 @@ def read_meta(spark: SparkSession, path: str) -> dict | None:
     """The commit record of a snapshot folder, or None when it is not committed."""
     try:
         rows = spark.read.schema(META_SCHEMA).json(f"{path}/meta/*.json").collect()
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return None
     return rows[0].asDict() if rows else None
 
@@ -52,16 +59,18 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str, next_id: int | None = None, max_seq: int | None = None,
-                   note: str | None = None, count: bool = True) -> DataFrame:
+                   note: str | None = None, count: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a committed snapshot at ``path`` and return it read back.
 
     Rewriting the same path (a rerun after a failure) replaces the data
     before the commit record, so a half-written folder is never read. With
-    ``count`` the commit record also stores the row count.
+    ``count`` the commit record also stores the row count. ``extra`` names
+    further columns to store and return.
     """
     spark = df.sparkSession
-    df.select(*TASK_COLUMNS).write.mode("overwrite").parquet(f"{path}/data")
-    data = read_snapshot(spark, path)
+    df = df.select(*TASK_COLUMNS, *extra)
+    df.write.mode("overwrite").parquet(f"{path}/data")
+    data = spark.read.schema(df.schema).parquet(f"{path}/data")
     rows = data.count() if count else None
     meta = spark.createDataFrame([(rows, next_id, max_seq, note)], META_SCHEMA)
     meta.coalesce(1).write.mode("overwrite").json(f"{path}/meta")
@@ -90,7 +99,9 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
     try:
         listing = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/v*/meta/*.json").select("path")
         names = [r["path"] for r in listing.collect()]
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return None
     versions = set()
     for p in names:
@@ -101,6 +112,11 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
     return candidates[0] if candidates else None
 
 
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """Folder for the version after the latest committed one under ``root``."""
+    return version_path(root, (latest_version(spark, root) or 0) + 1)
+
+
 def max_value(df: DataFrame, column: str) -> int | None:
     """The largest value of a column (one aggregation), or None for an empty table."""
     return df.agg(F.max(column).alias("m")).first()["m"]

@@ -46,7 +46,9 @@ class SubmissionStore:
         try:
             meta = self.spark.read.json(f"{self.root}/meta").where(F.col("batch") < batch_id)
             row = meta.orderBy(F.col("batch").desc()).select("next_id").limit(1).collect()
-        except AnalysisException:
+        except AnalysisException as e:
+            if not snapshots.is_missing(e):
+                raise
             row = []
         if row:
             return int(row[0]["next_id"])
@@ -57,7 +59,9 @@ class SubmissionStore:
         base = snapshots.read_snapshot(self.spark, self.base)
         try:
             added = self.spark.read.schema(TASK_SCHEMA).parquet(f"{self.root}/added/batch=*")
-        except AnalysisException:
+        except AnalysisException as e:
+            if not snapshots.is_missing(e):
+                raise
             return base
         return base.unionByName(added.select(*TASK_COLUMNS))
 

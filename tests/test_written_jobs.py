@@ -28,7 +28,7 @@ def test_nightly_refresh_rerun_applies_nothing_twice(spark, sf001):
 def test_add_tasks_stores_the_next_unused_id(spark, sf001):
     out = tempfile.mkdtemp(prefix="add-")
     table = jobs.add_tasks(spark, sf001, out_dir=out)
-    meta = snapshots.read_meta(spark, os.path.join(out, "snapshot"))
+    meta = snapshots.read_meta(spark, snapshots.version_path(out, 1))
     assert meta["next_id"] == table.agg(F.max("id")).first()[0] + 1
     assert spark.read.parquet(os.path.join(out, "quarantine")).where(F.col("reject_reason").isNull()).isEmpty()
 
