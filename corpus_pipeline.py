@@ -15,7 +15,7 @@ from taskgrid.llm.tables import read, saved
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose perplexity is within the limit of their language."""
-    judged = quality_model.fit(docs, jobs.trusted_documents(spark, tables_dir)).judge(docs)
+    judged = quality_model.judge(docs, jobs.trusted_documents(spark, tables_dir))
     return judged.where("kept").select(*docs.columns)
 
 

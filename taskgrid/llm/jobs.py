@@ -80,7 +80,7 @@ def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents whose perplexity is within the limit of their language."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    judged = quality_model.fit(docs, trusted_documents(spark, tables_dir)).judge(docs)
+    judged = quality_model.judge(docs, trusted_documents(spark, tables_dir))
     return judged.where("kept").select("doc_id", "lang", "perplexity", "limit", "kept")
 
 

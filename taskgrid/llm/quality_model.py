@@ -1,9 +1,15 @@
-"""Text quality by perplexity under a modified Kneser-Ney model of characters.
+"""Text quality by perplexity under an interpolated modified Kneser-Ney model.
 
-The model is an interpolated n-gram model over 40 character classes, counted on
-all trusted documents. Counts are summed by n-gram over the cluster. There are
-at most 40**4 n-grams, whatever the size of the corpus, so the finished table
-has a fixed bound and every task can look up its characters in it.
+The model predicts each word from the one before it. It falls back on the word
+alone and then on its spelling, so words that the trusted texts lack are judged
+too. All word and word-pair counts of the trusted texts are kept, in tables that
+grow with them. Only the spelling part has a fixed size: 40 character classes
+in runs of four.
+
+The bits that a text costs are those of its spelling plus a correction for each
+word and pair that the model knows. So each document asks once for each of its
+words and pairs, and a join on these gives the perplexity. The commonest ones
+need no join: at most 2 / COMMON_SHARE of them are sent to all tasks.
 
 A document is rejected when its perplexity lies far above the usual range of
 its language: the limit comes from quantiles of the trusted documents there.
@@ -17,17 +23,22 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from taskgrid.llm.arrow_tools import text_slices
+from taskgrid.llm.arrow_tools import RollingHash, mixed, run_starts, text_slices
+from taskgrid.llm.spans import document_key
 from taskgrid.llm.tables import saved
 
 CLASSES, ORDER = 40, 4
 SPACE = 28
+UNIT = 1 << 16  # bits are summed as whole numbers of this fraction, so that the order of rows never matters
+EDGE = np.uint64(0x5851F42D4C957F2D)  # stands before the first word of a text and after its last
+LETTERS = RollingHash(0x9E3779B97F4A7C15)
 PRIOR_CHARS = 200  # characters of usual text that every document is credited with, so that short texts are not judged by chance
+LEAST_CHARS = 100  # shorter texts do not take part in setting the limits
+LEAST_SHARE = 0.001
+COMMON_SHARE = 1e-5
 
 
 @lru_cache
@@ -50,34 +61,47 @@ def character_classes() -> np.ndarray:
     return np.array([of(chr(i)) for i in range(1 << 16)], np.int64)
 
 
-def codes(text: str) -> np.ndarray:
-    """Number of the n-gram that ends at each character; three spaces stand before the text."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+@dataclass
+class Letters:
+    """The letters of some texts, with three spaces between words and four after the last."""
+
+    points: np.ndarray
+    codes: np.ndarray  # number of the n-gram that ends at each letter
+    counted: np.ndarray  # letters, one space after each word and one at the end of the text
+    ends: np.ndarray  # where each text ends
+
+
+def letters(texts: list[str | None]) -> Letters:
+    spaced = ["   ".join(words) + "    " if (words := (t or "").split()) else "" for t in texts]
+    points = np.frombuffer("".join(spaced).encode("utf-32-le", "surrogatepass"), np.uint32)
     c = np.concatenate([np.full(ORDER - 1, SPACE), np.where(points < 1 << 16, character_classes()[points & 0xFFFF], 39)])
-    out = np.zeros(len(points), np.int64)
+    codes = np.zeros(len(points), np.int64)
     for i in range(ORDER):
-        out = out * CLASSES + c[i : i + len(points)]
-    return out
+        codes = codes * CLASSES + c[i : i + len(points)]
+    ends, letter = np.cumsum([len(s) for s in spaced]), points != 32
+    counted = letter.copy()
+    counted[1:] |= letter[:-1]
+    counted[ends[ends > 0] - 1] = True
+    return Letters(points, codes, counted, ends)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spelling_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(CLASSES**ORDER, np.int64)
-    for part in text_slices(batches, "text", 1 << 20):
-        for text in part.column("text").to_pylist():
-            if text:
-                np.add.at(counts, codes(text), 1)
+    for part in text_slices(batches, "text"):
+        found = letters(part.column("text").to_pylist())
+        np.add.at(counts, found.codes[found.counted], 1)
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["ngram", "count"])
 
 
 @dataclass
-class CharacterModel:
-    """Bits of each character given the three before it."""
+class SpellingModel:
+    """Bits of each character of a word given the three before it, in UNITs."""
 
     bits: np.ndarray
 
     @staticmethod
-    def from_counts(ngrams: np.ndarray, counts: np.ndarray) -> CharacterModel:
+    def from_counts(ngrams: np.ndarray, counts: np.ndarray) -> SpellingModel:
         """Interpolated modified Kneser-Ney: lower orders count the different characters seen before an n-gram."""
         table = np.zeros(CLASSES**ORDER)
         table[ngrams] = counts
@@ -95,77 +119,207 @@ class CharacterModel:
             lower = np.tile(chance, (len(table) // len(chance), 1))
             share = np.divide(taken.sum(axis=1, keepdims=True), total, out=np.ones_like(total), where=total > 0)
             chance = np.divide(table - taken, total, out=np.zeros_like(table), where=total > 0) + share * lower
-        return CharacterModel((-np.log2(chance)).astype(np.float32).ravel())
+        return SpellingModel(np.rint(-np.log2(chance) * UNIT).astype(np.int64).ravel())
 
 
-def train(trusted: DataFrame, text: str = "text") -> CharacterModel:
-    """The model of all texts of ``trusted``; without any, every character is as likely."""
-    counts = (
-        trusted.select(F.col(text).alias("text")).mapInArrow(_counted, "ngram long, count long")
-        .groupBy("ngram").agg(F.sum("count").alias("count")).toPandas()
-    )
-    return CharacterModel.from_counts(counts["ngram"].to_numpy(np.int64), counts["count"].to_numpy(np.int64))
+@dataclass
+class Words:
+    """Every word of some texts with the one before it; the edge counts as the last word of each text."""
+
+    text: np.ndarray
+    word: np.ndarray
+    before: np.ndarray
+    pair: np.ndarray
+    spelling: np.ndarray  # bits, in UNITs
+
+
+def words(found: Letters, spelling: SpellingModel) -> Words:
+    letter = np.concatenate([[0], (found.points != 32).view(np.int8), [0]])
+    starts, stops = (np.flatnonzero(np.diff(letter) == d) for d in (1, -1))
+    bits = np.concatenate([[0], np.cumsum(np.where(found.counted, spelling.bits[found.codes], 0))])
+    word, text = LETTERS.ranges(found.points + np.uint32(1), starts, stops), np.searchsorted(found.ends, starts, side="right")
+    first = run_starts(text)
+    last = np.append(first[1:], len(text))[: len(first)] - 1
+    before = np.roll(word, 1)
+    before[first] = EDGE
+    end = found.ends[text[first]]
+    all_words, all_before = np.concatenate([word, np.full(len(first), EDGE)]), np.concatenate([before, word[last]])
+    return Words(np.concatenate([text, text[first]]), all_words, all_before, mixed(mixed(all_before) + all_words),
+                 np.concatenate([bits[stops + 1] - bits[starts], bits[end] - bits[end - 1]]))
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch], spelling) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches, "text"):
+        w = words(letters(part.column("text").to_pylist()), spelling.value)
+        _, first, times = np.unique(w.pair, return_index=True, return_counts=True)
+        longs = [w.pair[first].view(np.int64), w.before[first].view(np.int64), w.word[first].view(np.int64), w.spelling[first], times]
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in longs], ["pair", "before", "word", "spelling", "times"])
+
+
+def discount(counts: DataFrame, column: str) -> Column:
+    """What modified Kneser-Ney takes from a count of 1, 2, and 3 or more, from how many n-grams occur 1 to 4 times."""
+    n = [max(1, x or 0) for x in counts.agg(*[F.count_if(F.col(column) == k) for k in (1, 2, 3, 4)]).first()]
+    y = n[0] / (n[0] + 2 * n[1])
+    one, two, more = (min(k - 0.05, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))
+    return F.when(F.col(column) == 1, one).when(F.col(column) == 2, two).otherwise(more)
 
 
-def _scored(batches: Iterator[pa.RecordBatch], model, text: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    bits = model.value.bits
-    for part in text_slices(batches, text):
-        sums = [(float(bits[codes(t)].sum(dtype=np.float64)), len(t)) if t else (0.0, 0) for t in part.column(text).to_pylist()]
-        yield pa.RecordBatch.from_arrays([*part.columns, pa.array([s for s, _ in sums]), pa.array([float(n) for _, n in sums])], schema=schema)
+@dataclass
+class WordModel:
+    """``table`` has, for each known word and pair, its ``key``, the bits it adds to the spelling and its count.
 
+    ``unknown`` are the bits it costs to fall back on the spelling of a word.
+    """
 
-def with_bits(docs: DataFrame, model: CharacterModel, text: str = "text") -> DataFrame:
-    """``docs`` with the bits the model needs for each text and its length; nothing is shuffled."""
-    docs = docs.drop("text_bits", "text_size")
-    schema = StructType([*docs.schema, StructField("text_bits", DoubleType()), StructField("text_size", DoubleType())])
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.mapInArrow(partial(_scored, model=sent, text=text, schema=to_arrow_schema(schema)), schema)
+    spelling: SpellingModel
+    unknown: int
+    table: DataFrame
+    tokens: int
+
+
+def train(trusted: DataFrame, text: str = "text") -> WordModel:
+    """The model of all texts of ``trusted``; without any, every character is as likely."""
+    texts = trusted.select(F.col(text).alias("text"))
+    counts = texts.mapInArrow(_spelling_counts, "ngram long, count long").groupBy("ngram").agg(F.sum("count").alias("count")).toPandas()
+    spelling = SpellingModel.from_counts(counts["ngram"].to_numpy(np.int64), counts["count"].to_numpy(np.int64))
+    sent = trusted.sparkSession.sparkContext.broadcast(spelling)
+    pairs = saved(
+        texts.mapInArrow(partial(_pair_counts, spelling=sent), "pair long, before long, word long, spelling long, times long")
+        .groupBy("pair", "before", "word").agg(F.max("spelling").alias("spelling"), F.sum("times").alias("times")), "word-pairs")
+    cut = discount(pairs, "times")
+    after = pairs.groupBy("before").agg(F.sum("times").alias("all_after"), (-F.log2(F.sum(cut) / F.sum("times"))).alias("fall_back"))
+    alone = saved(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("kinds"), F.sum("times").alias("times"), (F.max("spelling") / UNIT).alias("spelling")), "words")
+    cut_kinds = discount(alone, "kinds")
+    kinds, taken, tokens = alone.agg(F.sum("kinds"), F.sum(cut_kinds), F.sum("times")).first()
+    share = taken / kinds if kinds else 1.0
+    unknown = -np.log2(share)
+    power = lambda bits: F.pow(F.lit(2.0), -F.col(bits))
+    # Every word also stands before another word or the edge, so this join loses none.
+    known = saved(
+        alone.withColumn("bits", -F.log2((F.col("kinds") - cut_kinds) / float(kinds or 1) + share * power("spelling")))
+        .join(after.withColumnRenamed("before", "word"), "word"), "known-words")
+    by_word = known.select(F.col("word").alias("key"), (F.col("bits") - F.col("spelling") - float(unknown) + F.col("fall_back")).alias("bits"), "times")
+    both = pairs.select("pair", "before", "word", "times").join(known.select("word", "bits"), "word").join(
+        known.select(F.col("word").alias("before"), "fall_back", "all_after"), "before")
+    chance = (F.col("times") - cut) / F.col("all_after") + power("fall_back") * power("bits")
+    by_pair = both.select(F.col("pair").alias("key"), (-F.log2(chance) - F.col("fall_back") - F.col("bits")).alias("bits"), "times")
+    table = by_word.union(by_pair).select("key", F.round(F.col("bits") * UNIT).cast("long").alias("bits"), "times")
+    return WordModel(spelling, round(unknown * UNIT), saved(table, "word-model"), tokens or 0)
 
 
 @dataclass
-class QualityFilter:
-    """A trained model with the limits of each language: ``usual`` and ``most`` bits per character."""
-
-    model: CharacterModel
-    limits: DataFrame
-    overall: tuple[float, float]
-
-    def judge(self, docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-        """``docs`` with ``perplexity``, ``limit`` and ``kept``; rows are neither dropped nor shuffled.
-
-        A document is credited with PRIOR_CHARS characters of usual text. A
-        null or empty text so has the usual perplexity and is kept. Columns of
-        ``docs`` with these three names are replaced.
-        """
-        docs = docs.drop("perplexity", "limit", "kept")
-        usual, most = (F.coalesce(F.col(f"_limits.{c}"), F.lit(v)) for c, v in zip(("usual", "most"), self.overall))
-        bits = (F.col("text_bits") + PRIOR_CHARS * usual) / (F.col("text_size") + PRIOR_CHARS)
-        limits = self.limits.select(F.col("lang").alias("_lang"), F.struct("usual", "most").alias("_limits"))
-        # At most 1 / LEAST_SHARE languages have limits of their own, so the table is always small.
-        scored = with_bits(docs, self.model, text).join(F.broadcast(limits), F.col(lang) == F.col("_lang"), "left")
-        return scored.select(*[scored[c] for c in docs.columns], F.pow(F.lit(2.0), bits).alias("perplexity"),
-                             F.pow(F.lit(2.0), most).alias("limit"), (bits <= most).alias("kept"))
+class TaskModel:
+    """What every task holds of a model: the spelling, the commonest keys, and a bit map that rules out most unknown keys."""
 
+    spelling: SpellingModel
+    unknown: int
+    keys: np.ndarray
+    bits: np.ndarray
+    times: np.ndarray
+    held: np.ndarray
 
-LEAST_SHARE = 0.001
+    @staticmethod
+    def of(model: WordModel) -> TaskModel:
+        common = F.col("times") >= COMMON_SHARE * model.tokens
+        top = model.table.where(common).toPandas()
+        keys = top["key"].to_numpy(np.int64)
+        order = np.argsort(keys)
+        # 2**20 rows of 64 bits at most, whatever the size of the model.
+        slots = model.table.where(~common).groupBy(F.shiftrightunsigned("key", 44).alias("slot")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 38) & 63 AS int))")).alias("held")).toPandas()
+        held = np.zeros(1 << 20, np.int64)
+        held[slots["slot"].to_numpy(np.int64)] = slots["held"].to_numpy(np.int64)
+        return TaskModel(model.spelling, model.unknown, keys[order], top["bits"].to_numpy(np.int64)[order], top["times"].to_numpy(np.int64)[order], held.view(np.uint64))
+
+
+ASKED = "doc long, twin int, key long, times long, bits long, fair_bits long, size long"
+
+
+def _asked(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    """One row per document with the bits known here, and one per word and pair that has to be looked up."""
+    m = model.value
+    for part in text_slices(batches, "_text"):
+        found = letters(part.column("_text").to_pylist())
+        w, n = words(found, m.spelling), part.num_rows
+        key, text = np.concatenate([w.word, w.pair]).view(np.int64), np.concatenate([w.text, w.text])
+        order = np.lexsort((key, text))
+        starts = run_starts(text[order], key[order])
+        key, text, times = key[order][starts], text[order][starts], np.diff(np.append(starts, len(order)))
+        at = np.minimum(np.searchsorted(m.keys, key), max(0, len(m.keys) - 1))
+        here = m.keys[at] == key if len(m.keys) else np.zeros(len(key), bool)
+        bits = np.zeros(n, np.int64)
+        np.add.at(bits, w.text, w.spelling + m.unknown)
+        fair = bits.copy()
+        np.add.at(bits, text[here], times[here] * m.bits[at[here]])
+        others = here & (m.times[at] > times) if len(m.keys) else here
+        np.add.at(fair, text[others], times[others] * m.bits[at[others]])
+        size = np.diff(np.concatenate([[0], np.cumsum(found.counted)])[np.concatenate([[0], found.ends])])
+        unsigned = key.view(np.uint64)
+        ask = np.flatnonzero(~here & ((m.held[unsigned >> np.uint64(44)] >> ((unsigned >> np.uint64(38)) & np.uint64(63))) & np.uint64(1) > 0))
+        row = np.concatenate([np.arange(n), text[ask]])
+        none = np.zeros(len(ask), np.int64)
+        doc = part.column("doc").to_numpy()
+        own = mixed(doc.view(np.uint64) + np.arange(n, dtype=np.uint64)).view(np.int64)  # spreads these rows; they match nothing, as they ask zero times
+        longs = [np.concatenate(x) for x in ([own, key[ask]], [np.zeros(n, np.int64), times[ask]], [bits, none], [fair, none], [size, none])]
+        yield pa.RecordBatch.from_arrays([part.column("doc").take(pa.array(row)), part.column("twin").take(pa.array(row)), *[pa.array(x, pa.int64()) for x in longs]],
+                                         [f.split()[0] for f in ASKED.split(", ")])
+
+
+def text_bits(docs: DataFrame, model: WordModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document (doc, twin): ``bits``, ``fair_bits`` and ``size`` in characters, summed over exact repeats of its row.
+
+    ``fair_bits`` leaves out what the model knows from as many occurrences as
+    this text has, so that a text the model was trained on is no evidence for
+    itself.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(TaskModel.of(model))
+    asked = docs.select(*document_key(doc_id, text), F.col(text).alias("_text")).mapInArrow(partial(_asked, model=sent), ASKED)
+    known = model.table.where(F.col("times") < COMMON_SHARE * model.tokens).select("key", F.col("bits").alias("more"), F.col("times").alias("seen"))
+    more = F.coalesce(F.col("times") * F.col("more"), F.lit(0))
+    return (
+        asked.join(known, "key", "left").where("times = 0 OR more IS NOT NULL")
+        .groupBy("doc", "twin")
+        .agg(F.sum(F.col("bits") + more).alias("bits"), F.sum(F.col("fair_bits") + F.when(F.col("seen") > F.col("times"), more).otherwise(0)).alias("fair_bits"),
+             F.sum("size").alias("size"), F.count_if(F.col("times") == 0).alias("copies"))
+    )
 
 
-def fit(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> QualityFilter:
-    """Train on the documents whose id is in ``trusted``, and set each language's limit from their perplexities.
+def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """``docs`` with ``perplexity`` (per character), ``limit`` and ``kept``, by a model of the documents whose id is in ``trusted``.
 
-    The limit lies twice as far above the median as the 99th percentile does.
-    A language with less than a thousandth of the trusted documents, and a null
-    one, take the limits of all languages together. Without trusted documents
-    nothing is rejected.
+    The limit of a language lies twice as far above the median of its trusted
+    documents as their 99th percentile does. A language with less than a
+    thousandth of the trusted documents, and a null one, take the limits of all
+    languages together. Without trusted documents nothing is rejected.
+
+    A document is credited with PRIOR_CHARS characters of usual text. A null or
+    empty text so has the usual perplexity and is kept. Repeated rows stay
+    repeated. Columns of ``docs`` with the three new names are replaced.
     """
-    ids = trusted.select(F.col(doc_id).alias("_id")).distinct().hint("merge")  # ids grow with the corpus, so they are never sent to all tasks
-    model = train(docs.select(doc_id, text).join(ids, F.col(doc_id) == F.col("_id"), "left_semi"), text)
-    sizes = with_bits(docs.select(doc_id, F.col(text).alias("text"), F.col(lang).alias("lang")), model).where("text_size >= 100")
-    scores = saved(sizes.select(F.col(doc_id).alias("_id"), "lang", (F.col("text_bits") / F.col("text_size")).alias("bits")), "text-scores")
-    good = scores.join(ids, "_id", "left_semi")
-    marks = F.percentile_approx("bits", [0.5, 0.99], 1000)
+    docs = docs.drop("perplexity", "limit", "kept")
+    ids = trusted.select(F.col(doc_id).cast("long").alias("doc")).where("doc IS NOT NULL").distinct().hint("merge")  # ids grow with the corpus, so they are never sent to all tasks
+    texts = saved(docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).join(ids, "doc", "left_semi").select("text"), "trusted-texts")
+    sums = text_bits(docs, train(texts), doc_id, text)
+    is_trusted = F.col("trusted").isNotNull()
+    scores = saved(
+        sums.join(ids.withColumn("trusted", F.lit(True)), "doc", "left")
+        .select("doc", "twin", is_trusted.alias("trusted"), (F.when(is_trusted, F.col("fair_bits")).otherwise(F.col("bits")) / UNIT / F.col("copies")).alias("bits"),
+                (F.col("size") / F.col("copies")).alias("size")), "text-scores")
+    good = (
+        docs.select(*document_key(doc_id, text), F.col(lang).alias("lang"))
+        .join(scores.where(F.col("trusted") & (F.col("size") >= LEAST_CHARS)).hint("merge"), ["doc", "twin"])
+        .select("lang", (F.col("bits") / F.col("size")).alias("rate"))
+    )
+    good = saved(good, "trusted-scores")
+    marks = F.percentile_approx("rate", [0.5, 0.99], 1000)
     count, both = good.agg(F.count(F.lit(1)), marks).first()
-    overall = (both[0], both[0] + 2 * (both[1] - both[0])) if count else (0.0, float("inf"))
-    limits = good.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"), marks.alias("marks")).where(F.col("documents") >= LEAST_SHARE * count)
-    usual, high = F.col("marks")[0], F.col("marks")[1]
-    return QualityFilter(model, saved(limits.select("lang", usual.alias("usual"), (usual + 2 * (high - usual)).alias("most")), "quality-limits"), overall)
+    usual, most = (both[0], both[0] + 2 * (both[1] - both[0])) if count else (0.0, float("inf"))
+    # At most 1 / LEAST_SHARE languages have limits of their own, so the table is always small.
+    limits = F.broadcast(saved(
+        good.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"), marks.alias("marks")).where(F.col("documents") >= LEAST_SHARE * count)
+        .select(F.col("lang").alias("_lang"), F.expr("marks[0]").alias("_usual"), F.expr("2 * marks[1] - marks[0]").alias("_most")), "quality-limits"))
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(lang).alias("_of"), *document_key(doc_id, text))
+    scored = rows.join(scores.hint("merge"), ["doc", "twin"]).join(limits, F.col("_of") == F.col("_lang"), "left")
+    rate = (F.col("bits") + PRIOR_CHARS * F.coalesce("_usual", F.lit(usual))) / (F.col("size") + PRIOR_CHARS)
+    limit = F.coalesce("_most", F.lit(most))
+    return scored.select("_row.*", F.pow(F.lit(2.0), rate).alias("perplexity"), F.pow(F.lit(2.0), limit).alias("limit"), (rate <= limit).alias("kept"))

@@ -4,9 +4,10 @@ import os
 import random
 import re
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from taskgrid.llm import decontaminate, html_text, jobs, packing, quality_model, secret_ledger, url_rules
 
@@ -76,19 +77,61 @@ def test_leaks_with_edits_are_found(spark, texts):
     assert all(not r.leaks for r in decontaminate.mark_leaks(texts(rows), benchmark.limit(0)).collect())
 
 
-def test_model_chances_add_up_and_junk_is_rejected(spark):
+def kneser_ney(texts):
+    """Chance of each word after another as a plain function, from counts in dictionaries; words fall back on their spelling."""
+    pairs = Counter(p for t in texts for p in zip(["", *t.split()], [*t.split(), ""]))
+    kinds = Counter(w for _, w in pairs)
+
+    def discounted(counts):
+        n = [max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        cut = [min(k - 0.05, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3)]
+        return lambda c: cut[min(c, 3) - 1] if c else 0
+
+    cut, cut_kinds = discounted(pairs), discounted(kinds)
+
+    def chance(before, word, spelled):
+        alone = (kinds[word] - cut_kinds(kinds[word]) + sum(map(cut_kinds, kinds.values())) * spelled) / sum(kinds.values())
+        after = [n for (b, _), n in pairs.items() if b == before]
+        return (pairs[before, word] - cut(pairs[before, word]) + sum(map(cut, after)) * alone) / sum(after) if after else alone
+
+    return chance
+
+
+@pytest.mark.parametrize("common", [quality_model.COMMON_SHARE, 0.05, 2.0])
+def test_bits_equal_a_plain_model(spark, texts, monkeypatch, common):
+    monkeypatch.setattr(quality_model, "COMMON_SHARE", common)  # all, some or none of the words are known to every task
+    rng = random.Random(3)
+    prose = lambda most: " ".join(rng.choice(["the", "River", "é,", "was", "cold", "and", f"x{rng.randrange(30)}"]) for _ in range(rng.randrange(1, most)))
+    trusted, others = [prose(60) for _ in range(40)], [prose(60) for _ in range(20)] + ["unseen words only", "\u2003 wide \n\t spaces \U0001f600"]
+    model = quality_model.train(texts(list(enumerate(trusted))))
+    assert np.allclose((2.0 ** (-model.spelling.bits / quality_model.UNIT)).reshape(-1, quality_model.CLASSES).sum(axis=1), 1, atol=1e-3)
+    rows = [*enumerate(trusted + others), (900, None), (901, " "), (902, others[0]), (902, others[0])]
+    got = {r.doc: r for r in quality_model.text_bits(texts(rows), model).collect()}
+    assert len(got) == len(rows) - 1 and got[900].bits == got[901].bits == got[900].size == 0
+    assert got[902].copies == 2 and got[902].bits == 2 * got[len(trusted)].bits
+    chance = kneser_ney(trusted)
+    for i, text in enumerate(trusted + others):
+        w = quality_model.words(quality_model.letters([text]), model.spelling)
+        spelled = 2.0 ** (-w.spelling / quality_model.UNIT)
+        expected = -sum(np.log2(chance(b, x, s)) for b, x, s in zip(["", *text.split()], [*text.split(), ""], spelled))
+        assert abs(got[i].bits / quality_model.UNIT - expected) < 0.01 and got[i].size == len(" ".join(text.split())) + 2
+        assert got[i].fair_bits >= got[i].bits
+
+
+def test_junk_is_rejected(spark):
     rng = random.Random(1)
     prose = lambda: " ".join(rng.choice(["the", "river", "stone", "was", "cold", "and", "bright", "morning"]) for _ in range(80)) + "."
     rows = [(i, prose(), "en") for i in range(200)] + [(900 + i, prose().upper().replace(" ", "!! "), "en") for i in range(20)]
-    rows += [(950, None, None), (951, "", "en"), (952, "the river", "xx")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("kept", F.lit(1))
-    fitted = quality_model.fit(docs, spark.createDataFrame([(i,) for i in range(0, 200, 2)], "doc_id long"))
-    assert np.allclose((2.0 ** -fitted.model.bits.astype(float)).reshape(-1, quality_model.CLASSES).sum(axis=1), 1, atol=1e-4)
-    kept = {r.doc_id for r in fitted.judge(docs).where("kept").collect()}
-    assert kept >= {950, 951, 952} and not kept & set(range(900, 920)) and len(kept) >= 198
-    none = quality_model.fit(docs, spark.createDataFrame([], "doc_id long")).judge(docs)
-    assert none.where("kept").count() == len(rows)
-    assert fitted.judge(docs.limit(0)).count() == 0
+    rows += [(950, None, None), (951, "", "en"), (952, "the river", "xx"), (None, "the river", None), (0, "the river", "en"), (0, "the river", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumns({c: F.lit(1) for c in ("kept", "doc", "bits", "trusted")})
+    ids = spark.createDataFrame([(i,) for i in [None, 0, *range(0, 200, 2)]], "doc_id long")
+    judged = quality_model.judge(docs, ids).collect()
+    assert sorted(map(str, ((r.doc_id, r.text, r.lang) for r in judged))) == sorted(map(str, rows))
+    kept = {r.doc_id for r in judged if r.kept}
+    assert kept >= {None, 950, 951, 952} and not kept & set(range(900, 920)) and len(kept) >= 198
+    assert quality_model.judge(docs, ids.limit(0)).where("kept").count() == len(rows)
+    assert quality_model.judge(docs.limit(0), ids).count() == 0
 
 
 def test_page_texts_and_held_out_layouts(spark):
