@@ -1,15 +1,14 @@
 """Text quality by perplexity under an interpolated modified Kneser-Ney model.
 
-The model predicts each word from the one before it. It falls back on the word
-alone and then on its spelling, so words that the trusted texts lack are judged
-too. All word and word-pair counts of the trusted texts are kept, in tables that
-grow with them. Only the spelling part has a fixed size: 40 character classes
-in runs of four.
+The model predicts whole words, and falls back on n-grams of their letters, so
+words that the trusted texts lack are judged too. All words of the trusted
+texts are counted, in a table that grows with them. Only the spelling part has
+a fixed size: 40 character classes in runs of four.
 
 The bits that a text costs are those of its spelling plus a correction for each
-word and pair that the model knows. So each document asks once for each of its
-words and pairs, and a join on these gives the perplexity. The commonest ones
-need no join: at most 2 / COMMON_SHARE of them are sent to all tasks.
+word that the model knows. So each document asks once for each of its words,
+and a join on these gives the perplexity. The commonest words need no join: at
+most 1 / COMMON_SHARE of them are sent to all tasks.
 
 A document is rejected when its perplexity lies far above the usual range of
 its language: the limit comes from quantiles of the trusted documents there.
@@ -33,7 +32,7 @@ from taskgrid.llm.tables import saved
 CLASSES, ORDER = 40, 4
 SPACE = 28
 UNIT = 1 << 16  # bits are summed as whole numbers of this fraction, so that the order of rows never matters
-EDGE = np.uint64(0x5851F42D4C957F2D)  # stands before the first word of a text and after its last
+EDGE = np.uint64(0x5851F42D4C957F2D)  # stands after the last word of a text
 LETTERS = RollingHash(0x9E3779B97F4A7C15)
 PRIOR_CHARS = 200  # characters of usual text that every document is credited with, so that short texts are not judged by chance
 LEAST_CHARS = 100  # shorter texts do not take part in setting the limits
@@ -124,12 +123,10 @@ class SpellingModel:
 
 @dataclass
 class Words:
-    """Every word of some texts with the one before it; the edge counts as the last word of each text."""
+    """Every word of some texts, with the edge as the last word of each text."""
 
     text: np.ndarray
     word: np.ndarray
-    before: np.ndarray
-    pair: np.ndarray
     spelling: np.ndarray  # bits, in UNITs
 
 
@@ -137,27 +134,22 @@ def words(found: Letters, spelling: SpellingModel) -> Words:
     letter = np.concatenate([[0], (found.points != 32).view(np.int8), [0]])
     starts, stops = (np.flatnonzero(np.diff(letter) == d) for d in (1, -1))
     bits = np.concatenate([[0], np.cumsum(np.where(found.counted, spelling.bits[found.codes], 0))])
-    word, text = LETTERS.ranges(found.points + np.uint32(1), starts, stops), np.searchsorted(found.ends, starts, side="right")
-    first = run_starts(text)
-    last = np.append(first[1:], len(text))[: len(first)] - 1
-    before = np.roll(word, 1)
-    before[first] = EDGE
-    end = found.ends[text[first]]
-    all_words, all_before = np.concatenate([word, np.full(len(first), EDGE)]), np.concatenate([before, word[last]])
-    return Words(np.concatenate([text, text[first]]), all_words, all_before, mixed(mixed(all_before) + all_words),
+    text = np.searchsorted(found.ends, starts, side="right")
+    whole = np.unique(text)
+    end = found.ends[whole]
+    return Words(np.concatenate([text, whole]), np.concatenate([LETTERS.ranges(found.points + np.uint32(1), starts, stops), np.full(len(whole), EDGE)]),
                  np.concatenate([bits[stops + 1] - bits[starts], bits[end] - bits[end - 1]]))
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch], spelling) -> Iterator[pa.RecordBatch]:
+def _word_counts(batches: Iterator[pa.RecordBatch], spelling) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "text"):
         w = words(letters(part.column("text").to_pylist()), spelling.value)
-        _, first, times = np.unique(w.pair, return_index=True, return_counts=True)
-        longs = [w.pair[first].view(np.int64), w.before[first].view(np.int64), w.word[first].view(np.int64), w.spelling[first], times]
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in longs], ["pair", "before", "word", "spelling", "times"])
+        _, first, times = np.unique(w.word, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (w.word[first].view(np.int64), w.spelling[first], times)], ["word", "spelling", "times"])
 
 
 def discount(counts: DataFrame, column: str) -> Column:
-    """What modified Kneser-Ney takes from a count of 1, 2, and 3 or more, from how many n-grams occur 1 to 4 times."""
+    """What modified Kneser-Ney takes from a count of 1, 2, and 3 or more, from how many words occur 1 to 4 times."""
     n = [max(1, x or 0) for x in counts.agg(*[F.count_if(F.col(column) == k) for k in (1, 2, 3, 4)]).first()]
     y = n[0] / (n[0] + 2 * n[1])
     one, two, more = (min(k - 0.05, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))
@@ -166,7 +158,7 @@ def discount(counts: DataFrame, column: str) -> Column:
 
 @dataclass
 class WordModel:
-    """``table`` has, for each known word and pair, its ``key``, the bits it adds to the spelling and its count.
+    """``table`` has, for each known word, its ``key``, the bits it adds to the spelling and its count.
 
     ``unknown`` are the bits it costs to fall back on the spelling of a word.
     """
@@ -183,27 +175,15 @@ def train(trusted: DataFrame, text: str = "text") -> WordModel:
     counts = texts.mapInArrow(_spelling_counts, "ngram long, count long").groupBy("ngram").agg(F.sum("count").alias("count")).toPandas()
     spelling = SpellingModel.from_counts(counts["ngram"].to_numpy(np.int64), counts["count"].to_numpy(np.int64))
     sent = trusted.sparkSession.sparkContext.broadcast(spelling)
-    pairs = saved(
-        texts.mapInArrow(partial(_pair_counts, spelling=sent), "pair long, before long, word long, spelling long, times long")
-        .groupBy("pair", "before", "word").agg(F.max("spelling").alias("spelling"), F.sum("times").alias("times")), "word-pairs")
-    cut = discount(pairs, "times")
-    after = pairs.groupBy("before").agg(F.sum("times").alias("all_after"), (-F.log2(F.sum(cut) / F.sum("times"))).alias("fall_back"))
-    alone = saved(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("kinds"), F.sum("times").alias("times"), (F.max("spelling") / UNIT).alias("spelling")), "words")
-    cut_kinds = discount(alone, "kinds")
-    kinds, taken, tokens = alone.agg(F.sum("kinds"), F.sum(cut_kinds), F.sum("times")).first()
-    share = taken / kinds if kinds else 1.0
-    unknown = -np.log2(share)
-    power = lambda bits: F.pow(F.lit(2.0), -F.col(bits))
-    # Every word also stands before another word or the edge, so this join loses none.
     known = saved(
-        alone.withColumn("bits", -F.log2((F.col("kinds") - cut_kinds) / float(kinds or 1) + share * power("spelling")))
-        .join(after.withColumnRenamed("before", "word"), "word"), "known-words")
-    by_word = known.select(F.col("word").alias("key"), (F.col("bits") - F.col("spelling") - float(unknown) + F.col("fall_back")).alias("bits"), "times")
-    both = pairs.select("pair", "before", "word", "times").join(known.select("word", "bits"), "word").join(
-        known.select(F.col("word").alias("before"), "fall_back", "all_after"), "before")
-    chance = (F.col("times") - cut) / F.col("all_after") + power("fall_back") * power("bits")
-    by_pair = both.select(F.col("pair").alias("key"), (-F.log2(chance) - F.col("fall_back") - F.col("bits")).alias("bits"), "times")
-    table = by_word.union(by_pair).select("key", F.round(F.col("bits") * UNIT).cast("long").alias("bits"), "times")
+        texts.mapInArrow(partial(_word_counts, spelling=sent), "word long, spelling long, times long")
+        .groupBy("word").agg((F.max("spelling") / UNIT).alias("spelling"), F.sum("times").alias("times")), "words")
+    cut = discount(known, "times")
+    tokens, taken = known.agg(F.sum("times"), F.sum(cut)).first()
+    share = taken / tokens if tokens else 1.0
+    unknown = float(-np.log2(share))
+    chance = (F.col("times") - cut) / float(tokens or 1) + share * F.pow(F.lit(2.0), -F.col("spelling"))
+    table = known.select(F.col("word").alias("key"), F.round((-F.log2(chance) - F.col("spelling") - unknown) * UNIT).cast("long").alias("bits"), "times")
     return WordModel(spelling, round(unknown * UNIT), saved(table, "word-model"), tokens or 0)
 
 
@@ -236,12 +216,12 @@ ASKED = "doc long, twin int, key long, times long, bits long, fair_bits long, si
 
 
 def _asked(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    """One row per document with the bits known here, and one per word and pair that has to be looked up."""
+    """One row per document with the bits known here, and one per word that has to be looked up."""
     m = model.value
     for part in text_slices(batches, "_text"):
         found = letters(part.column("_text").to_pylist())
         w, n = words(found, m.spelling), part.num_rows
-        key, text = np.concatenate([w.word, w.pair]).view(np.int64), np.concatenate([w.text, w.text])
+        key, text = w.word.view(np.int64), w.text
         order = np.lexsort((key, text))
         starts = run_starts(text[order], key[order])
         key, text, times = key[order][starts], text[order][starts], np.diff(np.append(starts, len(order)))

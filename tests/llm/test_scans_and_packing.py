@@ -78,24 +78,13 @@ def test_leaks_with_edits_are_found(spark, texts):
 
 
 def kneser_ney(texts):
-    """Chance of each word after another as a plain function, from counts in dictionaries; words fall back on their spelling."""
-    pairs = Counter(p for t in texts for p in zip(["", *t.split()], [*t.split(), ""]))
-    kinds = Counter(w for _, w in pairs)
-
-    def discounted(counts):
-        n = [max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4)]
-        y = n[0] / (n[0] + 2 * n[1])
-        cut = [min(k - 0.05, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3)]
-        return lambda c: cut[min(c, 3) - 1] if c else 0
-
-    cut, cut_kinds = discounted(pairs), discounted(kinds)
-
-    def chance(before, word, spelled):
-        alone = (kinds[word] - cut_kinds(kinds[word]) + sum(map(cut_kinds, kinds.values())) * spelled) / sum(kinds.values())
-        after = [n for (b, _), n in pairs.items() if b == before]
-        return (pairs[before, word] - cut(pairs[before, word]) + sum(map(cut, after)) * alone) / sum(after) if after else alone
-
-    return chance
+    """Chance of each word as a plain function, from counts in a dictionary; words fall back on their spelling."""
+    counts = Counter(w for t in texts for w in [*t.split(), ""])
+    n = [max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4)]
+    y = n[0] / (n[0] + 2 * n[1])
+    cut = [0, *(min(k - 0.05, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))]
+    taken = sum(cut[min(c, 3)] for c in counts.values())
+    return lambda word, spelled: (counts[word] - cut[min(counts[word], 3)] + taken * spelled) / counts.total()
 
 
 @pytest.mark.parametrize("common", [quality_model.COMMON_SHARE, 0.05, 2.0])
@@ -114,7 +103,7 @@ def test_bits_equal_a_plain_model(spark, texts, monkeypatch, common):
     for i, text in enumerate(trusted + others):
         w = quality_model.words(quality_model.letters([text]), model.spelling)
         spelled = 2.0 ** (-w.spelling / quality_model.UNIT)
-        expected = -sum(np.log2(chance(b, x, s)) for b, x, s in zip(["", *text.split()], [*text.split(), ""], spelled))
+        expected = -sum(np.log2(chance(x, s)) for x, s in zip([*text.split(), ""], spelled))
         assert abs(got[i].bits / quality_model.UNIT - expected) < 0.01 and got[i].size == len(" ".join(text.split())) + 2
         assert got[i].fair_bits >= got[i].bits
 
