@@ -102,23 +102,23 @@ class SpellingModel:
     @staticmethod
     def from_counts(ngrams: np.ndarray, counts: np.ndarray) -> SpellingModel:
         """Interpolated modified Kneser-Ney: lower orders count the different characters seen before an n-gram."""
-        table = np.zeros(CLASSES**ORDER)
+        table = np.zeros(CLASSES**ORDER, np.float32)
         table[ngrams] = counts
         tables = [table]
         for _ in range(ORDER - 1):
-            tables.append((tables[-1].reshape(CLASSES, -1) > 0).sum(axis=0).astype(float))
-        chance = np.full((1, CLASSES), 1 / CLASSES)
+            tables.append((tables[-1].reshape(CLASSES, -1) > 0).sum(axis=0).astype(np.float32))
+        chance = np.full((1, CLASSES), 1 / CLASSES, np.float32)
         for table in reversed(tables):
             table = table.reshape(-1, CLASSES)
             n = [max(1, int((table == k).sum())) for k in (1, 2, 3, 4)]
             y = n[0] / (n[0] + 2 * n[1])
-            cut = [0.0, *(min(k, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))]
-            taken = np.choose(np.minimum(table, 3).astype(int), cut)
+            cut = np.array([0.0, *(min(k, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))], np.float32)
+            taken = cut[np.minimum(table, 3).astype(np.int8)]
             total = table.sum(axis=1, keepdims=True)
             lower = np.tile(chance, (len(table) // len(chance), 1))
             share = np.divide(taken.sum(axis=1, keepdims=True), total, out=np.ones_like(total), where=total > 0)
             chance = np.divide(table - taken, total, out=np.zeros_like(table), where=total > 0) + share * lower
-        return SpellingModel(np.rint(-np.log2(chance) * UNIT).astype(np.int64).ravel())
+        return SpellingModel(np.rint(-np.log2(chance) * UNIT).astype(np.int32).ravel())
 
 
 @dataclass
@@ -133,7 +133,7 @@ class Words:
 def words(found: Letters, spelling: SpellingModel) -> Words:
     letter = np.concatenate([[0], (found.points != 32).view(np.int8), [0]])
     starts, stops = (np.flatnonzero(np.diff(letter) == d) for d in (1, -1))
-    bits = np.concatenate([[0], np.cumsum(np.where(found.counted, spelling.bits[found.codes], 0))])
+    bits = np.concatenate([[0], np.cumsum(np.where(found.counted, spelling.bits[found.codes], 0), dtype=np.int64)])
     text = np.searchsorted(found.ends, starts, side="right")
     whole = np.unique(text)
     end = found.ends[whole]
@@ -187,6 +187,34 @@ def train(trusted: DataFrame, text: str = "text") -> WordModel:
     return WordModel(spelling, round(unknown * UNIT), saved(table, "word-model"), tokens or 0)
 
 
+def bit_map(keys: DataFrame) -> np.ndarray:
+    """2**25 bits, with those set that belong to the hashes in column ``key``: 4 MB for a table of any size."""
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 39) & 63 AS int))")
+    slots = keys.groupBy(F.shiftrightunsigned("key", 45).alias("slot")).agg(F.bit_or(bit).alias("held")).toPandas()
+    held = np.zeros(1 << 19, np.int64)
+    held[slots["slot"].to_numpy(np.int64)] = slots["held"].to_numpy(np.int64)
+    return held.view(np.uint64)
+
+
+def may_hold(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for keys that are certainly not in the table that ``held`` was made of."""
+    keys = keys.view(np.uint64)
+    return (held[keys >> np.uint64(45)] >> ((keys >> np.uint64(39)) & np.uint64(63))) & np.uint64(1) > 0
+
+
+def _likely(batches: Iterator[pa.RecordBatch], held) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(may_hold(held.value, batch.column("key").to_numpy())))
+
+
+def texts_of(docs: DataFrame, ids: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The texts of the documents whose id is in column ``doc`` of ``ids``; most others are left out before the shuffle."""
+    key = F.xxhash64("doc").alias("key")
+    held = docs.sparkSession.sparkContext.broadcast(bit_map(ids.select(key)))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL").select("doc", "text", key)
+    return rows.mapInArrow(partial(_likely, held=held), "doc long, text string, key long").join(ids, "doc", "left_semi").select("text")
+
+
 @dataclass
 class TaskModel:
     """What every task holds of a model: the spelling, the commonest keys, and a bit map that rules out most unknown keys."""
@@ -204,12 +232,8 @@ class TaskModel:
         top = model.table.where(common).toPandas()
         keys = top["key"].to_numpy(np.int64)
         order = np.argsort(keys)
-        # 2**20 rows of 64 bits at most, whatever the size of the model.
-        slots = model.table.where(~common).groupBy(F.shiftrightunsigned("key", 44).alias("slot")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 38) & 63 AS int))")).alias("held")).toPandas()
-        held = np.zeros(1 << 20, np.int64)
-        held[slots["slot"].to_numpy(np.int64)] = slots["held"].to_numpy(np.int64)
-        return TaskModel(model.spelling, model.unknown, keys[order], top["bits"].to_numpy(np.int64)[order], top["times"].to_numpy(np.int64)[order], held.view(np.uint64))
+        held = bit_map(model.table.where(~common))
+        return TaskModel(model.spelling, model.unknown, keys[order], top["bits"].to_numpy(np.int64)[order], top["times"].to_numpy(np.int64)[order], held)
 
 
 ASKED = "doc long, twin int, key long, times long, bits long, fair_bits long, size long"
@@ -234,8 +258,7 @@ def _asked(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
         others = here & (m.times[at] > times) if len(m.keys) else here
         np.add.at(fair, text[others], times[others] * m.bits[at[others]])
         size = np.diff(np.concatenate([[0], np.cumsum(found.counted)])[np.concatenate([[0], found.ends])])
-        unsigned = key.view(np.uint64)
-        ask = np.flatnonzero(~here & ((m.held[unsigned >> np.uint64(44)] >> ((unsigned >> np.uint64(38)) & np.uint64(63))) & np.uint64(1) > 0))
+        ask = np.flatnonzero(~here & may_hold(m.held, key))
         row = np.concatenate([np.arange(n), text[ask]])
         none = np.zeros(len(ask), np.int64)
         doc = part.column("doc").to_numpy()
@@ -278,7 +301,7 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     """
     docs = docs.drop("perplexity", "limit", "kept")
     ids = trusted.select(F.col(doc_id).cast("long").alias("doc")).where("doc IS NOT NULL").distinct().hint("merge")  # ids grow with the corpus, so they are never sent to all tasks
-    texts = saved(docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).join(ids, "doc", "left_semi").select("text"), "trusted-texts")
+    texts = saved(texts_of(docs, ids, doc_id, text), "trusted-texts")
     sums = text_bits(docs, train(texts), doc_id, text)
     is_trusted = F.col("trusted").isNotNull()
     scores = saved(
