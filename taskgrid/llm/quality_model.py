@@ -16,9 +16,11 @@ its language: the limit comes from quantiles of the trusted documents there.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from taskgrid.llm.tables import saved
 
 CLASSES, ORDER = 40, 4
 SPACE = 28
+ONLY_SPACES = sum(SPACE * CLASSES**i for i in range(ORDER))  # the n-gram at the end of a text
 UNIT = 1 << 16  # bits are summed as whole numbers of this fraction, so that the order of rows never matters
 EDGE = np.uint64(0x5851F42D4C957F2D)  # stands after the last word of a text
 LETTERS = RollingHash(0x9E3779B97F4A7C15)
@@ -84,11 +87,25 @@ def letters(texts: list[str | None]) -> Letters:
     return Letters(points, codes, counted, ends)
 
 
-def _spelling_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CLASSES**ORDER, np.int64)
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs; the empty word stands for the end of each text that has words."""
     for part in text_slices(batches, "text"):
-        found = letters(part.column("text").to_pylist())
-        np.add.at(counts, found.codes[found.counted], 1)
+        texts = [found for t in part.column("text").to_pylist() if (found := (t or "").split())]
+        times = Counter(chain.from_iterable(texts))
+        times[""] = len(texts)
+        yield pa.RecordBatch.from_arrays([pa.array(times.keys(), pa.string()), pa.array(times.values(), pa.int64())], ["word", "times"])
+
+
+def _spelling_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """N-grams of the letters of all words, each as often as its word occurs."""
+    counts, ends = np.zeros(CLASSES**ORDER, np.int64), 0
+    for part in text_slices(batches, "word"):
+        spelled, times = part.column("word").to_pylist(), part.column("times").to_numpy()
+        found = letters(spelled)
+        weights = np.repeat(times, np.diff(found.ends, prepend=0))
+        np.add.at(counts, found.codes[found.counted], weights[found.counted])
+        ends += sum(int(n) for w, n in zip(spelled, times) if not w)
+    counts[ONLY_SPACES] = ends
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["ngram", "count"])
 
@@ -141,11 +158,14 @@ def words(found: Letters, spelling: SpellingModel) -> Words:
                  np.concatenate([bits[stops + 1] - bits[starts], bits[end] - bits[end - 1]]))
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch], spelling) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches, "text"):
-        w = words(letters(part.column("text").to_pylist()), spelling.value)
-        _, first, times = np.unique(w.word, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (w.word[first].view(np.int64), w.spelling[first], times)], ["word", "spelling", "times"])
+def _spelled(batches: Iterator[pa.RecordBatch], spelling) -> Iterator[pa.RecordBatch]:
+    """The hash and the spelling's bits of each word; the empty word has those of a text's end."""
+    for part in text_slices(batches, "word"):
+        w = words(letters(part.column("word").to_pylist()), spelling.value)
+        key, bits = np.full(part.num_rows, EDGE), np.full(part.num_rows, spelling.value.bits[ONLY_SPACES], np.int64)
+        inner = w.word != EDGE
+        key[w.text[inner]], bits[w.text[inner]] = w.word[inner], w.spelling[inner]
+        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(bits), part.column("times")], ["key", "spelling", "times"])
 
 
 def discount(counts: DataFrame, column: str) -> Column:
@@ -171,19 +191,19 @@ class WordModel:
 
 def train(trusted: DataFrame, text: str = "text") -> WordModel:
     """The model of all texts of ``trusted``; without any, every character is as likely."""
-    texts = trusted.select(F.col(text).alias("text"))
-    counts = texts.mapInArrow(_spelling_counts, "ngram long, count long").groupBy("ngram").agg(F.sum("count").alias("count")).toPandas()
+    counted = trusted.select(F.col(text).alias("text")).mapInArrow(_word_counts, "word string, times long")
+    known = saved(counted.groupBy("word").agg(F.sum("times").alias("times")).where("times > 0"), "trusted-words")
+    counts = known.mapInArrow(_spelling_counts, "ngram long, count long").groupBy("ngram").agg(F.sum("count").alias("count")).toPandas()
     spelling = SpellingModel.from_counts(counts["ngram"].to_numpy(np.int64), counts["count"].to_numpy(np.int64))
     sent = trusted.sparkSession.sparkContext.broadcast(spelling)
-    known = saved(
-        texts.mapInArrow(partial(_word_counts, spelling=sent), "word long, spelling long, times long")
-        .groupBy("word").agg((F.max("spelling") / UNIT).alias("spelling"), F.sum("times").alias("times")), "words")
     cut = discount(known, "times")
     tokens, taken = known.agg(F.sum("times"), F.sum(cut)).first()
     share = taken / tokens if tokens else 1.0
     unknown = float(-np.log2(share))
-    chance = (F.col("times") - cut) / float(tokens or 1) + share * F.pow(F.lit(2.0), -F.col("spelling"))
-    table = known.select(F.col("word").alias("key"), F.round((-F.log2(chance) - F.col("spelling") - unknown) * UNIT).cast("long").alias("bits"), "times")
+    spelled = F.col("spelling") / UNIT
+    chance = (F.col("times") - cut) / float(tokens or 1) + share * F.pow(F.lit(2.0), -spelled)
+    table = known.mapInArrow(partial(_spelled, spelling=sent), "key long, spelling long, times long").select(
+        "key", F.round((-F.log2(chance) - spelled - unknown) * UNIT).cast("long").alias("bits"), "times")
     return WordModel(spelling, round(unknown * UNIT), saved(table, "word-model"), tokens or 0)
 
 
@@ -202,17 +222,31 @@ def may_hold(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (held[keys >> np.uint64(45)] >> ((keys >> np.uint64(39)) & np.uint64(63))) & np.uint64(1) > 0
 
 
-def _likely(batches: Iterator[pa.RecordBatch], held) -> Iterator[pa.RecordBatch]:
+def _sifted(batches: Iterator[pa.RecordBatch], inside, outside=None) -> Iterator[pa.RecordBatch]:
+    """Rows whose key may be in all of the bit maps ``inside`` and is certainly not in ``outside``."""
     for batch in batches:
-        yield batch.filter(pa.array(may_hold(held.value, batch.column("key").to_numpy())))
+        key = batch.column("key").to_numpy()
+        chosen = np.logical_and.reduce([may_hold(held.value, key) for held in inside])
+        yield batch.filter(pa.array(chosen & ~may_hold(outside.value, key) if outside else chosen))
 
 
 def texts_of(docs: DataFrame, ids: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """The texts of the documents whose id is in column ``doc`` of ``ids``; most others are left out before the shuffle."""
+    """The texts of the documents whose id is in column ``doc`` of ``ids``, almost all without a shuffle of texts.
+
+    One bit map holds the wanted ids, a second the other ids that the first
+    lets through. What is in the first alone is wanted for certain, and only
+    the few texts in both are joined with the ids.
+    """
+    send = docs.sparkSession.sparkContext.broadcast
     key = F.xxhash64("doc").alias("key")
-    held = docs.sparkSession.sparkContext.broadcast(bit_map(ids.select(key)))
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL").select("doc", "text", key)
-    return rows.mapInArrow(partial(_likely, held=held), "doc long, text string, key long").join(ids, "doc", "left_semi").select("text")
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL").select("doc", key, "text")
+    wanted = send(bit_map(ids.select(key)))
+    passed = rows.select("doc", "key").mapInArrow(partial(_sifted, inside=[wanted]), "doc long, key long")
+    others = send(bit_map(passed.join(ids, "doc", "left_anti")))
+    columns = "doc long, key long, text string"
+    certain = rows.mapInArrow(partial(_sifted, inside=[wanted], outside=others), columns)
+    unclear = rows.mapInArrow(partial(_sifted, inside=[wanted, others]), columns).join(ids, "doc", "left_semi")
+    return certain.select("text").union(unclear.select("text"))
 
 
 @dataclass
@@ -301,8 +335,7 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     """
     docs = docs.drop("perplexity", "limit", "kept")
     ids = trusted.select(F.col(doc_id).cast("long").alias("doc")).where("doc IS NOT NULL").distinct().hint("merge")  # ids grow with the corpus, so they are never sent to all tasks
-    texts = saved(texts_of(docs, ids, doc_id, text), "trusted-texts")
-    sums = text_bits(docs, train(texts), doc_id, text)
+    sums = text_bits(docs, train(texts_of(docs, ids, doc_id, text)), doc_id, text)
     is_trusted = F.col("trusted").isNotNull()
     scores = saved(
         sums.join(ids.withColumn("trusted", F.lit(True)), "doc", "left")
