@@ -40,7 +40,7 @@ LETTERS = RollingHash(0x9E3779B97F4A7C15)
 PRIOR_CHARS = 200  # characters of usual text that every document is credited with, so that short texts are not judged by chance
 LEAST_CHARS = 100  # shorter texts do not take part in setting the limits
 LEAST_SHARE = 0.001
-COMMON_SHARE = 1e-5
+COMMON_SHARE = 1e-6
 
 
 @lru_cache
@@ -87,6 +87,9 @@ def letters(texts: list[str | None]) -> Letters:
     return Letters(points, codes, counted, ends)
 
 
+COUNTS = "word string, times long"
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word occurs; the empty word stands for the end of each text that has words."""
     for part in text_slices(batches, "text"):
@@ -191,11 +194,15 @@ class WordModel:
 
 def train(trusted: DataFrame, text: str = "text") -> WordModel:
     """The model of all texts of ``trusted``; without any, every character is as likely."""
-    counted = trusted.select(F.col(text).alias("text")).mapInArrow(_word_counts, "word string, times long")
+    return fitted(trusted.select(F.col(text).alias("text")).mapInArrow(_word_counts, COUNTS))
+
+
+def fitted(counted: DataFrame) -> WordModel:
+    """The model of a table of word counts, in which a word may have several rows."""
     known = saved(counted.groupBy("word").agg(F.sum("times").alias("times")).where("times > 0"), "trusted-words")
     counts = known.mapInArrow(_spelling_counts, "ngram long, count long").groupBy("ngram").agg(F.sum("count").alias("count")).toPandas()
     spelling = SpellingModel.from_counts(counts["ngram"].to_numpy(np.int64), counts["count"].to_numpy(np.int64))
-    sent = trusted.sparkSession.sparkContext.broadcast(spelling)
+    sent = counted.sparkSession.sparkContext.broadcast(spelling)
     cut = discount(known, "times")
     tokens, taken = known.agg(F.sum("times"), F.sum(cut)).first()
     share = taken / tokens if tokens else 1.0
@@ -230,8 +237,12 @@ def _sifted(batches: Iterator[pa.RecordBatch], inside, outside=None) -> Iterator
         yield batch.filter(pa.array(chosen & ~may_hold(outside.value, key) if outside else chosen))
 
 
-def texts_of(docs: DataFrame, ids: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """The texts of the documents whose id is in column ``doc`` of ``ids``, almost all without a shuffle of texts.
+def _sifted_counts(batches: Iterator[pa.RecordBatch], inside, outside) -> Iterator[pa.RecordBatch]:
+    return _word_counts(_sifted(batches, inside, outside))
+
+
+def counts_of(docs: DataFrame, ids: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Word counts of the documents whose id is in column ``doc`` of ``ids``, almost all without a shuffle of texts.
 
     One bit map holds the wanted ids, a second the other ids that the first
     lets through. What is in the first alone is wanted for certain, and only
@@ -243,10 +254,9 @@ def texts_of(docs: DataFrame, ids: DataFrame, doc_id: str, text: str) -> DataFra
     wanted = send(bit_map(ids.select(key)))
     passed = rows.select("doc", "key").mapInArrow(partial(_sifted, inside=[wanted]), "doc long, key long")
     others = send(bit_map(passed.join(ids, "doc", "left_anti")))
-    columns = "doc long, key long, text string"
-    certain = rows.mapInArrow(partial(_sifted, inside=[wanted], outside=others), columns)
-    unclear = rows.mapInArrow(partial(_sifted, inside=[wanted, others]), columns).join(ids, "doc", "left_semi")
-    return certain.select("text").union(unclear.select("text"))
+    certain = rows.mapInArrow(partial(_sifted_counts, inside=[wanted], outside=others), COUNTS)
+    unclear = rows.mapInArrow(partial(_sifted, inside=[wanted, others]), "doc long, key long, text string").join(ids, "doc", "left_semi")
+    return certain.union(unclear.select("text").mapInArrow(_word_counts, COUNTS))
 
 
 @dataclass
@@ -335,7 +345,7 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     """
     docs = docs.drop("perplexity", "limit", "kept")
     ids = trusted.select(F.col(doc_id).cast("long").alias("doc")).where("doc IS NOT NULL").distinct().hint("merge")  # ids grow with the corpus, so they are never sent to all tasks
-    sums = text_bits(docs, train(texts_of(docs, ids, doc_id, text)), doc_id, text)
+    sums = text_bits(docs, fitted(counts_of(docs, ids, doc_id, text)), doc_id, text)
     is_trusted = F.col("trusted").isNotNull()
     scores = saved(
         sums.join(ids.withColumn("trusted", F.lit(True)), "doc", "left")
