@@ -14,8 +14,8 @@ from taskgrid.llm.tables import read, saved
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose perplexity is within the limit of their language."""
-    judged = quality_model.judge(docs, jobs.trusted_documents(spark, tables_dir))
+    """Documents whose perplexity and toxic words are within the limits of their language."""
+    judged = quality_model.judge(docs, jobs.trusted_documents(spark, tables_dir), toxic=jobs.toxic_documents(spark, tables_dir))
     return judged.where("kept").select(*docs.columns)
 
 

@@ -77,10 +77,15 @@ def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of the documents that were labelled toxic."""
+    return read(spark, tables_dir, "labels").where("toxic = 1").select("doc_id")
+
+
 def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents whose perplexity is within the limit of their language."""
+    """The documents whose perplexity and toxic words are within the limits of their language."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    judged = quality_model.judge(docs, trusted_documents(spark, tables_dir))
+    judged = quality_model.judge(docs, trusted_documents(spark, tables_dir), toxic=toxic_documents(spark, tables_dir))
     return judged.where("kept").select("doc_id", "lang", "perplexity", "limit", "kept")
 
 

@@ -12,6 +12,11 @@ most 1 / COMMON_SHARE of them are sent to all tasks.
 
 A document is rejected when its perplexity lies far above the usual range of
 its language: the limit comes from quantiles of the trusted documents there.
+
+A few insults hardly change the perplexity of a long text. So the words of
+texts known to be toxic are counted too, and a document is also rejected when
+its telling words, which are far likelier in those texts than in trusted ones,
+add up to more than is usual for trusted documents of its language.
 """
 
 from __future__ import annotations
@@ -41,6 +46,8 @@ PRIOR_CHARS = 200  # characters of usual text that every document is credited wi
 LEAST_CHARS = 100  # shorter texts do not take part in setting the limits
 LEAST_SHARE = 0.001
 COMMON_SHARE = 1e-6
+TELLING_BITS = 4.0  # a word is telling when toxic texts are over 2**4 times as likely to have it
+DOUBT = 0.15  # of a text, credited to both sides of that comparison, so that it takes three toxic texts to make a word telling
 
 
 @lru_cache
@@ -87,16 +94,18 @@ def letters(texts: list[str | None]) -> Letters:
     return Letters(points, codes, counted, ends)
 
 
-COUNTS = "word string, times long"
+COUNTS = "word string, times long, texts long"
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs; the empty word stands for the end of each text that has words."""
+    """How often each word occurs and in how many texts; the empty word stands for the end of each text that has words."""
     for part in text_slices(batches, "text"):
         texts = [found for t in part.column("text").to_pylist() if (found := (t or "").split())]
         times = Counter(chain.from_iterable(texts))
-        times[""] = len(texts)
-        yield pa.RecordBatch.from_arrays([pa.array(times.keys(), pa.string()), pa.array(times.values(), pa.int64())], ["word", "times"])
+        holding = Counter(chain.from_iterable(map(set, texts)))
+        times[""] = holding[""] = len(texts)
+        yield pa.RecordBatch.from_arrays([pa.array(times.keys(), pa.string()), pa.array(times.values(), pa.int64()), pa.array([holding[w] for w in times], pa.int64())],
+                                         ["word", "times", "texts"])
 
 
 def _spelling_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,13 +171,13 @@ def words(found: Letters, spelling: SpellingModel) -> Words:
 
 
 def _spelled(batches: Iterator[pa.RecordBatch], spelling) -> Iterator[pa.RecordBatch]:
-    """The hash and the spelling's bits of each word; the empty word has those of a text's end."""
+    """The hash and the spelling's bits of each word, and its other columns; the empty word has the bits of a text's end."""
     for part in text_slices(batches, "word"):
         w = words(letters(part.column("word").to_pylist()), spelling.value)
         key, bits = np.full(part.num_rows, EDGE), np.full(part.num_rows, spelling.value.bits[ONLY_SPACES], np.int64)
         inner = w.word != EDGE
         key[w.text[inner]], bits[w.text[inner]] = w.word[inner], w.spelling[inner]
-        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(bits), part.column("times")], ["key", "spelling", "times"])
+        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(bits), *part.columns[1:]], ["key", "spelling", *part.schema.names[1:]])
 
 
 def discount(counts: DataFrame, column: str) -> Column:
@@ -181,15 +190,16 @@ def discount(counts: DataFrame, column: str) -> Column:
 
 @dataclass
 class WordModel:
-    """``table`` has, for each known word, its ``key``, the bits it adds to the spelling and its count.
+    """``table`` has, for each known word, its ``key``, the bits it adds to the spelling, its count and how telling it is.
 
-    ``unknown`` are the bits it costs to fall back on the spelling of a word.
+    ``fair_telling`` is the latter as if one trusted text with the word were
+    missing. ``common`` marks the words that all tasks hold. ``unknown`` are
+    the bits it costs to fall back on the spelling of a word.
     """
 
     spelling: SpellingModel
     unknown: int
     table: DataFrame
-    tokens: int
 
 
 def train(trusted: DataFrame, text: str = "text") -> WordModel:
@@ -197,21 +207,38 @@ def train(trusted: DataFrame, text: str = "text") -> WordModel:
     return fitted(trusted.select(F.col(text).alias("text")).mapInArrow(_word_counts, COUNTS))
 
 
-def fitted(counted: DataFrame) -> WordModel:
-    """The model of a table of word counts, in which a word may have several rows."""
-    known = saved(counted.groupBy("word").agg(F.sum("times").alias("times")).where("times > 0"), "trusted-words")
-    counts = known.mapInArrow(_spelling_counts, "ngram long, count long").groupBy("ngram").agg(F.sum("count").alias("count")).toPandas()
+def telling(known: DataFrame, texts: Column) -> Column:
+    """Bits above TELLING_BITS by which toxic texts are likelier than trusted ones to have a word that ``texts`` trusted ones have."""
+    whole = known.where("word = ''").select("texts", "toxic").first()
+    ratio = whole.toxic / whole.texts if whole and whole.texts else 1.0
+    doubt = DOUBT * max(1.0, ratio)
+    bits = F.log2((F.col("toxic") + doubt) / (F.greatest(texts, F.lit(0)) * ratio + doubt)) - TELLING_BITS
+    return F.round(F.greatest(bits, F.lit(0.0)) * UNIT).cast("long")
+
+
+def fitted(counted: DataFrame, toxic: DataFrame | None = None) -> WordModel:
+    """The model of a table of word counts, in which a word may have several rows, and of those of toxic texts."""
+    none = F.lit(0).cast("long")
+    rows = counted.select("word", "times", "texts", none.alias("toxic"))
+    if toxic is not None:
+        rows = rows.union(toxic.select("word", none, none, "texts"))
+    known = saved(rows.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("times", "texts", "toxic")]).where("times > 0 OR toxic > 0"), "known-words")
+    trusted = known.where("times > 0")
+    counts = trusted.select("word", "times").mapInArrow(_spelling_counts, "ngram long, count long").groupBy("ngram").agg(F.sum("count").alias("count")).toPandas()
     spelling = SpellingModel.from_counts(counts["ngram"].to_numpy(np.int64), counts["count"].to_numpy(np.int64))
     sent = counted.sparkSession.sparkContext.broadcast(spelling)
-    cut = discount(known, "times")
-    tokens, taken = known.agg(F.sum("times"), F.sum(cut)).first()
+    cut = discount(trusted, "times")
+    tokens, taken = trusted.agg(F.sum("times"), F.sum(cut)).first()
     share = taken / tokens if tokens else 1.0
     unknown = float(-np.log2(share))
     spelled = F.col("spelling") / UNIT
     chance = (F.col("times") - cut) / float(tokens or 1) + share * F.pow(F.lit(2.0), -spelled)
-    table = known.mapInArrow(partial(_spelled, spelling=sent), "key long, spelling long, times long").select(
-        "key", F.round((-F.log2(chance) - spelled - unknown) * UNIT).cast("long").alias("bits"), "times")
-    return WordModel(spelling, round(unknown * UNIT), saved(table, "word-model"), tokens or 0)
+    size = known.agg(F.sum(F.col("times") + F.col("toxic"))).first()[0] or 0
+    words_known = known.select("word", "times", telling(known, F.col("texts")).alias("telling"), telling(known, F.col("texts") - 1).alias("fair_telling"),
+                               (F.col("times") + F.col("toxic") >= COMMON_SHARE * size).alias("common"))
+    table = words_known.mapInArrow(partial(_spelled, spelling=sent), "key long, spelling long, times long, telling long, fair_telling long, common boolean").select(
+        "key", F.when(F.col("times") > 0, F.round((-F.log2(chance) - spelled - unknown) * UNIT).cast("long")).otherwise(0).alias("bits"), "times", "telling", "fair_telling", "common")
+    return WordModel(spelling, round(unknown * UNIT), saved(table, "word-model"))
 
 
 def bit_map(keys: DataFrame) -> np.ndarray:
@@ -268,19 +295,18 @@ class TaskModel:
     keys: np.ndarray
     bits: np.ndarray
     times: np.ndarray
+    telling: np.ndarray
+    fair_telling: np.ndarray
     held: np.ndarray
 
     @staticmethod
     def of(model: WordModel) -> TaskModel:
-        common = F.col("times") >= COMMON_SHARE * model.tokens
-        top = model.table.where(common).toPandas()
-        keys = top["key"].to_numpy(np.int64)
-        order = np.argsort(keys)
-        held = bit_map(model.table.where(~common))
-        return TaskModel(model.spelling, model.unknown, keys[order], top["bits"].to_numpy(np.int64)[order], top["times"].to_numpy(np.int64)[order], held)
+        top = model.table.where("common").toPandas().sort_values("key")
+        columns = [top[c].to_numpy(np.int64) for c in ("key", "bits", "times", "telling", "fair_telling")]
+        return TaskModel(model.spelling, model.unknown, *columns, bit_map(model.table.where("NOT common")))
 
 
-ASKED = "doc long, twin int, key long, times long, bits long, fair_bits long, size long"
+ASKED = "doc long, twin int, key long, times long, bits long, fair_bits long, size long, telling long, fair_telling long"
 
 
 def _asked(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
@@ -301,41 +327,47 @@ def _asked(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
         np.add.at(bits, text[here], times[here] * m.bits[at[here]])
         others = here & (m.times[at] > times) if len(m.keys) else here
         np.add.at(fair, text[others], times[others] * m.bits[at[others]])
+        told, fair_told = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        np.add.at(told, text[here], m.telling[at[here]])
+        np.add.at(fair_told, text[here], m.fair_telling[at[here]])
         size = np.diff(np.concatenate([[0], np.cumsum(found.counted)])[np.concatenate([[0], found.ends])])
         ask = np.flatnonzero(~here & may_hold(m.held, key))
         row = np.concatenate([np.arange(n), text[ask]])
         none = np.zeros(len(ask), np.int64)
         doc = part.column("doc").to_numpy()
         own = mixed(doc.view(np.uint64) + np.arange(n, dtype=np.uint64)).view(np.int64)  # spreads these rows; they match nothing, as they ask zero times
-        longs = [np.concatenate(x) for x in ([own, key[ask]], [np.zeros(n, np.int64), times[ask]], [bits, none], [fair, none], [size, none])]
+        longs = [np.concatenate(x) for x in ([own, key[ask]], [np.zeros(n, np.int64), times[ask]], [bits, none], [fair, none], [size, none], [told, none], [fair_told, none])]
         yield pa.RecordBatch.from_arrays([part.column("doc").take(pa.array(row)), part.column("twin").take(pa.array(row)), *[pa.array(x, pa.int64()) for x in longs]],
                                          [f.split()[0] for f in ASKED.split(", ")])
 
 
 def text_bits(docs: DataFrame, model: WordModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document (doc, twin): ``bits``, ``fair_bits`` and ``size`` in characters, summed over exact repeats of its row.
+    """Per document (doc, twin): ``bits``, ``telling`` and ``size`` in characters, summed over exact repeats of its row.
 
     ``fair_bits`` leaves out what the model knows from as many occurrences as
-    this text has, so that a text the model was trained on is no evidence for
-    itself.
+    this text has, and ``fair_telling`` one trusted text, so that a text the
+    model was trained on is no evidence for itself.
     """
     sent = docs.sparkSession.sparkContext.broadcast(TaskModel.of(model))
     asked = docs.select(*document_key(doc_id, text), F.col(text).alias("_text")).mapInArrow(partial(_asked, model=sent), ASKED)
-    known = model.table.where(F.col("times") < COMMON_SHARE * model.tokens).select("key", F.col("bits").alias("more"), F.col("times").alias("seen"))
+    known = model.table.where("NOT common").select("key", F.col("bits").alias("more"), F.col("times").alias("seen"), F.col("telling").alias("tells"), F.col("fair_telling").alias("fair_tells"))
     more = F.coalesce(F.col("times") * F.col("more"), F.lit(0))
+    told = lambda own, found: F.sum(F.col(own) + F.when(F.col("times") > 0, F.coalesce(found, F.lit(0))).otherwise(0)).alias(own)
     return (
         asked.join(known, "key", "left").where("times = 0 OR more IS NOT NULL")
         .groupBy("doc", "twin")
         .agg(F.sum(F.col("bits") + more).alias("bits"), F.sum(F.col("fair_bits") + F.when(F.col("seen") > F.col("times"), more).otherwise(0)).alias("fair_bits"),
-             F.sum("size").alias("size"), F.count_if(F.col("times") == 0).alias("copies"))
+             told("telling", "tells"), told("fair_telling", "fair_tells"), F.sum("size").alias("size"), F.count_if(F.col("times") == 0).alias("copies"))
     )
 
 
-def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", toxic: DataFrame | None = None) -> DataFrame:
     """``docs`` with ``perplexity`` (per character), ``limit`` and ``kept``, by a model of the documents whose id is in ``trusted``.
 
     The limit of a language lies twice as far above the median of its trusted
-    documents as their 99th percentile does. A language with less than a
+    documents as their 99th percentile does. A document is also not kept when
+    its words are more telling of the documents whose id is in ``toxic`` than a
+    limit from the 99.5th percentile allows, whatever its perplexity. A language with less than a
     thousandth of the trusted documents, and a null one, take the limits of all
     languages together. Without trusted documents nothing is rejected.
 
@@ -344,28 +376,32 @@ def judge(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     repeated. Columns of ``docs`` with the three new names are replaced.
     """
     docs = docs.drop("perplexity", "limit", "kept")
-    ids = trusted.select(F.col(doc_id).cast("long").alias("doc")).where("doc IS NOT NULL").distinct().hint("merge")  # ids grow with the corpus, so they are never sent to all tasks
-    sums = text_bits(docs, fitted(counts_of(docs, ids, doc_id, text)), doc_id, text)
+    ids_of = lambda df: df.select(F.col(doc_id).cast("long").alias("doc")).where("doc IS NOT NULL").distinct().hint("merge")  # ids grow with the corpus, so they are never sent to all tasks
+    ids = ids_of(trusted)
+    bad = None if toxic is None else counts_of(docs, ids_of(toxic), doc_id, text)
+    sums = text_bits(docs, fitted(counts_of(docs, ids, doc_id, text), bad), doc_id, text)
     is_trusted = F.col("trusted").isNotNull()
     scores = saved(
         sums.join(ids.withColumn("trusted", F.lit(True)), "doc", "left")
         .select("doc", "twin", is_trusted.alias("trusted"), (F.when(is_trusted, F.col("fair_bits")).otherwise(F.col("bits")) / UNIT / F.col("copies")).alias("bits"),
+                (F.when(is_trusted, F.col("fair_telling")).otherwise(F.col("telling")) / UNIT / F.col("copies")).alias("telling"),
                 (F.col("size") / F.col("copies")).alias("size")), "text-scores")
     good = (
         docs.select(*document_key(doc_id, text), F.col(lang).alias("lang"))
         .join(scores.where(F.col("trusted") & (F.col("size") >= LEAST_CHARS)).hint("merge"), ["doc", "twin"])
-        .select("lang", (F.col("bits") / F.col("size")).alias("rate"))
+        .select("lang", (F.col("bits") / F.col("size")).alias("rate"), "telling")
     )
     good = saved(good, "trusted-scores")
-    marks = F.percentile_approx("rate", [0.5, 0.99], 1000)
-    count, both = good.agg(F.count(F.lit(1)), marks).first()
-    usual, most = (both[0], both[0] + 2 * (both[1] - both[0])) if count else (0.0, float("inf"))
+    marks, told = F.percentile_approx("rate", [0.5, 0.99], 1000), F.percentile_approx("telling", [0.5, 0.995], 1000)
+    count, both, tells = good.agg(F.count(F.lit(1)), marks, told).first()
+    usual, most, most_telling = (both[0], 2 * both[1] - both[0], 2 * tells[1] - tells[0]) if count else (0.0, float("inf"), float("inf"))
     # At most 1 / LEAST_SHARE languages have limits of their own, so the table is always small.
     limits = F.broadcast(saved(
-        good.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"), marks.alias("marks")).where(F.col("documents") >= LEAST_SHARE * count)
-        .select(F.col("lang").alias("_lang"), F.expr("marks[0]").alias("_usual"), F.expr("2 * marks[1] - marks[0]").alias("_most")), "quality-limits"))
+        good.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"), marks.alias("marks"), told.alias("told")).where(F.col("documents") >= LEAST_SHARE * count)
+        .select(F.col("lang").alias("_lang"), F.expr("marks[0]").alias("_usual"), F.expr("2 * marks[1] - marks[0]").alias("_most"), F.expr("2 * told[1] - told[0]").alias("_most_telling")), "quality-limits"))
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(lang).alias("_of"), *document_key(doc_id, text))
     scored = rows.join(scores.hint("merge"), ["doc", "twin"]).join(limits, F.col("_of") == F.col("_lang"), "left")
     rate = (F.col("bits") + PRIOR_CHARS * F.coalesce("_usual", F.lit(usual))) / (F.col("size") + PRIOR_CHARS)
     limit = F.coalesce("_most", F.lit(most))
-    return scored.select("_row.*", F.pow(F.lit(2.0), rate).alias("perplexity"), F.pow(F.lit(2.0), limit).alias("limit"), (rate <= limit).alias("kept"))
+    kept = (rate <= limit) & (F.col("telling") <= F.coalesce("_most_telling", F.lit(most_telling)))
+    return scored.select("_row.*", F.pow(F.lit(2.0), rate).alias("perplexity"), F.pow(F.lit(2.0), limit).alias("limit"), kept.alias("kept"))

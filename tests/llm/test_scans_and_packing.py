@@ -123,6 +123,18 @@ def test_junk_is_rejected(spark):
     assert quality_model.judge(docs.limit(0), ids).count() == 0
 
 
+def test_a_few_toxic_words_reject_a_long_text(spark):
+    # Made-up texts; "grobbel" and "snarf" stand for insults.
+    rng = random.Random(4)
+    prose = lambda *more: " ".join(rng.sample([*rng.choices(["the", "river", "stone", "was", "cold", "and", "bright", "morning"], k=300), f"x{rng.randrange(10**6)}", *more], 301 + len(more)))
+    rows = [(i, prose(), "en") for i in range(200)] + [(300 + i, prose(rng.choice(["grobbel", "snarf"])), "en") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted, toxic = docs.where("doc_id < 150").select("doc_id"), docs.where("doc_id BETWEEN 300 AND 319").select("doc_id")
+    kept = {r.doc_id for r in quality_model.judge(docs, trusted, toxic=toxic).where("kept").collect()}
+    assert not kept & set(range(300, 340)) and len(kept) >= 198
+    assert quality_model.judge(docs, trusted.limit(0), toxic=toxic).where("kept").count() == len(rows)
+
+
 def test_page_texts_and_held_out_layouts(spark):
     body = "<article><h1>Big &amp; old</h1><p>One,<b>two</b><br>three   four.<p>Five.</article>"
     rows = [(1, f"<html><head><title>t</title></head><body><nav><ul><li><a href='/'>Home</a></ul></nav>{body}<footer>&copy; us</footer></body>", "a"), (2, None, "b"), (3, "", None)]
