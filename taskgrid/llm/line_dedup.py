@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskgrid.llm.arrow_tools import RollingHash, joined_bytes, mixed, text_slices
+from taskgrid.llm.arrow_tools import WHITE, RollingHash, joined_bytes, mixed, text_slices
 from taskgrid.llm.spans import document_key, without_spans
 from taskgrid.llm.tables import saved
 
-MIN_CHARS = 40
+MIN_CHARS = 1  # any line that is not blank
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -67,7 +67,8 @@ def _ranked(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Record
         starts = np.concatenate([[0], stops[:-1] + 1])
         doc = np.searchsorted(texts, starts, side="right") - 1
         points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        at, length = windows(points[stops] - points[starts], doc, least)
+        ink = np.concatenate([[0], np.cumsum(~WHITE[data])])
+        at, length = windows(np.where(ink[stops] > ink[starts], points[stops] - points[starts], 0), doc, least)
         ranks = [prefix_ranks(h.ranges(data + np.uint64(1), starts, stops), at, length).view(np.int64) for h in hashes]
         first = np.searchsorted(doc, doc[at])
         rows = pa.array(doc[at])
@@ -93,8 +94,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """``docs`` without later copies of repeated line runs, with ``n_lines`` and ``n_removed``.
 
     A run counts when its lines have at least ``min_chars`` characters
-    together, so short lines go only as part of a longer repeated run. The
-    earliest copy (smallest id, then first line) stays. A text of which every
+    together, where blank lines have none. So by default any line goes that
+    stands earlier too, and blank lines go only as part of a repeated run with
+    another line. The earliest copy (smallest id, then first line) stays. A text of which every
     line goes becomes empty; a null text stays null. Exact repeats of a row
     count as one document and each keeps the same text. Columns of ``docs``
     named n_lines or n_removed are replaced.

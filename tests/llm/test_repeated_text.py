@@ -63,6 +63,13 @@ def brute_lines(rows, least):
     return sorted((str(i), *out[i, t or ""]) for i, t in rows)
 
 
+def test_short_lines_go_and_lone_blank_lines_stay(texts):
+    rows = [(1, "one\n\nAll rights reserved.\n \ntwo"), (2, "three\n\nAll rights reserved.\nfour\n \n\nfive"), (3, "six\n \n\nseven\ntwo"), (4, "two")]
+    got = drop_repeated_lines(texts(rows)).collect()
+    assert sorted((r.doc_id, r.text, r.n_lines, r.n_removed) for r in got) == [
+        (1, rows[0][1], 5, 0), (2, "three\nfour\n \n\nfive", 7, 2), (3, "six\n \n\nseven", 5, 1), (4, "", 1, 1)]
+
+
 def test_lines_equal_a_plain_search(texts):
     rng = random.Random(5)
     pool = ["", "a", "short", "é" * 7, "a line of some length", "a long line that passes the limit on its own"]
