@@ -35,7 +35,7 @@ SAMPLE_PAGES, LAYOUTS = 200, 400
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data dfn em font i img input ins del kbd label mark math meter nobr picture progress q rp rt ruby s samp small source span strike strong sub sup svg time tt u var wbr".split())
 # Elements without a closing tag, and those whose content is never text to read.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = "script|style|noscript|template|textarea|select|button|iframe|object|svg|head|title"
+HIDDEN = "script|style|noscript|template|textarea|select|button|iframe|object|svg|title"
 # Elements that a new element of the same kind, or a new block, closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "tbody": {"thead", "tbody", "tr", "td", "th"}}
 
@@ -45,7 +45,8 @@ OTHER_WORDS = frozenset("ad ads advert advertisement banner breadcrumb comment c
 ARTICLE_TAGS, OTHER_TAGS = frozenset({"article", "main"}), frozenset({"nav", "footer", "aside", "header", "form", "menu", "dialog"})
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"  # an empty svg has no end tag
+    rf"|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>", re.I | re.S)
 ATTRIBUTES = re.compile(r"""(?:^|\s)(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]+|[a-z]+")
@@ -100,7 +101,7 @@ def parse(source: str) -> Page:
         while len(open_nodes) > 1 and (names[-1] == "p" or names[-1] in CLOSES.get(tag, ())):
             open_nodes.pop()
             names.pop()
-        if tag == "html" or tag in VOID:
+        if tag in ("html", "head") or tag in VOID:  # both may lack their end tag
             continue
         page.tags.append(tag)
         page.parents.append(open_nodes[-1])

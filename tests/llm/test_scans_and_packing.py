@@ -152,6 +152,13 @@ def test_page_texts_and_held_out_layouts(spark):
     assert right / total > 0.97
 
 
+def test_text_after_an_open_head_or_an_empty_svg_is_read():
+    body = "<body><p>One <svg class='a>b' />two</p><svg/><p>three<svg><title>no</title><path d='x'/></svg></p><svg width=\"1\"><text>no</text></svg>"
+    for head in ("<head><title>no</title><style>no</style>", "<head><title>no</title></head>", ""):
+        page = html_text.parse(f"<html>{head}{body}")
+        assert [t for _, t in page.texts] == ["One two", "three"] and page.tags == ["html", "body", "p", "p"]
+
+
 def test_packing_loses_no_token(spark, texts):
     from tokenizers import Tokenizer
 
