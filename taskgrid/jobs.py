@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskgrid.operators import cards, changes, learn, metrics, repair, submissions
+from taskgrid.operators import cards, changes, learn, metrics, people, repair, submissions, versions
 from taskgrid.operators.filters import WorklistFilter, due_on, due_within, equals_filter, follow_up_on, overdue, search
 from taskgrid.operators.filters import lookup_tasks as _lookup
 from taskgrid.operators.ordering import order_worklist as _order_worklist
 from taskgrid.operators.ordering import top_k
-from taskgrid.plans import history, pages, views, worklists
+from taskgrid.plans import history, pages, refresh, views, worklists
 from taskgrid.session import work_dir
 from taskgrid.sources import records, snapshots
 from taskgrid.sources.export import export_report
@@ -181,6 +181,11 @@ def assignee_list(spark, tables_dir):
     return metrics.assignee_list(_tasks(spark, tables_dir))
 
 
+def unify_assignees(spark, tables_dir):
+    """One spelling per assignee for every task: the one most of the person's tasks carry."""
+    return people.unify_assignees(_tasks(spark, tables_dir))
+
+
 def assignee_workload(spark, tables_dir, as_of=DEFAULT_AS_OF):
     """Open, overdue, due-this-week and completed counts per non-blank assignee."""
     return metrics.assignee_workload(_tasks(spark, tables_dir), as_of)
@@ -246,7 +251,7 @@ def approval_queue(spark, tables_dir, as_of=DEFAULT_AS_OF):
 def _exported(spark, report, name, as_of, out_dir):
     """Write a report as its headed file set (13 columns in worklist order); return the numbered rows."""
     out_dir = out_dir or work_dir(spark, name)
-    export_report(report, out_dir, name, as_of)
+    export_report(report, out_dir, name, as_of, order_by=None)
     return report
 
 
@@ -308,6 +313,11 @@ def normalize_submissions(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return submissions.normalize_submissions(read_table(spark, tables_dir, "task_submissions"), as_of)
 
 
+def double_submits(spark, tables_dir, window=10):
+    """Submissions that were sent again within ``window`` seconds, each with the first one of its chain."""
+    return submissions.double_submits(read_table(spark, tables_dir, "task_submissions"), window)
+
+
 def insert_tasks(spark, tables_dir, next_id=None, out_dir=None):
     """Fresh task ids for accepted submissions, in submission order.
 
@@ -321,7 +331,7 @@ def insert_tasks(spark, tables_dir, next_id=None, out_dir=None):
     ids = spark.read.parquet(f"{out_dir}/ids")
     top = max_value(ids, "id")
     nxt = first if top is None else int(top) + 1
-    spark.createDataFrame([(None, nxt, None, "insert_tasks")], snapshots.META_SCHEMA).coalesce(1).write.mode(
+    spark.createDataFrame([(None, nxt, None, "insert_tasks", None)], snapshots.META_SCHEMA).coalesce(1).write.mode(
         "overwrite").json(f"{out_dir}/meta")
     return ids
 
@@ -385,6 +395,25 @@ def change_log_audit(spark, tables_dir, out_dir=None):
     return stored
 
 
+def refresh_from_new_changes(spark, tables_dir, since=dt.datetime(2025, 3, 16, tzinfo=dt.timezone.utc), store_dir=None):
+    """Bring the stored task table up to date from only the clicks received since; every task this changes.
+
+    Without a stored table in ``store_dir``, the one of all clicks received
+    before ``since`` is written first. A further run with the same folder takes
+    up only what has arrived in between.
+    """
+    store_dir = store_dir or work_dir(spark, "task_table")
+    tasks, log = _tasks(spark, tables_dir), _changes(spark, tables_dir)
+    if snapshots.latest_version(spark, store_dir) is None:
+        refresh.first_table(tasks, log, snapshots.version_path(store_dir, 1), before=since)
+    return refresh.refresh(spark, store_dir, tasks, log)
+
+
+def task_history(spark, tables_dir):
+    """Every version of every task, with the clicks and times that started and ended it."""
+    return versions.task_versions(_tasks(spark, tables_dir), _changes(spark, tables_dir))
+
+
 def snapshot_at_time(spark, tables_dir, t=dt.datetime(2025, 3, 8, tzinfo=dt.timezone.utc)):
     """The table as it stood at time t."""
     return changes.snapshot_at(_tasks(spark, tables_dir), _changes(spark, tables_dir), t)
@@ -395,6 +424,11 @@ def dashboard_history(spark, tables_dir, first_day=dt.date(2025, 3, 1), last_day
     return history.dashboard_history(_tasks(spark, tables_dir), _changes(spark, tables_dir), first_day, last_day)
 
 
+def backlog_flow(spark, tables_dir, first_day=dt.date(2025, 3, 1), last_day=dt.date(2025, 3, 16)):
+    """Open tasks at the start and end of each day per department, with those that entered and departed."""
+    return history.backlog_flow(_tasks(spark, tables_dir), _changes(spark, tables_dir), first_day, last_day)
+
+
 # --- the JSON export ----------------------------------------------------------
 
 def ingest_task_records(spark, tables_dir, out_dir=None):

@@ -76,11 +76,17 @@ def active_by_department(tasks: DataFrame) -> DataFrame:
     Departments are taken as stored, so '' and off-list spellings are groups
     of their own; null departments and idle departments do not appear.
     """
-    counts = (
-        tasks.where(open_listed() & F.col("department").isNotNull())
-        .groupBy("department")
-        .agg(F.count(F.lit(1)).alias("active_tasks"))
-    )
+    return ranked_departments(department_counts(tasks))
+
+
+def department_counts(tasks: DataFrame, weight: Column | None = None) -> DataFrame:
+    """(department, active_tasks): listed-open tasks per non-null department; with ``weight`` a row counts so many times."""
+    active = tasks.where(open_listed() & F.col("department").isNotNull())
+    return active.groupBy("department").agg(F.sum(F.lit(1) if weight is None else weight).alias("active_tasks"))
+
+
+def ranked_departments(counts: DataFrame) -> DataFrame:
+    """Departments with their ``position``, largest first, then by name in code-point order."""
     ranked = with_position(counts, [F.col("active_tasks").desc(), F.col("department").asc()])
     return ranked.select("department", "active_tasks", "position")
 

@@ -93,6 +93,41 @@ def with_position(
     )
 
 
+def with_positions(df: DataFrame, order: Sequence[Column], members: dict[str, Column], name: str = "position",
+                   num_partitions: int | None = None) -> dict[str, DataFrame]:
+    """Several lists of one table, each with a 1-based ``name`` column in ``order``, from a single sort.
+
+    ``members`` says which rows belong to each list; a row in several lists is
+    sorted and stored once. Each partition of the sorted rows numbers the
+    members of a list as it reads them, and the list's counts in the partitions
+    before are added. Cost: as :func:`with_position` without groups, whatever
+    the number of lists.
+    """
+    flags = {label: f"_pos_in_{i}" for i, label in enumerate(members)}
+    flagged = df.select("*", *[F.coalesce(members[label], F.lit(False)).alias(flag) for label, flag in flags.items()])
+    checkpoint_root(df.sparkSession)
+    ranged = (
+        flagged.where(F.array_contains(F.array(*flags.values()), True))
+        .repartitionByRange(_num_partitions(df, num_partitions), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pos_part", F.spark_partition_id())
+        .checkpoint(eager=False)
+    )
+    counts = ranged.groupBy("_pos_part").agg(*[F.count_if(flag).alias(flag) for flag in flags.values()])
+    before = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: the size is bounded by the partition count.
+    offsets = counts.select("_pos_part", *[F.coalesce(F.sum(flag).over(before), F.lit(0)).alias(flag) for flag in flags.values()])
+    in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # its upper bits number the partition
+
+    def numbered(flag: str) -> DataFrame:
+        rows = ranged.where(flag).drop(*flags.values()).withColumn("_pos_row", in_partition)
+        offset = offsets.select("_pos_part", F.col(flag).alias("_pos_offset"))
+        position = (F.col("_pos_offset") + F.col("_pos_row") + 1).cast("long")
+        return rows.join(F.broadcast(offset), "_pos_part").withColumn(name, position).drop("_pos_part", "_pos_row", "_pos_offset")
+
+    return {label: numbered(flag) for label, flag in flags.items()}
+
+
 def order_worklist(tasks: DataFrame, name: str = "position", columns=("id", "priority", "due_date")) -> DataFrame:
     """Tasks (projected to ``columns``) with their 1-based position in worklist order."""
     return with_position(tasks.select(*columns), worklist_order(), name=name)

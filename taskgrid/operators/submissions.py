@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskgrid.functions.scoring import as_date
@@ -97,3 +97,40 @@ def new_task_rows(submissions: DataFrame, as_of: dt.date, next_id: int, now: dt.
 def add_tasks(tasks: DataFrame, submissions: DataFrame, as_of: dt.date, next_id: int, now: dt.datetime) -> DataFrame:
     """The next snapshot: every task unchanged plus the accepted submissions."""
     return tasks.select(*TASK_COLUMNS).unionByName(new_task_rows(submissions, as_of, next_id, now))
+
+
+def double_submits(submissions: DataFrame, window: int = 10, block_seconds: int = 3600) -> DataFrame:
+    """(submission_id, original_id) for every submission that repeats an equal one sent at most ``window`` seconds before.
+
+    Equal means all ten form fields as submitted: null differs from '', and
+    case and white space count. Each repeat names the first submission of its
+    chain, so three clicks with 8 seconds between them give two rows with the
+    same ``original_id``.
+
+    A form that very many people send is cut into blocks of ``block_seconds``.
+    Only the last time and the last first-of-chain pass from block to block, so
+    chains may cross blocks and no task holds every copy of a common form.
+    """
+    form = F.sha2(F.to_json(F.struct(*EDITABLE_FIELDS), {"ignoreNullFields": "false"}), 256)
+    sent = submissions.select("submission_id", form.alias("form"), F.unix_micros("submitted_at").alias("at"))
+    sent = sent.withColumn("block", F.floor(F.col("at") / F.lit(block_seconds * 1_000_000)).cast("long"))
+    order = Window.partitionBy("form", "block").orderBy("at", "submission_id")
+    apart = F.lit(window * 1_000_000)
+    rows = sent.withColumn("gap", F.col("at") - F.lag("at").over(order))
+    # Whether the first row of a block starts a chain is known only from the blocks before.
+    blocks = rows.groupBy("form", "block").agg(
+        F.min(F.struct("at", "submission_id")).alias("first"),
+        F.max("at").alias("last_at"),
+        F.max(F.when(F.col("gap") > apart, F.struct("at", "submission_id"))).alias("start"),
+    )
+    by_block = Window.partitionBy("form").orderBy("block")
+    opens = F.coalesce(F.col("first.at") - F.lag("last_at").over(by_block) > apart, F.lit(True))
+    blocks = blocks.withColumn("opens", opens).withColumn("start", F.coalesce("start", F.when(F.col("opens"), F.col("first"))))
+    carried = blocks.select(
+        "form", "block", F.when(F.col("opens"), F.col("first.submission_id")).alias("opened"),
+        F.last("start.submission_id", ignorenulls=True).over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+    )
+    starts = F.when(F.col("gap") > apart, F.col("submission_id"))
+    in_block = F.last(starts, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    chained = rows.withColumn("start", in_block).join(carried, ["form", "block"])
+    return chained.select("submission_id", F.coalesce("start", "opened", "before").alias("original_id")).where("submission_id <> original_id")

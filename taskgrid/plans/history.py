@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskgrid.functions.scoring import priority_rank
+from taskgrid.functions.status import is_completed, open_or_null
 from taskgrid.operators.changes import (
     DEFAULT_BLOCK,
     change_summary,
@@ -249,3 +250,47 @@ def priority_escalations(tasks: DataFrame, changes: DataFrame, block: int = DEFA
     )
     raised = (F.col("op") == "update") & (priority_rank(F.col("to_priority")) < priority_rank(F.col("from_priority")))
     return out.where(raised).drop("op")
+
+
+def backlog_flow(tasks: DataFrame, changes: DataFrame, first_day: dt.date, last_day: dt.date,
+                 block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Open tasks per day and department: at the start and end of the day, entered, departed and completed.
+
+    A day compares the table at its start with that at its end (UTC). Open is
+    the dashboard rule. A task enters a department's open work when it is new,
+    reopened or moved in, and departs when it is closed, deleted or moved away;
+    what happens and is undone within the day doesn't count. ``completed``
+    counts departed tasks that end the day as Completed, in any department.
+
+    A task's states at the day ends are compared with their neighbours, at most
+    one row per task and day; these collapse into few (department, span)
+    profiles before they are spread over the days.
+    """
+    eve = first_day - dt.timedelta(days=1)
+    states = daily_versions(tasks, changes, eve, last_day, block, fields=("department", "status"))
+    by_day = Window.partitionBy("id").orderBy("day_from")
+    seen = F.struct("day_from", "day_to", "department", open_or_null().alias("open"), is_completed().alias("done"))
+    near = states.select("id", "day_from", seen.alias("own")).select(
+        "own", F.lag("own").over(by_day).alias("last"), F.lead("own").over(by_day).alias("next"))
+    went_on = F.col("next.day_from") == F.date_add("own.day_to", 1)
+    came_from = F.col("last.day_to") == F.date_sub("own.day_from", 1)
+    same = lambda other: F.col(f"{other}.open") & F.col(f"{other}.department").eqNullSafe(F.col("own.department"))
+    spans = near.where("own.open").select(
+        "own.department", "own.day_from", "own.day_to",
+        (~F.coalesce(came_from & same("last"), F.lit(False))).alias("enters"),
+        (~F.coalesce(went_on & same("next"), F.lit(False))).alias("departs"),
+        F.coalesce(went_on & F.col("next.done"), F.lit(False)).alias("done"),
+    )
+    few = spans.groupBy(*spans.columns).agg(F.count(F.lit(1)).alias("n"))
+    until = F.least(F.date_add("day_to", 1), F.lit(last_day))
+    from_day = F.greatest("day_from", F.lit(first_day))
+    days = few.where(from_day <= until).withColumn("day", F.explode(F.sequence(from_day, until)))
+    total = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+    started, over = F.col("day") == F.col("day_from"), F.col("day") > F.col("day_to")
+    return days.groupBy("day", "department").agg(
+        total(~started).alias("opening"),
+        total(started & F.col("enters")).alias("entered"),
+        total(over & F.col("departs")).alias("departed"),
+        total(over & F.col("done")).alias("completed"),
+        total(~over).alias("closing"),
+    )

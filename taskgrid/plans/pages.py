@@ -17,8 +17,7 @@ from taskgrid.functions.status import open_listed
 from taskgrid.operators import metrics
 from taskgrid.operators.cards import card_columns
 from taskgrid.operators.filters import equals_filter, follow_up_on, overdue
-from taskgrid.operators.changes import apply_changes
-from taskgrid.plans import views
+from taskgrid.plans import refresh, views
 from taskgrid.sources import snapshots
 from taskgrid.sources.export import export_report, read_report, report_stem
 from taskgrid.vocab import APPROVAL_DEPARTMENT, TASK_COLUMNS, TASK_SCHEMA
@@ -111,7 +110,7 @@ def export_reports(tasks: DataFrame, out_dir: str, as_of: dt.date, status=None,
     spark = tasks.sparkSession
     rows = []
     for name, df in report_frames(tasks, status, priority, department).items():
-        path = export_report(df, out_dir, name, as_of)
+        path = export_report(df, out_dir, name, as_of, order_by=None)
         back = read_report(spark, path, TASK_SCHEMA)
         metrics.column_widths(back).write.mode("overwrite").parquet(f"{path}_widths")
         rows.append((name, report_stem(name, as_of), back.count()))
@@ -121,15 +120,19 @@ def export_reports(tasks: DataFrame, out_dir: str, as_of: dt.date, status=None,
 def nightly_refresh(spark: SparkSession, tasks: DataFrame, changes: DataFrame, out_dir: str, as_of: dt.date) -> DataFrame:
     """Replay the day's changes, write the next snapshot, then publish every view for as_of.
 
-    The snapshot for as_of is written once; a rerun finds it committed and
-    publishes from it again, so no change is applied twice. Returns (name,
-    rows) per published output.
+    The snapshot for as_of is written once, from that of the last day before it
+    and the clicks received since; a rerun finds it committed and publishes
+    from it again, so no change is applied twice. Returns (name, rows) per
+    published output.
     """
-    snap_path = f"{out_dir.rstrip('/')}/snapshot/{as_of.isoformat()}"
+    root = f"{out_dir.rstrip('/')}/snapshot"
+    snap_path = f"{root}/{as_of.isoformat()}"
     if not snapshots.is_committed(spark, snap_path):
-        result = apply_changes(tasks, changes)
-        max_seq = snapshots.max_value(changes, "seq")
-        snapshots.write_snapshot(result, snap_path, max_seq=max_seq)
+        earlier = snapshots.latest_folder(spark, root, below=as_of.isoformat())
+        if earlier is None:
+            refresh.first_table(tasks, changes, snap_path)
+        else:
+            refresh.next_table(spark, f"{root}/{earlier}", snap_path, tasks, changes)
     snap = snapshots.read_snapshot(spark, snap_path)
     views_dir = f"{out_dir.rstrip('/')}/views/{as_of.isoformat()}"
     outputs = {}

@@ -15,7 +15,7 @@ from taskgrid.functions.text import or_placeholder
 from taskgrid.operators.cards import CARD_COLUMNS, card_columns
 from taskgrid.operators.changes import utc_date
 from taskgrid.operators.filters import WorklistFilter, due_on, equals_filter, follow_up_on, overdue
-from taskgrid.operators.ordering import top_k, with_position, worklist_order
+from taskgrid.operators.ordering import top_k, with_position, with_positions, worklist_order
 from taskgrid.vocab import APPROVAL_DEPARTMENT, TASK_COLUMNS
 
 
@@ -132,18 +132,8 @@ def task_board(tasks: DataFrame, spec: WorklistFilter, as_of) -> DataFrame:
 
 
 def numbered_lists(tasks: DataFrame, members: dict[str, Column]) -> dict[str, DataFrame]:
-    """Several lists of one table, each numbered in worklist order, in one pass.
-
-    Every task is tagged with the lists it belongs to, the tagged rows are
-    numbered per list with one distributed numbering (one range shuffle and
-    one checkpoint for all lists), and each list is then a filter on the
-    result.
-    """
-    names = list(members)
-    tags = F.array(*[F.when(F.coalesce(members[n], F.lit(False)), F.lit(n)) for n in names])
-    tagged = tasks.withColumn("_list", F.explode(F.array_compact(tags)))
-    numbered = with_position(tagged, worklist_order(), by=["_list"])
-    return {n: numbered.where(F.col("_list") == F.lit(n)).drop("_list") for n in names}
+    """Several lists of one table, each numbered in worklist order, from one sort (see ``with_positions``)."""
+    return with_positions(tasks, worklist_order(), members)
 
 
 def board_tab_counts(board: DataFrame) -> DataFrame:

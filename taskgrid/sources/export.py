@@ -50,7 +50,8 @@ def export_report(report: DataFrame, out_dir: str, name: str, as_of: dt.date, or
 
     The files hold ``columns`` (the 13 task columns by default) with rows in
     ``order_by`` order: Spark range-partitions and sorts, so part files read
-    in name order give the report order.
+    in name order give the report order. Numbered lists are sorted already;
+    with ``order_by`` None they are written as they are.
     """
     path = f"{out_dir.rstrip('/')}/{report_stem(name, as_of)}"
     df = report.orderBy(order_by) if order_by else report

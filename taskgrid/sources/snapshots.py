@@ -1,7 +1,8 @@
 """Typed task snapshots on storage, versioned and written atomically.
 
 A snapshot folder holds ``data`` (the table, Parquet) and ``meta`` (one JSON
-row: next unused id, highest applied seq and similar bookkeeping). ``meta``
+row: next unused id, highest applied seq, the arrival time up to which clicks
+are applied, in microseconds, and similar bookkeeping). ``meta``
 is written last and acts as the commit marker: a folder without it is an
 unfinished write and is ignored by readers.
 
@@ -25,6 +26,7 @@ META_SCHEMA = T.StructType(
         T.StructField("next_id", T.LongType(), True),
         T.StructField("max_seq", T.LongType(), True),
         T.StructField("note", T.StringType(), True),
+        T.StructField("received_before", T.LongType(), True),
     ]
 )
 
@@ -59,7 +61,8 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str, next_id: int | None = None, max_seq: int | None = None,
-                   note: str | None = None, count: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
+                   note: str | None = None, count: bool = True, extra: tuple[str, ...] = (),
+                   received_before: int | None = None) -> DataFrame:
     """Write ``df`` as a committed snapshot at ``path`` and return it read back.
 
     Rewriting the same path (a rerun after a failure) replaces the data
@@ -72,7 +75,7 @@ def write_snapshot(df: DataFrame, path: str, next_id: int | None = None, max_seq
     df.write.mode("overwrite").parquet(f"{path}/data")
     data = spark.read.schema(df.schema).parquet(f"{path}/data")
     rows = data.count() if count else None
-    meta = spark.createDataFrame([(rows, next_id, max_seq, note)], META_SCHEMA)
+    meta = spark.createDataFrame([(rows, next_id, max_seq, note, received_before)], META_SCHEMA)
     meta.coalesce(1).write.mode("overwrite").json(f"{path}/meta")
     return data
 
@@ -90,26 +93,22 @@ def write_task_snapshot(df: DataFrame, path: str, next_id: int | None = None) ->
     return read_snapshot(spark, path)
 
 
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Highest committed version number under ``root`` (below ``below`` if given).
-
-    Only folders holding a commit record count; the listing has one entry
-    per version.
-    """
+def latest_folder(spark: SparkSession, root: str, below: str | None = None) -> str | None:
+    """The committed snapshot under ``root`` whose folder name sorts last (before ``below`` if given)."""
+    name = F.regexp_extract("path", r"([^/]+)/meta/[^/]+$", 1)
     try:
-        listing = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/v*/meta/*.json").select("path")
-        names = [r["path"] for r in listing.collect()]
+        found = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/meta/*.json").select(name.alias("name"))
     except AnalysisException as e:
         if not is_missing(e):
             raise
         return None
-    versions = set()
-    for p in names:
-        part = p.rstrip("/").split("/")[-3]
-        if part.startswith("v") and part[1:].isdigit():
-            versions.add(int(part[1:]))
-    candidates = sorted((v for v in versions if below is None or v < below), reverse=True)
-    return candidates[0] if candidates else None
+    return found.where(F.lit(True) if below is None else F.col("name") < below).agg(F.max("name")).first()[0]
+
+
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """Highest committed version number under ``root`` (below ``below`` if given)."""
+    name = latest_folder(spark, root, None if below is None else version_path("", below).strip("/"))
+    return None if name is None else int(name[1:])
 
 
 def next_version_path(spark: SparkSession, root: str) -> str:

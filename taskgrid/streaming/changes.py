@@ -5,7 +5,8 @@ Layout under ``root``:
 * ``base`` — the starting table (a committed snapshot, written once);
 * ``log/batch=<id>`` — the changes received in each micro-batch;
 * ``versions/v<id>`` — the table after each batch, with the highest seq seen;
-* ``dashboard/v<id>``, ``departments/v<id>`` — views published per batch.
+* ``dashboard/v<id>``, ``departments/v<id>``, ``overview/<day>/v<id>`` — views
+  published per batch.
 
 Changes arrive in arrival order, not seq order. For a task whose new changes
 all come after every change applied so far, the new changes are replayed onto
@@ -26,9 +27,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskgrid.operators.changes import apply_changes
 from taskgrid.operators.metrics import active_by_department, dashboard_counters
+from taskgrid.operators.refresh import advanced_tasks, row_changes, with_row_changes
 from taskgrid.sources import snapshots
+from taskgrid.streaming import overview
 from taskgrid.vocab import CHANGE_SCHEMA, TASK_COLUMNS
 
 
@@ -46,6 +48,13 @@ class ChangeStore:
     def version(self, batch_id: int) -> str:
         return snapshots.version_path(f"{self.root}/versions", batch_id)
 
+    def changes(self, batch_id: int) -> str:
+        """The rows that a batch changed, beside the table version it wrote."""
+        return f"{self.version(batch_id)}/changes"
+
+    def overview(self, as_of: dt.date, batch_id: int) -> str:
+        return snapshots.version_path(f"{self.root}/overview/{as_of.isoformat()}", batch_id)
+
     def log(self) -> str:
         return f"{self.root}/log"
 
@@ -75,13 +84,14 @@ class ChangeStore:
         return snapshots.read_snapshot(self.spark, path)
 
 
-def apply_batch(store: ChangeStore, batch: DataFrame, batch_id: int, as_of: dt.date | None = None) -> None:
-    """Apply one micro-batch of changes and write the next table version.
+def apply_batch(store: ChangeStore, batch: DataFrame, batch_id: int, as_of: dt.date | None = None,
+                overview_of: dt.date | None = None) -> None:
+    """Apply one micro-batch of changes, write the next table version and publish the views asked for.
 
     Tasks whose new changes all follow the highest seq applied so far start
     from their previous row and replay only the new changes; tasks with a
     late or repeated change start from the base row and replay their whole
-    history. The two id sets are disjoint, so one replay handles both.
+    history.
     """
     spark = store.spark
     batch.select(*CHANGE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{store.log()}/batch={batch_id}")
@@ -90,25 +100,20 @@ def apply_batch(store: ChangeStore, batch: DataFrame, batch_id: int, as_of: dt.d
     prev = snapshots.read_snapshot(spark, prev_path)
     is_late = F.lit(False) if prev_max is None else F.col("seq") <= F.lit(prev_max)
     stats = received.agg(F.max("seq").alias("top"), F.count_if(is_late).alias("late")).first()
-    touched = received.select("id").distinct()
-    if stats["late"]:
-        late = received.where(is_late).select("id").distinct()
-        in_order = touched.join(late, "id", "left_anti")
-        base = snapshots.read_snapshot(spark, store.base)
-        start = prev.join(in_order, "id", "left_semi").unionByName(base.join(late, "id", "left_semi"))
-        todo = received.join(in_order, "id", "left_semi").unionByName(
-            _history(store, batch_id).join(late, "id", "left_semi")
-        )
-    else:
-        start, todo = prev.join(touched, "id", "left_semi"), received
-    changed = apply_changes(start, todo)
-    version = prev.join(touched, "id", "left_anti").unionByName(changed).select(*TASK_COLUMNS)
+    # Without late changes neither the base nor the history has to be read.
+    before, after = advanced_tasks(prev, received, snapshots.read_snapshot(spark, store.base), _history(store, batch_id),
+                                   prev_max if stats["late"] else None)
+    row_changes(before, after).write.mode("overwrite").parquet(store.changes(batch_id))
+    changed = spark.read.parquet(store.changes(batch_id))
     seen = [v for v in (prev_max, stats["top"]) if v is not None]
-    out = snapshots.write_snapshot(version, store.version(batch_id), max_seq=max(seen) if seen else None,
+    out = snapshots.write_snapshot(with_row_changes(prev, changed), store.version(batch_id), max_seq=max(seen) if seen else None,
                                    count=False)
     if as_of is not None:
         dashboard_counters(out, as_of).write.mode("overwrite").parquet(f"{store.root}/dashboard/v{batch_id:010d}")
         active_by_department(out).write.mode("overwrite").parquet(f"{store.root}/departments/v{batch_id:010d}")
+    if overview_of is not None:
+        last = None if prev_path == store.base else store.overview(overview_of, int(prev_path.rsplit("/v", 1)[1]))
+        overview.publish(prev, changed, out, overview_of, last, store.overview(overview_of, batch_id))
 
 
 def _history(store: ChangeStore, batch_id: int) -> DataFrame:
@@ -127,16 +132,19 @@ def change_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1
 
 
 def run_change_stream(spark: SparkSession, stream: DataFrame, tasks: DataFrame, root: str, checkpoint: str,
-                      as_of: dt.date | None = None) -> ChangeStore:
+                      as_of: dt.date | None = None, overview_of: dt.date | None = None) -> ChangeStore:
     """Drain the stream into versioned tables under ``root``; resumes from ``checkpoint``.
 
+    After every batch ``as_of`` publishes the counters and the department
+    chart of that day, and ``overview_of`` the whole Dashboard page.
+
     Runs with an available-now trigger: every change present when it starts
     is applied, batch by batch, and the query then stops.
     """
     store = ChangeStore(spark, root)
     store.init_base(tasks)
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: apply_batch(store, df, batch_id, as_of))
+        stream.writeStream.foreachBatch(lambda df, batch_id: apply_batch(store, df, batch_id, as_of, overview_of))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -151,3 +159,15 @@ def latest_view(store: ChangeStore, name: str) -> DataFrame | None:
     if found is None:
         return None
     return store.spark.read.parquet(f"{store.root}/{name}/v{found:010d}")
+
+
+def live_overview(spark: SparkSession, landing_dir: str, tasks: DataFrame, root: str, as_of: dt.date) -> DataFrame:
+    """The Dashboard page (see ``overview``) after every click file that has landed in ``landing_dir`` so far.
+
+    ``tasks`` is the table before any click. State and published pages are kept
+    under ``root``; a further call takes up only new files.
+    """
+    store = run_change_stream(spark, change_stream(spark, landing_dir), tasks, f"{root}/store", f"{root}/checkpoint", overview_of=as_of)
+    found = snapshots.latest_version(spark, f"{store.root}/versions")
+    page = None if found is None else overview.published(spark, store.overview(as_of, found))
+    return overview.dashboard_lines(store.latest(), as_of) if page is None else page
