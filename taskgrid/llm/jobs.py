@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskgrid.llm import decontaminate, html_text, line_dedup, packing, quality_model, secret_ledger, simhash, span_dedup, url_rules, vector_dedup
+from taskgrid.llm import (decontaminate, hard_negatives, html_text, line_dedup, packing, quality_model, secret_ledger, simhash, span_dedup, text_search,
+                          url_rules, vector_dedup, vector_search)
 from taskgrid.llm.tables import read
 from taskgrid.session import work_dir
 
@@ -99,3 +100,26 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vector the number of vectors close to it and the smallest id in its group."""
     return vector_dedup.near_duplicate_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return vector_search.nearest(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector and each of its positives the five best rows of other labels that score nearly as high.
+
+    Every seventh row is given the next label first, so that some near copies
+    stand under different labels. Components are taken in steps of 1/256.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.when((F.abs(x) < float("inf")) & ~F.isnan(x), F.floor(256 * x.cast("double")).cast("double")))
+    rows = read(spark, tables_dir, "embeddings").select("vec_id", label.alias("label"), steps.alias("steps"))
+    found = hard_negatives.mine(rows, F.col("vec_id") % 100 == 0, "vec_id", "label", "steps")
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def ranked_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return text_search.rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
