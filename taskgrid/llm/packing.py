@@ -204,12 +204,11 @@ class Packer:
                 room -= (n, 1, head.loss())
                 self.waiting[best], here[best] = rest, len(rest.ids) > 0
                 sizes[best] = len(rest.ids), 1, rest.loss()
-            full = room[0] == 0
-            yield from self.emit(taken, self.limits.tokens) if full or here.any() else self.tail(taken)
+            yield from self.emit(taken, self.limits.tokens) if room[0] == 0 else self.tail(taken)
         self.waiting = [p for p, x in zip(self.waiting, here) if x]
 
     def tail(self, pieces: list[Piece]) -> Iterator[tuple]:
-        """The last, part-filled sequence of a task, cut into sequences of falling powers of two: none is padded."""
+        """A sequence that its pieces can't fill, cut into sequences of falling powers of two: none is padded."""
         left = sum(len(p.ids) for p in pieces)
         while left:
             size, room, taken = 1 << (left.bit_length() - 1), 1 << (left.bit_length() - 1), []
@@ -237,8 +236,9 @@ def pack(examples: DataFrame, tokenizer_path: str, limits: Limits = Limits(), te
     ``text``, then ``end_id``. A null or empty text is ``end_id`` alone.
     Examples may be cut anywhere; every id lies in exactly one piece. ``ids``
     holds little-endian unsigned 32-bit numbers, ``sequence_tokens`` the length
-    to pad the sequence to. That is the token limit, but for the tail of a
-    task, which is cut into powers of two. Repeated rows are packed each for
+    to pad the sequence to. That is the token limit, but for sequences that
+    another limit or the end of a task leaves part-filled, which are cut into
+    powers of two. Repeated rows are packed each for
     itself; an empty table gives no rows. ``sequence_id`` is unique, with gaps.
     """
     chosen = examples.select(*keep, F.col(text).alias("_text"), (F.col(prompt) if prompt else F.lit(None).cast("string")).alias("_prompt"))

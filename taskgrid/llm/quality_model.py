@@ -224,8 +224,8 @@ def fitted(counted: DataFrame, toxic: DataFrame | None = None) -> WordModel:
         rows = rows.union(toxic.select("word", none, none, "texts"))
     known = saved(rows.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("times", "texts", "toxic")]).where("times > 0 OR toxic > 0"), "known-words")
     trusted = known.where("times > 0")
-    counts = trusted.select("word", "times").mapInArrow(_spelling_counts, "ngram long, count long").groupBy("ngram").agg(F.sum("count").alias("count")).toPandas()
-    spelling = SpellingModel.from_counts(counts["ngram"].to_numpy(np.int64), counts["count"].to_numpy(np.int64))
+    counts = trusted.select("word", "times").mapInArrow(_spelling_counts, "ngram long, count long").groupBy("ngram").agg(F.sum("count").alias("count"))
+    spelling = SpellingModel.from_counts(*fetched(counts, "ngram", "count"))
     sent = counted.sparkSession.sparkContext.broadcast(spelling)
     cut = discount(trusted, "times")
     tokens, taken = trusted.agg(F.sum("times"), F.sum(cut)).first()
@@ -241,12 +241,19 @@ def fitted(counted: DataFrame, toxic: DataFrame | None = None) -> WordModel:
     return WordModel(spelling, round(unknown * UNIT), saved(table, "word-model"))
 
 
+def fetched(df: DataFrame, *columns: str) -> list[np.ndarray]:
+    """Columns of whole numbers, brought to the driver as arrays and not row by row."""
+    found = df.select(*[F.col(c).cast("long").alias(c) for c in columns]).toArrow()
+    return [found[c].to_numpy() for c in columns]
+
+
 def bit_map(keys: DataFrame) -> np.ndarray:
     """2**25 bits, with those set that belong to the hashes in column ``key``: 4 MB for a table of any size."""
     bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 39) & 63 AS int))")
-    slots = keys.groupBy(F.shiftrightunsigned("key", 45).alias("slot")).agg(F.bit_or(bit).alias("held")).toPandas()
+    slots = keys.groupBy(F.shiftrightunsigned("key", 45).alias("slot")).agg(F.bit_or(bit).alias("held"))
     held = np.zeros(1 << 19, np.int64)
-    held[slots["slot"].to_numpy(np.int64)] = slots["held"].to_numpy(np.int64)
+    at, bits = fetched(slots, "slot", "held")
+    held[at] = bits
     return held.view(np.uint64)
 
 
@@ -301,9 +308,9 @@ class TaskModel:
 
     @staticmethod
     def of(model: WordModel) -> TaskModel:
-        top = model.table.where("common").toPandas().sort_values("key")
-        columns = [top[c].to_numpy(np.int64) for c in ("key", "bits", "times", "telling", "fair_telling")]
-        return TaskModel(model.spelling, model.unknown, *columns, bit_map(model.table.where("NOT common")))
+        top = fetched(model.table.where("common"), "key", "bits", "times", "telling", "fair_telling")
+        order = np.argsort(top[0])
+        return TaskModel(model.spelling, model.unknown, *[c[order] for c in top], bit_map(model.table.where("NOT common")))
 
 
 ASKED = "doc long, twin int, key long, times long, bits long, fair_bits long, size long, telling long, fair_telling long"

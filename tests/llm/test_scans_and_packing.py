@@ -197,3 +197,12 @@ def test_prompts_bear_no_loss(spark):
     assert all(a <= 64 and b <= 5 and c <= 24 for a, b, c in loads.values())
     assert sum(c for _, _, c in loads.values()) == sum(i % 11 + 2 for i in range(100))
     assert re.fullmatch("(question )*", rows[6][1])
+
+
+def test_short_documents_are_hardly_padded(texts):
+    # A sequence holds at most 64 pieces, so it can't be filled with texts of a few tokens.
+    got = packing.pack(texts([(i, "one two three") for i in range(3000)]), jobs.word_tokenizer()).collect()
+    sizes = {r.sequence_id: r.sequence_tokens for r in got}
+    tokens = sum(r.length for r in got)
+    assert tokens <= sum(sizes.values()) < 1.02 * tokens
+    assert max(Counter(r.sequence_id for r in got).values()) <= 64
