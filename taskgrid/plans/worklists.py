@@ -2,9 +2,11 @@
 
 Each saved request is a filter spec with its own day. Tasks and requests are
 joined on one of the values that a request fixes (assignee, department, status
-or priority), so a request meets only the tasks that can match it. Its other
-filters are then checked, the search pattern last. One plan serves any number
-of requests and patterns; Spark broadcasts the requests when they are small.
+or priority). A request that fixes none, but searches for a pattern that only
+text with certain characters in a row can match, is joined on GRAM of these. So a request
+meets only the tasks that can match it. Its other filters are then checked,
+and the pattern runs last, on the text of the tasks that are left. One plan
+serves any number of requests; Spark broadcasts them when they are small.
 Positions are numbered per request with the distributed numbering, so a request
 that matches the whole table is not numbered by one task.
 """
@@ -21,6 +23,9 @@ from taskgrid.operators.ordering import with_position, worklist_order
 # Values a request can fix, the most telling first: the first one set is the join key.
 FIXED = ("assigned_to", "department", "status", "priority")
 
+# Characters in a row by which searches and texts are joined.
+GRAM = 4
+
 
 def _choice(c: str) -> Column:
     """A choice filter value, null when off (null, '' or 'All')."""
@@ -57,28 +62,62 @@ def _key(prefix: str, c: str) -> Column:
     return F.when(F.col(prefix + c).isNotNull(), F.concat(F.lit(c + "="), F.col(prefix + c)))
 
 
-def _predicate() -> Column:
-    """Whether a task meets every filter of a valid request."""
-    day, due, low = F.col("as_of"), F.col("due_date"), F.lit(False)
+def needed_text(pattern: Column) -> Column:
+    """GRAM characters in a row that every match of a pattern has, or null if none are certain.
+
+    Patterns with alternatives, groups, classes or escapes are left alone. In
+    others each run of plain characters is certain, up to one that may be
+    left out or is counted.
+    """
+    plain = F.when(~pattern.rlike(r"[|()\[\]\\]"), F.regexp_replace(pattern, r"(?s).\{[^}]*\}", "."))
+    runs = F.regexp_extract_all(plain, F.lit(r"([^.^$*+?{}]+)(?![*?{])"), F.lit(1))
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("size"), r.alias("run"))))
+    # Any place will do; a hash spreads searches that begin alike.
+    start = F.pmod(F.xxhash64(longest["run"]), longest["size"] - GRAM + 1) + 1
+    return F.when(longest["size"] >= GRAM, F.substring(longest["run"], start.cast("int"), F.lit(GRAM)))
+
+
+def _grams(text: Column) -> Column:
+    """Every GRAM characters in a row of a text."""
+    return F.coalesce(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{GRAM}}}))"), F.lit(1)), F.array().cast("array<string>"))
+
+
+def _filters_met() -> Column:
+    """Whether a task meets every filter of a request but its search."""
+    day, due = F.col("as_of"), F.col("due_date")
     cond = F.lit(True)
     for c in FIXED:
         cond = cond & (F.col(f"r_{c}").isNull() | (F.col(c) == F.col(f"r_{c}")))
     cond = cond & (~F.col("r_due_today") | (due == day))
     cond = cond & (~F.col("r_overdue") | ((due < day) & open_sql()))
-    cond = cond & (~F.col("r_due_this_week") | (due.between(day, F.date_add(day, 7)) & open_sql()))
-    for c in SEARCHED_COLUMNS:
-        low = low | F.coalesce(F.rlike(F.col(f"_low_{c}"), F.concat(F.lit("(?d)"), F.col("r_search"))), F.lit(False))
-    # The pattern runs only on what the other filters leave.
-    return F.when(F.coalesce(cond, F.lit(False)), F.col("r_search").isNull() | low).otherwise(F.lit(False))
+    return cond & (~F.col("r_due_this_week") | (due.between(day, F.date_add(day, 7)) & open_sql()))
 
 
-def request_matches(tasks: DataFrame, prepared: DataFrame) -> DataFrame:
-    """One row per (request, matching task) with the task columns the lists need."""
+def request_candidates(tasks: DataFrame, prepared: DataFrame) -> DataFrame:
+    """One row per valid request and task that meets its filters and may match its search."""
     kept = ["id", "assigned_to", "priority", "department", "status", "due_date"]
+    asked = prepared.where("r_valid").withColumn("_text", F.when(F.coalesce(*[F.col(f"r_{c}") for c in FIXED]).isNull(), needed_text(F.col("r_search"))))
+    by_text = asked.where("_text IS NOT NULL")
+    others = asked.where("_text IS NULL").withColumn("_key", F.coalesce(*[_key("r_", c) for c in FIXED], F.lit("any")))
     keys = F.array_compact(F.array(F.lit("any"), *[_key("", c) for c in FIXED]))
-    lowered = tasks.select(*kept, *[F.lower(F.col(c)).alias(f"_low_{c}") for c in SEARCHED_COLUMNS], F.explode(keys).alias("_key"))
-    asked = prepared.where("r_valid").withColumn("_key", F.coalesce(*[_key("r_", c) for c in FIXED], F.lit("any")))
-    return lowered.join(asked, "_key").where(_predicate()).select("request_id", *kept)
+    # Only keys that some request has are worth a row, and none of these rows carries a task's text.
+    found = tasks.select(*kept, F.explode(keys).alias("_key")).join(others, "_key").where(_filters_met()).select("request_id", "r_search", *kept)
+    if by_text.isEmpty():
+        return found
+    grams = F.array_distinct(F.concat(*[_grams(F.lower(F.col(c))) for c in SEARCHED_COLUMNS]))
+    texts = tasks.select(*kept, F.explode(grams).alias("_text")).join(by_text, "_text").where(_filters_met())
+    return found.unionByName(texts.select("request_id", "r_search", *kept))
+
+
+def request_matches(tasks: DataFrame, prepared: DataFrame) -> DataFrame:
+    """One row per (request, matching task) with the task columns the lists need."""
+    candidates = request_candidates(tasks, prepared)
+    low = tasks.select("id", *[F.lower(F.col(c)).alias(f"_low_{c}") for c in SEARCHED_COLUMNS])
+    hit = F.lit(False)
+    for c in SEARCHED_COLUMNS:
+        hit = hit | F.coalesce(F.rlike(F.col(f"_low_{c}"), F.concat(F.lit("(?d)"), F.col("r_search"))), F.lit(False))
+    searched = candidates.where("r_search IS NOT NULL").join(low, "id").where(hit)
+    return candidates.where("r_search IS NULL").unionByName(searched.select(*candidates.columns)).drop("r_search")
 
 
 def batch_worklists(tasks: DataFrame, requests: DataFrame) -> DataFrame:

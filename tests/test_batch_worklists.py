@@ -3,8 +3,12 @@
 import datetime as dt
 import re
 
-from taskgrid.plans.worklists import batch_worklists, worklist_request_counts
+from pyspark.sql import functions as F
+from random_logs import table
+
+from taskgrid.plans.worklists import batch_worklists, needed_text, prepare_requests, request_candidates, worklist_request_counts
 from taskgrid.sources.tables import read_table
+from taskgrid.vocab import REQUEST_SCHEMA
 
 RANK = {"Urgent": 1, "High": 2, "Medium": 3, "Low": 4}
 
@@ -46,3 +50,24 @@ def test_batch_worklists_match_one_request_at_a_time(spark, sf001):
     assert sorted(map(tuple, batch_worklists(tasks, reqs).collect())) == sorted(want_pairs)
     got_counts = {r[0]: tuple(r)[1:] for r in worklist_request_counts(tasks, reqs).collect()}
     assert got_counts == want_counts
+
+
+def test_text_that_a_pattern_needs(spark):
+    given = {"invoice": 7, "abc": 0, "abcd*": 0, "abcde*": 4, "abcd+": 4, "abcd{2}ef": 0, "ab.{3}cdef": 4, "x{1000}": 0, "abcd|efgh": 0, "(abcd)?": 0, "[abcd]": 0, "\\wabcd": 0, "^due in$": 6, "a.b?cdéf": 4, "": 0}
+    rows = spark.createDataFrame([(p,) for p in given], "p string").select("p", needed_text(F.col("p")).alias("t")).collect()
+    for r in rows:
+        assert (r.t is not None) == (given[r.p] > 0) and (r.t is None or (len(r.t) == 4 and r.t in r.p)), r
+
+
+def test_fifty_thousand_searches_meet_few_tasks(spark, sf0001):
+    tasks = read_table(spark, sf0001, "tasks").orderBy("id").limit(60)
+    found = [r.asDict() for r in tasks.collect()]
+    words = [t["title"][i % 9 : i % 9 + 6] for i, t in enumerate(found * 2) if t["title"][:15].replace("-", "").replace(" ", "").replace("#", "").isalnum()]
+    asked = [{"request_id": i, "as_of": dt.date(2025, 3, 17), "search": words[i // 100] if i % 100 == 0 and i // 100 < len(words) else f"order {i}", "due_today": False, "overdue": i % 3 == 0, "due_this_week": False}
+             for i in range(50_000)]
+    requests = table(spark, [tuple(a.get(f.name) for f in REQUEST_SCHEMA) for a in asked], REQUEST_SCHEMA)
+    low = [(t, "\n".join(t[c] or "" for c in ("title", "description", "assigned_to")).lower()) for t in found]
+    is_late = lambda t: t["due_date"] is not None and t["due_date"] < dt.date(2025, 3, 17) and t["status"] not in (None, "Completed", "Cancelled")
+    want = sorted((a["request_id"], t["id"]) for a in asked for t, text in low if a["search"].lower() in text and (not a["overdue"] or is_late(t)))
+    assert len(want) > 50 and sorted((r.request_id, r.id) for r in batch_worklists(tasks, requests).collect()) == want
+    assert request_candidates(tasks, prepare_requests(requests)).count() < 0.05 * len(asked) * len(found)
