@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from taskgrid.functions.status import is_completed, not_completed, open_sql
 from taskgrid.operators.filters import SEARCHED_COLUMNS
 from taskgrid.operators.ordering import with_position, worklist_order
+from taskgrid.session import work_dir
 
 # Values a request can fix, the most telling first: the first one set is the join key.
 FIXED = ("assigned_to", "department", "status", "priority")
 
-# Characters in a row by which searches and texts are joined.
+# Characters in a row by which searches and texts are joined. Taking them from all texts costs about as much as
+# running this many patterns on them, so fewer searches simply meet every task.
 GRAM = 4
+MANY_SEARCHES = 100
 
 
 def _choice(c: str) -> Column:
@@ -98,11 +101,12 @@ def request_candidates(tasks: DataFrame, prepared: DataFrame) -> DataFrame:
     kept = ["id", "assigned_to", "priority", "department", "status", "due_date"]
     asked = prepared.where("r_valid").withColumn("_text", F.when(F.coalesce(*[F.col(f"r_{c}") for c in FIXED]).isNull(), needed_text(F.col("r_search"))))
     by_text = asked.where("_text IS NOT NULL")
-    others = asked.where("_text IS NULL").withColumn("_key", F.coalesce(*[_key("r_", c) for c in FIXED], F.lit("any")))
+    many = by_text.limit(MANY_SEARCHES).count() == MANY_SEARCHES
+    others = (asked.where("_text IS NULL") if many else asked).withColumn("_key", F.coalesce(*[_key("r_", c) for c in FIXED], F.lit("any")))
     keys = F.array_compact(F.array(F.lit("any"), *[_key("", c) for c in FIXED]))
     # Only keys that some request has are worth a row, and none of these rows carries a task's text.
     found = tasks.select(*kept, F.explode(keys).alias("_key")).join(others, "_key").where(_filters_met()).select("request_id", "r_search", *kept)
-    if by_text.isEmpty():
+    if not many:
         return found
     grams = F.array_distinct(F.concat(*[_grams(F.lower(F.col(c))) for c in SEARCHED_COLUMNS]))
     texts = tasks.select(*kept, F.explode(grams).alias("_text")).join(by_text, "_text").where(_filters_met())
@@ -113,16 +117,22 @@ def request_matches(tasks: DataFrame, prepared: DataFrame) -> DataFrame:
     """One row per (request, matching task) with the task columns the lists need."""
     candidates = request_candidates(tasks, prepared)
     low = tasks.select("id", *[F.lower(F.col(c)).alias(f"_low_{c}") for c in SEARCHED_COLUMNS])
-    hit = F.lit(False)
+    hit = F.col("r_search").isNull()
     for c in SEARCHED_COLUMNS:
         hit = hit | F.coalesce(F.rlike(F.col(f"_low_{c}"), F.concat(F.lit("(?d)"), F.col("r_search"))), F.lit(False))
-    searched = candidates.where("r_search IS NOT NULL").join(low, "id").where(hit)
-    return candidates.where("r_search IS NULL").unionByName(searched.select(*candidates.columns)).drop("r_search")
+    return candidates.join(low, "id").where(hit).select(*[c for c in candidates.columns if c != "r_search"])
 
 
 def batch_worklists(tasks: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, position, id): every request's matches numbered in worklist order."""
-    pairs = request_matches(tasks, prepare_requests(requests)).select("request_id", "id", "priority", "due_date")
+    """(request_id, position, id): every request's matches numbered in worklist order.
+
+    The matches are written to the shared folder first, as numbering reads
+    them more than once.
+    """
+    spark, path = tasks.sparkSession, work_dir(tasks.sparkSession, "request_matches")
+    matches = request_matches(tasks, prepare_requests(requests)).select("request_id", "id", "priority", "due_date")
+    matches.write.parquet(path)
+    pairs = spark.read.schema(matches.schema).parquet(path)
     numbered = with_position(pairs, worklist_order(), by=["request_id"])
     return numbered.select("request_id", "position", "id")
 
