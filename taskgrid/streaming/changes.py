@@ -31,7 +31,7 @@ from taskgrid.operators.metrics import active_by_department, dashboard_counters
 from taskgrid.operators.refresh import advanced_tasks, row_changes, with_row_changes
 from taskgrid.sources import snapshots
 from taskgrid.streaming import overview
-from taskgrid.vocab import CHANGE_SCHEMA, TASK_COLUMNS
+from taskgrid.vocab import CHANGE_SCHEMA
 
 
 class ChangeStore:
