@@ -77,6 +77,37 @@ def test_leaks_with_edits_are_found(spark, texts):
     assert all(not r.leaks for r in decontaminate.mark_leaks(texts(rows), benchmark.limit(0)).collect())
 
 
+def fewest_edits(passage, text):
+    """Edits between ``passage`` and the part of ``text`` closest to it, from the whole table of costs."""
+    letters, places = np.array(list(text)), np.arange(len(text) + 1)
+    row = np.zeros(len(text) + 1, np.int64)
+    for letter in passage:
+        row = np.minimum(row + 1, np.concatenate([[len(passage)], row[:-1] + (letters != letter)]))
+        row = np.minimum.accumulate(row - places) + places
+    return int(row.min())
+
+
+def test_items_of_every_length_equal_a_plain_search(spark, texts):
+    rng = random.Random(21)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghijkl", k=rng.randrange(1, 9))) for _ in range(n))
+    items = {n: prose(60)[: n - 1].strip().ljust(n, "m") for n in range(1, 101)}
+    docs = {}
+    for d in range(24):
+        planted = [items[n] for n in rng.sample(sorted(items), 9)]
+        docs[d] = " ".join(f"{prose(5)} {edited(t, rng.choice([0, int(0.07 * len(t)), int(0.07 * len(t)) + 1]), rng)}" for t in planted)
+    docs |= {30: items[5], 31: f"({items[9]})", 32: f"z{items[9]}", 33: "", 34: None}
+    wanted = set()
+    for d, text in docs.items():
+        compared = re.sub("[^a-z]+", " ", text or "")
+        for n, item in items.items():
+            allowed = int(0.07 * n)
+            if fewest_edits(item, compared) <= allowed if allowed else f" {item} " in f" {compared} ":
+                wanted.add((d, n))
+    got = decontaminate.mark_leaks(texts(list(docs.items())), spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, x.item_id) for r in got for x in r.leaks} == wanted
+    assert len({n for _, n in wanted if n >= 15}) > 40 and (31, 9) in wanted and (32, 9) not in wanted
+
+
 def kneser_ney(texts):
     """Chance of each word as a plain function, from counts in a dictionary; words fall back on their spelling."""
     counts = Counter(w for t in texts for w in [*t.split(), ""])
