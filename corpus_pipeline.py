@@ -31,8 +31,9 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def keep_clear_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    return decontaminate.mark_leaks(docs, read(spark, tables_dir, "benchmark")).where("size(leaks) = 0").select(*docs.columns)
+    """Documents that hold no benchmark passage of 12 characters or more; shorter ones, such as one-word answers, also stand in clean text."""
+    marked = decontaminate.mark_leaks(docs, read(spark, tables_dir, "benchmark"))
+    return marked.where(~F.exists("leaks", lambda x: x["end"] - x["start"] >= 12)).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
