@@ -41,7 +41,7 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 # Words in class, id and role attributes that often mark the article, and those that mark everything else.
 ARTICLE_WORDS = frozenset("article articlebody body content entry main post story text".split())
-OTHER_WORDS = frozenset("ad ads advert advertisement banner breadcrumb comment comments complementary contentinfo cookie disqus footer form header login menu nav navbar navigation newsletter notice promo related reply search share sidebar social sponsor subscribe toolbar widget".split())
+OTHER_WORDS = frozenset("ad ads advert advertisement banner breadcrumb comment comments complementary contentinfo cookie discussion disqus footer form header login menu nav navbar navigation newsletter notice promo related replies reply respond responses search share sidebar social sponsor subscribe toolbar widget".split())
 ARTICLE_TAGS, OTHER_TAGS = frozenset({"article", "main"}), frozenset({"nav", "footer", "aside", "header", "form", "menu", "dialog"})
 
 TOKEN = re.compile(
@@ -49,6 +49,8 @@ TOKEN = re.compile(
     rf"|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>", re.I | re.S)
 ATTRIBUTES = re.compile(r"""(?:^|\s)(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+# How texts at the foot of a page, and lines that ask for something, begin or end.
+SMALL_PRINT = re.compile(r"©|\bcopyright\b|\ball rights reserved\b|\bprivacy\b|\bterms of\b|\bcookies?\b|\bsubscribe\b|\bsign (?:up|in)\b|\blog in\b", re.I)
 WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]+|[a-z]+")
 
 
@@ -115,10 +117,11 @@ def parse(source: str) -> Page:
 def features(page: Page) -> np.ndarray:
     """One row per node: text, link and tag density of node and subtree, attribute words, depth, siblings, surroundings."""
     n = len(page.tags)
-    own, stops, links = np.zeros(n), np.zeros(n), np.zeros(n)
+    own, stops, links, small = np.zeros(n), np.zeros(n), np.zeros(n), np.zeros(n)
     for node, text in page.texts:
         own[node] += len(text)
         stops[node] += text.count(",") + text.count(".")
+        small[node] += len(text) < 300 and SMALL_PRINT.search(text) is not None
     for node, size in page.links.items():
         links[node] = size
     parents = np.array(page.parents)
@@ -126,10 +129,13 @@ def features(page: Page) -> np.ndarray:
     good = np.array([len(ARTICLE_WORDS.intersection(w)) for w in words], float)
     bad = np.array([len(OTHER_WORDS.intersection(w)) for w in words], float)
     tag_good, tag_bad = (np.array([t in kind for t in page.tags], float) for kind in (ARTICLE_TAGS, OTHER_TAGS))
-    total, total_links, total_stops, below, inside = own.copy(), links.copy(), stops.copy(), np.ones(n), tag_good + (good > 0) * (bad == 0)
+    total, total_links, total_stops, total_small, below = own.copy(), links.copy(), stops.copy(), small.copy(), np.ones(n)
+    inside, titles = tag_good + (good > 0) * (bad == 0), np.array([t == "h1" for t in page.tags], float)
     for i in range(n - 1, 0, -1):
-        for x in (total, total_links, total_stops, below, inside):
+        for x in (total, total_links, total_stops, total_small, below, inside, titles):
             x[parents[i]] += x[i]
+    around_all = (total > total[0] / 2) & np.array([t == "form" for t in page.tags])  # some servers put the whole page into one form
+    bad[around_all] = tag_bad[around_all] = 0
     depth, place, children = np.zeros(n), np.zeros(n), np.zeros(n)
     above = np.zeros((n, 4))
     marks = np.stack([good, bad, tag_good, tag_bad], axis=1)
@@ -144,7 +150,7 @@ def features(page: Page) -> np.ndarray:
         np.log1p(own), np.log1p(total), total / all_text, total / below, total_links / np.maximum(total, 1), total_stops / np.maximum(total, 1),
         np.log1p(below), depth, place, children, children[up] - place, total / np.maximum(total[up], 1), total[up] / all_text,
         marks[:, 0], marks[:, 1], marks[:, 2], marks[:, 3], above[:, 0], above[:, 1], above[:, 2], above[:, 3],
-        inside, *kinds], axis=1)
+        inside, titles, total_small, total_small[up], total_links[up] / np.maximum(total[up], 1), *kinds], axis=1)
 
 
 @dataclass
@@ -209,31 +215,37 @@ def layout(texts: list[str], rng: random.Random) -> str:
     link = lambda: f'<li><a href="/x">{html.escape(line()[:25])}</a></li>'
     wrap = lambda tag, name, inner: f'<{tag} {rng.choice(["class", "id"])}="{name}">{inner}</{tag}>' if name else f"<{tag}>{inner}</{tag}>"
     pick = lambda options: rng.choice([o for o in options])
-    menu = lambda: wrap(*pick([("nav", ""), ("div", "menu"), ("div", "navbar top"), ("header", "")]), f"<ul>{many(link, 2, 9)}</ul>")
+    menu = lambda: wrap(*pick([("nav", ""), ("div", "menu"), ("div", "navbar top"), ("header", ""), ("div", ""), ("ul", "")]), pick([f"<ul>{many(link, 2, 9)}</ul>", many(lambda: f'<a href="/x">{line()[:15]}</a> ', 2, 9)]))
+    banner = lambda: wrap(*pick([("header", ""), ("div", "header"), ("div", "")]), f'{pick(["<h1>", "<p>", "<div>"])}<a href="/">{line()[:25]}</a>')
     advert = lambda: wrap(*pick([("div", "ad"), ("div", "banner-ad"), ("aside", "promo"), ("div", "sponsor")]), line())
     notice = lambda: wrap(*pick([("div", "cookie-notice"), ("div", "notice"), ("dialog", "")]), f"<p>{line()}</p>")
     side = lambda: wrap(*pick([("aside", ""), ("div", "sidebar"), ("div", "widget related")]), f"<h3>{line()[:30]}</h3>" + pick([f"<ul>{many(link, 1, 6)}</ul>", f"<p>{prose()}</p>"]))
     form = lambda: f'<form action="/s"><p>{line()[:40]}</p><input name="q"></form>'
-    comments = lambda: wrap(*pick([("section", "comments"), ("div", "comments"), ("div", "disqus-thread"), ("ul", "comment-list")]), f"<h3>{line()[:30]}</h3>" + many(lambda: f'<div class="comment"><p>{prose()}</p></div>', 1, 6))
-    foot = lambda: wrap(*pick([("footer", ""), ("div", "footer")]), f"<p>&copy; {line()}</p>")
+    comments = lambda: wrap(*pick([("section", "comments"), ("div", "comments"), ("div", "disqus-thread"), ("ul", "comment-list"), ("div", "responses"), ("section", "replies"), ("div", "discussion")]), f"<h3>{line()[:30]}</h3>" + many(lambda: pick([f'<div class="comment"><p>{prose()}</p></div>', f"<div><p>{prose()}</p></div>", f"<p>{prose()}</p>"]), 1, 6))
+    owner = lambda: pick(["&copy; {}", "Copyright 2020 {}", "{}. All rights reserved.", "&copy; 2021 {} | Privacy | Terms of use"]).format(line()[:40])
+    foot = lambda: wrap(*pick([("footer", ""), ("div", "footer"), ("div", ""), ("div", "")]), pick([f"<p>{owner()}</p>", owner()]))
     m = " data-main"
     part = lambda: pick([f"<p{m}>{prose()}</p>"] * 5 + [f"<h2{m}>{line()[:60]}</h2>", f"<blockquote{m}>{prose()}</blockquote>", f"<ul{m}>" + many(lambda: f"<li{m}>{line()}</li>", 1, 5) + "</ul>", f"<div{m}>{prose()}</div>"])
-    inner = f"<h1{m}>{line()[:80]}</h1>" * (rng.random() < 0.8) + many(part, 1, 12)
+    title = f"<h1{m}>{line()[:80]}</h1>" * (rng.random() < 0.8)
+    inner = (f"<header{m}>{title}</header>" if title and rng.random() < 0.3 else title) + many(part, 1, 12)
     inner += "".join(make() for make in (advert, form, side, comments) if rng.random() < 0.12)
     tag, name = pick([("article", ""), ("article", ""), ("main", ""), ("div", "content"), ("div", "post-body"), ("div", "entry"), ("section", ""), ("div", "story text"), ("td", "")])
     article = f'<{tag}{f" class={name!r}" if name else ""}{m}>{inner}</{tag}>'
     if rng.random() < 0.4:
         article = f'<div class="{pick(["wrap", "container", "page", "main"])}"{m}>{many(side, 0, 2)}{article}{many(comments, 0, 2)}</div>'
-    before = "".join(make() for make in rng.sample([menu, advert, notice, side, form], rng.randrange(0, 5)))
-    after = "".join(make() for make in rng.sample([side, comments, advert, form, foot], rng.randrange(0, 5)))
-    return f"<html{m}><body{m}>{before}{article}{after}</body></html>"
+    before = "".join(make() for make in rng.sample([banner, menu, advert, notice, side, form], rng.randrange(0, 5)))
+    after = "".join(make() for make in rng.sample([side, comments, advert, form], rng.randrange(0, 4))) + foot() * (rng.random() < 0.6)
+    body = before + article + after
+    if rng.random() < 0.12:
+        body = f'<form method="post" action="/page"{m}>{body}</form>'.replace('<form action="/s">', "<div>").replace('<input name="q"></form>', '<input name="q"></div>')
+    return f"<html{m}><body{m}>{body}</body></html>"
 
 
 def train(pages: DataFrame, column: str = "html", sample_pages: int = SAMPLE_PAGES, layouts: int = LAYOUTS, seed: int = 7) -> Trees:
     """Boosted trees from ``layouts`` pages that hold the texts of at most ``sample_pages`` given ones."""
     rng, spark = random.Random(seed), pages.sparkSession
     sample = [r[0] for r in pages.select(column).where(F.col(column).isNotNull()).limit(sample_pages).collect()]
-    texts = [t for source in sample for _, t in parse(source[:200_000]).texts] or ["Text of a page, made of a few words."]
+    texts = [t for source in sample for _, t in parse(source).texts] or ["Text of a page, made of a few words."]
     rows = []
     for _ in range(layouts):
         page = parse(layout(texts, rng))

@@ -1,0 +1,43 @@
+"""Main text of pages written by hand in common layouts; all names and texts are made up for the test."""
+
+import pytest
+from taskgrid.llm import html_text
+
+FIRST = "The river rose by two metres overnight, and the lower fields were under water by dawn."
+SECOND = "Farmers moved their animals to the hill, where the school had opened its doors to everyone."
+THIRD = "By the evening the rain had stopped, but the road to the mill stayed closed for a week."
+PROSE = f"<p>{FIRST}</p><p>{SECOND}</p>\n<p>{THIRD}</p>"
+TEXT = f"{FIRST} {SECOND} {THIRD}"
+TITLED = f"River floods the valley {TEXT}"
+TITLE = "<h1>River floods the valley</h1>"
+MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/news'>News</a></li><li><a href='/about'>About us</a></li></ul>"
+READERS = "<p>I saw it from my window, it was frightening.</p><p>Same here, our cellar is full of mud.</p>"
+
+PAGES = {
+    "form around the page": (f"<form method='post' action='/p.aspx'><div class='nav'>{MENU}</div><div class='content'>{TITLE}{PROSE}</div><div class='footer'>&copy; Valley News</div></form>", TITLED),
+    "title in the article's header": (f"<nav>{MENU}</nav><article><header>{TITLE}</header>{PROSE}</article><footer><p>&copy; Valley News</p></footer>", TITLED),
+    "comments called responses": (f"<nav>{MENU}</nav><article>{TITLE}{PROSE}</article><div class='responses'><h3>2 responses</h3>{READERS}</div>", TITLED),
+    "plain divs": (f"<div>{MENU}</div><div>{TITLE}{PROSE}</div><div>&copy; 2020 Valley News. All rights reserved.</div>", TITLED),
+    "main": (f"<header><a href='/'>Valley News</a></header><main>{TITLE}{PROSE}</main><aside><h3>Most read</h3>{MENU}</aside>", TITLED),
+    "sidebar first": (f"<div id='sidebar'><h3>Topics</h3>{MENU}</div><div id='content'>{TITLE}{PROSE}</div>", TITLED),
+    "table": (f"<table><tr><td class='menu'>{MENU}</td><td class='content'>{TITLE}{PROSE}</td></tr></table>", TITLED),
+    "cookie notice": (f"<div class='cookie-notice'><p>We use cookies to improve this site.</p></div><article>{TITLE}{PROSE}</article>", TITLED),
+    "advert inside": (f"<article>{TITLE}<p>{FIRST}</p><div class='ad'>Buy new boots today</div><p>{SECOND}</p><p>{THIRD}</p></article>", TITLED),
+    "comments inside": (f"<article>{TITLE}{PROSE}<section class='comments'><h3>Comments</h3>{READERS}</section></article>", TITLED),
+    "replies after": (f"<div class='post'>{TITLE}{PROSE}</div><section id='replies'>{READERS}</section>", TITLED),
+    "newsletter form": (f"<article>{TITLE}{PROSE}</article><form action='/join'><p>Subscribe to our newsletter</p><input name='mail'></form>", TITLED),
+    "no title": (f"<nav>{MENU}</nav><div class='entry'>{PROSE}</div>", TEXT),
+    "wrapped": (f"<div class='wrap'><div class='header'><a href='/'>Valley News</a></div><div class='story'>{TITLE}{PROSE}</div><div class='footer'>&copy; Valley News</div></div>", TITLED),
+    "quote and list": (f"<nav>{MENU}</nav><article>{TITLE}<p>{FIRST}</p><blockquote>{SECOND}</blockquote><ul><li>{THIRD}</li></ul></article>", TITLED),
+}
+
+
+@pytest.fixture(scope="module")
+def found(spark):
+    pages = spark.createDataFrame([(name, f"<html><head><title>x</title></head><body>{page}</body></html>") for name, (page, _) in PAGES.items()], "name string, html string")
+    return {r.name: r.text for r in html_text.extract_text(pages, html_text.train(pages)).collect()}
+
+
+@pytest.mark.parametrize("name", PAGES)
+def test_page_text(found, name):
+    assert found[name] == PAGES[name][1]
