@@ -216,7 +216,7 @@ def layout(texts: list[str], rng: random.Random) -> str:
     wrap = lambda tag, name, inner: f'<{tag} {rng.choice(["class", "id"])}="{name}">{inner}</{tag}>' if name else f"<{tag}>{inner}</{tag}>"
     pick = lambda options: rng.choice([o for o in options])
     menu = lambda: wrap(*pick([("nav", ""), ("div", "menu"), ("div", "navbar top"), ("header", ""), ("div", ""), ("ul", "")]), pick([f"<ul>{many(link, 2, 9)}</ul>", many(lambda: f'<a href="/x">{line()[:15]}</a> ', 2, 9)]))
-    banner = lambda: wrap(*pick([("header", ""), ("div", "header"), ("div", "")]), f'{pick(["<h1>", "<p>", "<div>"])}<a href="/">{line()[:25]}</a>')
+    banner = lambda: wrap(*pick([("header", ""), ("div", "header"), ("div", "")]), pick(["<h1>{}</h1>", "<p>{}</p>", "<div>{}</div>"]).format(f'<a href="/">{line()[:25]}</a>'))
     advert = lambda: wrap(*pick([("div", "ad"), ("div", "banner-ad"), ("aside", "promo"), ("div", "sponsor")]), line())
     notice = lambda: wrap(*pick([("div", "cookie-notice"), ("div", "notice"), ("dialog", "")]), f"<p>{line()}</p>")
     side = lambda: wrap(*pick([("aside", ""), ("div", "sidebar"), ("div", "widget related")]), f"<h3>{line()[:30]}</h3>" + pick([f"<ul>{many(link, 1, 6)}</ul>", f"<p>{prose()}</p>"]))
@@ -237,7 +237,7 @@ def layout(texts: list[str], rng: random.Random) -> str:
     after = "".join(make() for make in rng.sample([side, comments, advert, form], rng.randrange(0, 4))) + foot() * (rng.random() < 0.6)
     body = before + article + after
     if rng.random() < 0.12:
-        body = f'<form method="post" action="/page"{m}>{body}</form>'.replace('<form action="/s">', "<div>").replace('<input name="q"></form>', '<input name="q"></div>')
+        body = f'<form method="post" action="/page"{m}>{body}</form>'.replace('<form action="/s">', '<div class="search">').replace('<input name="q"></form>', '<input name="q"></div>')
     return f"<html{m}><body{m}>{body}</body></html>"
 
 
@@ -245,7 +245,7 @@ def train(pages: DataFrame, column: str = "html", sample_pages: int = SAMPLE_PAG
     """Boosted trees from ``layouts`` pages that hold the texts of at most ``sample_pages`` given ones."""
     rng, spark = random.Random(seed), pages.sparkSession
     sample = [r[0] for r in pages.select(column).where(F.col(column).isNotNull()).limit(sample_pages).collect()]
-    texts = [t for source in sample for _, t in parse(source).texts] or ["Text of a page, made of a few words."]
+    texts = [t for source in sample for _, t in parse(source).texts if not (len(t) < 300 and SMALL_PRINT.search(t))] or ["Text of a page, made of a few words."]
     rows = []
     for _ in range(layouts):
         page = parse(layout(texts, rng))
