@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import xxhash
-from taskgrid.llm.components import components
-from taskgrid.llm.simhash import near_duplicates, one_of_each
+from pyspark.sql import functions as F
+from taskgrid.llm.components import _large_star, _small_star, components
+from taskgrid.llm.simhash import near_duplicates, one_of_each, variants
 from taskgrid.llm.vector_dedup import near_duplicate_vectors
 
 
@@ -61,6 +62,20 @@ def test_simhash_groups_equal_a_plain_search(texts):
     assert near_duplicates(texts([])).collect() == []
 
 
+def test_group_tables_are_not_gathered_on_the_driver(spark, texts):
+    docs = texts([(i, f"text number {i % 7}") for i in range(40)])
+    edges = spark.createDataFrame([(3, 2), (2, 1), (5, 4)], "u long, v long")
+    for df in (one_of_each(docs), _large_star(edges), _small_star(edges)):
+        assert df.collect()
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_variants_are_made_in_many_tasks(spark):
+    rows = variants(spark.createDataFrame([(i * 7919,) for i in range(100)] * 2, "fingerprint long"))
+    assert rows.count() == 6400
+    assert rows.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_vector_links_equal_a_plain_search(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((12, 32))
