@@ -65,7 +65,7 @@ def test_simhash_groups_equal_a_plain_search(texts):
 def test_group_tables_are_not_gathered_on_the_driver(spark, texts):
     docs = texts([(i, f"text number {i % 7}") for i in range(40)])
     edges = spark.createDataFrame([(3, 2), (2, 1), (5, 4)], "u long, v long")
-    for df in (one_of_each(docs), _large_star(edges), _small_star(edges)):
+    for df in (near_duplicates(docs), one_of_each(docs), _large_star(edges), _small_star(edges)):
         assert df.collect()
         assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
 
