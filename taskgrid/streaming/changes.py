@@ -161,13 +161,14 @@ def latest_view(store: ChangeStore, name: str) -> DataFrame | None:
     return store.spark.read.parquet(f"{store.root}/{name}/v{found:010d}")
 
 
-def live_overview(spark: SparkSession, landing_dir: str, tasks: DataFrame, root: str, as_of: dt.date) -> DataFrame:
+def live_overview(spark: SparkSession, landing_dir: str, tasks: DataFrame, root: str, as_of: dt.date, files_per_batch: int = 1) -> DataFrame:
     """The Dashboard page (see ``overview``) after every click file that has landed in ``landing_dir`` so far.
 
     ``tasks`` is the table before any click. State and published pages are kept
-    under ``root``; a further call takes up only new files.
+    under ``root``; a further call takes up only new files. The page is
+    published after every ``files_per_batch`` files.
     """
-    store = run_change_stream(spark, change_stream(spark, landing_dir), tasks, f"{root}/store", f"{root}/checkpoint", overview_of=as_of)
+    store = run_change_stream(spark, change_stream(spark, landing_dir, files_per_batch), tasks, f"{root}/store", f"{root}/checkpoint", overview_of=as_of)
     found = snapshots.latest_version(spark, f"{store.root}/versions")
     page = None if found is None else overview.published(spark, store.overview(as_of, found))
     return overview.dashboard_lines(store.latest(), as_of) if page is None else page
