@@ -108,14 +108,37 @@ def test_items_of_every_length_equal_a_plain_search(spark, texts):
     assert len({n for _, n in wanted if n >= 15}) > 40 and (31, 9) in wanted and (32, 9) not in wanted
 
 
-def kneser_ney(texts):
-    """Chance of each word as a plain function, from counts in a dictionary; words fall back on their spelling."""
-    counts = Counter(w for t in texts for w in [*t.split(), ""])
+def discounts(counts, least):
     n = [max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4)]
     y = n[0] / (n[0] + 2 * n[1])
-    cut = [0, *(min(k - 0.05, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))]
-    taken = sum(cut[min(c, 3)] for c in counts.values())
-    return lambda word, spelled: (counts[word] - cut[min(counts[word], 3)] + taken * spelled) / counts.total()
+    cut = [0, *(min(k - least, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))]
+    return lambda c: cut[min(c, 3)]
+
+
+def kneser_ney(texts, begins):
+    """Chance of each word after another as a plain function, from counts in dictionaries.
+
+    Words fall back on their spelling. Those that ``texts`` lack are predicted
+    by their first letter, for which ``begins`` gives the chance, and followed as their last one is.
+    """
+    words = Counter(w for t in texts for w in [*t.split(), ""])
+    pairs = Counter(p for t in texts for p in zip(["", *t.split()], [*t.split(), ""]))
+    after, kinds = Counter(), Counter(w for _, w in pairs)
+    for (before, _), n in pairs.items():
+        after[before] += n
+    cut, cut_pair, cut_kind = discounts(words, 0.05), discounts(pairs, 0), discounts(kinds, 0)
+    spared = sum(map(cut, words.values())) / words.total()
+
+    def chance(before, word, spelled):
+        alone = (words[word] - cut(words[word])) / words.total() + spared * spelled
+        part = 1 if word in words else alone / (spared * begins(word[0]))
+        lower = (kinds[word] - cut_kind(kinds[word]) + sum(map(cut_kind, kinds.values())) / quality_model.SIDE) / kinds.total()
+        if not after[before]:
+            return part * lower
+        free = sum(cut_pair(n) for (b, _), n in pairs.items() if b == before)
+        return part * (pairs[before, word] - cut_pair(pairs[before, word]) + free * lower) / after[before]
+
+    return chance
 
 
 @pytest.mark.parametrize("common", [quality_model.COMMON_SHARE, 0.05, 2.0])
@@ -130,15 +153,26 @@ def test_bits_equal_a_plain_model(spark, texts, monkeypatch, common):
     got = {r.doc: r for r in quality_model.text_bits(texts(rows), model).collect()}
     assert len(got) == len(rows) - 1 and got[900].bits == got[901].bits == got[900].size == 0
     assert got[902].copies == 2 and got[902].bits == 2 * got[len(trusted)].bits
-    chance = kneser_ney(trusted)
+    begins = lambda letter: 2.0 ** (-model.spelling.bits[quality_model.letters([letter]).codes[0]] / quality_model.UNIT)
+    chance = kneser_ney(trusted, begins)
     for i, text in enumerate(trusted + others):
         w = quality_model.words(quality_model.letters([text]), model.spelling)
         spelled = 2.0 ** (-w.spelling / quality_model.UNIT)
-        expected = -sum(np.log2(chance(x, s)) for x, s in zip([*text.split(), ""], spelled))
+        expected = -sum(np.log2(chance(b, x, s)) for b, x, s in zip(["", *text.split()], [*text.split(), ""], spelled))
         assert abs(got[i].bits / quality_model.UNIT - expected) < 0.01 and got[i].size == len(" ".join(text.split())) + 2
         assert got[i].fair_bits >= got[i].bits
 
 
+def test_words_in_an_unusual_order_cost_more(texts):
+    rng = random.Random(5)
+    usual = lambda: " ".join(f"the {rng.choice(['old', 'cold'])} river was {rng.choice(['deep', 'wide'])}" for _ in range(12))
+    model = quality_model.train(texts([(i, usual()) for i in range(50)]))
+    text = usual()
+    mixed = " ".join(sorted(text.split(), key=lambda _: rng.random()))
+    got = {r.doc: r.bits for r in quality_model.text_bits(texts([(1, text), (2, mixed)]), model).collect()}
+    assert got[2] > 3 * got[1]
+
+
 def test_junk_is_rejected(spark):
     rng = random.Random(1)
     prose = lambda: " ".join(rng.choice(["the", "river", "stone", "was", "cold", "and", "bright", "morning"]) for _ in range(80)) + "."
